@@ -245,7 +245,7 @@ def split_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     no single task receives a whole month."""
     out_dir = out_dir or work_dir(spark, "split_by_month")
     valid = fl.valid_lines(raw_lines(spark, data_dir))
-    rows = valid.select(strict_int(fl.line_fields(F.col("text")).getItem(1)).alias("month"),
+    rows = valid.select(strict_int(F.get(fl.line_fields(F.col("text")), 1)).alias("month"),
                         *FLIGHT_ID, F.col("text").alias("line"))
     staged = rows.checkpoint(eager=True)
     staged.select("month", "line").sortWithinPartitions("month") \
@@ -303,7 +303,7 @@ def parse_delay_line(line) -> list:
     names = [p.split()[0] for p in DELAY_LINE_SCHEMA.split(", ")]
     out = []
     for i, name in enumerate(names):
-        raw = from_na(fields.getItem(i))
+        raw = from_na(F.get(fields, i))
         out.append((strict_int(raw) if i < 6 else raw).alias(name))
     return out
 

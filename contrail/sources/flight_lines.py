@@ -76,12 +76,12 @@ def line_fields(text: Column) -> Column:
 
 
 def _field(fields: Column, name: str) -> Column:
-    return fields.getItem(FLIGHT_COLUMNS.index(name))
+    return F.get(fields, FLIGHT_COLUMNS.index(name))
 
 
 def line_status(text: Column, fields: Column) -> Column:
     """One of blank, header, short, bad_date or valid for a line's text."""
-    first = F.lower(F.regexp_replace(fields.getItem(0), r'[ "]', ""))
+    first = F.lower(F.regexp_replace(F.get(fields, 0), r'[ "]', ""))
     dates_parse = None
     for name in DATE_FIELDS:
         ok = strict_int(_field(fields, name)).isNotNull()
@@ -106,7 +106,7 @@ def parsed_columns(fields: Column) -> list[Column]:
     """The 29 typed flight columns from a split line, per :data:`FLIGHT_SCHEMA`."""
     out = []
     for i, field in enumerate(FLIGHT_SCHEMA.fields):
-        raw = fields.getItem(i)
+        raw = F.get(fields, i)
         if isinstance(field.dataType, T.IntegerType):
             value = strict_int(raw)
         elif isinstance(field.dataType, T.BooleanType):
