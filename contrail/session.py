@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -53,14 +52,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of ``job`` under the checkpoint root."""
+    """A new, not yet existing path for one run of ``job`` under the checkpoint
+    root; the job's writers create it."""
     root = checkpoint_root(spark)
-    path = f"{root}/{job}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def local_path(path: str) -> str:
