@@ -12,3 +12,10 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """A file-stream source path for table ``name``: a glob matching the table's
+    file (or folder of files), since a stream source must name a pattern or a
+    directory rather than a single file."""
+    return f"{table_path(data_dir, name)}*"
