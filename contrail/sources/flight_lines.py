@@ -96,10 +96,16 @@ def line_status(text: Column, fields: Column) -> Column:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``text`` (carriage return removed), ``fields`` and ``status``."""
+    """Add ``text`` (carriage return removed), ``fields`` and ``status``.
+
+    ``text`` and ``fields`` are computed once in a projection and ``status`` by
+    a one-row generator over them.  Without the generator Catalyst would copy
+    the whole status expression, with a fresh split of the line for every field
+    it reads, into each filter on ``status``."""
     with_text = lines.withColumn("text", line_text(F.col("line")))
     with_fields = with_text.withColumn("fields", line_fields(F.col("text")))
-    return with_fields.withColumn("status", line_status(F.col("text"), F.col("fields")))
+    status = F.struct(line_status(F.col("text"), F.col("fields")).alias("status"))
+    return with_fields.select("*", F.inline(F.array(status)))
 
 
 def parsed_columns(fields: Column) -> list[Column]:
@@ -117,10 +123,21 @@ def parsed_columns(fields: Column) -> list[Column]:
     return out
 
 
+def spread_by_key(lines: DataFrame) -> DataFrame:
+    """Hash-partition landed rows by (file, offset).
+
+    De-duplication needs this shuffle anyway.  Taking it before validation
+    spreads the parsing over every task whatever the input splits, and the
+    per-key aggregate that follows reuses the partitioning, with no second
+    exchange.  Map-side combining would gain little here: copies of a line
+    arrive days apart, in different files of the landing area."""
+    return lines.repartition("source_file", "byte_offset")
+
+
 def valid_lines(lines: DataFrame) -> DataFrame:
     """Valid lines, one per ``(source_file, byte_offset)``, with the text of the
     earliest delivery and ``first_ingested_at``."""
-    valid = classify_lines(lines).where(F.col("status") == VALID)
+    valid = classify_lines(spread_by_key(lines)).where(F.col("status") == VALID)
     return (
         valid.groupBy("source_file", "byte_offset")
         .agg(F.min("ingested_at").alias("first_ingested_at"),
@@ -141,7 +158,7 @@ def parse_flights(lines: DataFrame) -> DataFrame:
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Lines that are neither blank, nor headers, nor valid, once per key, with
     the reason (short or bad_date) and the original line."""
-    bad = classify_lines(lines).where(F.col("status").isin(SHORT, BAD_DATE))
+    bad = classify_lines(spread_by_key(lines)).where(F.col("status").isin(SHORT, BAD_DATE))
     return (
         bad.groupBy("source_file", "byte_offset")
         .agg(F.min_by(F.struct("line", "status"), "ingested_at").alias("first"))
