@@ -69,9 +69,10 @@ def route_report(paths: DataFrame, destinations: DataFrame) -> DataFrame:
                          route.alias("route"))
 
 
-def busiest_source(edges_with_weight: DataFrame, key: str = "src") -> str | None:
-    """The key with the most rows, ties by smallest key (one value to the driver)."""
-    row = (edges_with_weight.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+def busiest_source(edges: DataFrame, key: str = "src", weight: str | None = None) -> str | None:
+    """The key with the largest total ``weight`` (or most rows), ties by smallest
+    key; only that one value comes to the driver."""
+    total = F.sum(weight) if weight else F.count(F.lit(1))
+    row = (edges.groupBy(key).agg(total.alias("n"))
            .orderBy(F.col("n").desc(), F.col(key).asc()).first())
     return None if row is None else row[key]
-

@@ -84,3 +84,15 @@ def first_per_key(stored: DataFrame, keys: DataFrame, key: str, key_out: str,
     best = matched.groupBy(key).agg(
         F.min_by(F.struct(*stored.columns), F.struct(*tie_breakers)).alias("_row"))
     return best.select(F.col(key).alias(key_out), "_row.*")
+
+
+def top_n(df: DataFrame, key: str, value: str, n: int, total: str = "total") -> DataFrame:
+    """The ``n`` keys with the largest summed ``value``, ties by key, ranked from 1.
+
+    The sum is exact over all rows; the limit then runs as a per-partition
+    top-n followed by a merge of at most ``n`` rows per partition."""
+    sums = df.where(F.col(key).isNotNull() & F.col(value).isNotNull()) \
+        .groupBy(key).agg(F.sum(F.col(value).cast("long")).alias(total))
+    order = [F.col(total).desc(), F.col(key).asc()]
+    top = sums.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), key, total)

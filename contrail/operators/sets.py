@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,3 +89,29 @@ def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Each distinct whole row once; nulls compare equal."""
     return df.distinct()
+
+
+def register_sql_predicate(spark, name: str, fn, return_type: str = "boolean") -> None:
+    """Register a Python predicate for use in SQL as ``name(value)``.
+
+    It runs as an Arrow-batched pandas function: the slow path, for user code
+    that no built-in expression can state; :func:`register_predicate` keeps
+    built-in predicates on the JVM."""
+
+    @F.pandas_udf(return_type)
+    def run(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: bool(fn(v)) if v is not None else False)
+
+    spark.udf.register(name, run)
+
+
+def flat_map_rows(df: DataFrame, col: str, fn, element_type: str = "string", out: str = "item") -> DataFrame:
+    """Apply a user function that returns zero or more values per row; one output
+    row per value, beside the input columns.  Arrow-batched, for user code that
+    built-in expressions (``explode`` of an expression) cannot state."""
+
+    @F.pandas_udf(f"array<{element_type}>")
+    def run(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: list(fn(v)) if v is not None else [])
+
+    return df.select("*", F.explode(run(F.col(col))).alias(out))

@@ -247,10 +247,9 @@ def split_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     valid = fl.valid_lines(raw_lines(spark, data_dir))
     rows = valid.select(strict_int(F.get(fl.line_fields(F.col("text")), 1)).alias("month"),
                         *FLIGHT_ID, F.col("text").alias("line"))
-    staged = rows.checkpoint(eager=True)
-    staged.select("month", "line").sortWithinPartitions("month") \
+    rows.select("month", "line").sortWithinPartitions("month") \
         .write.mode("overwrite").partitionBy("month").text(out_dir)
-    return staged
+    return rows
 
 
 SPLIT_BY_MONTH_SQL = f"""WITH {CLASSIFIED_LINES_SQL.strip()}
@@ -311,7 +310,7 @@ def parse_delay_line(line) -> list:
 def export_delay_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write delay records as text lines; returns each record's line."""
     out_dir = out_dir or work_dir(spark, "export_delay_lines")
-    lines = delay_line(_records(spark, data_dir)).checkpoint(eager=True)
+    lines = delay_line(_records(spark, data_dir))
     lines.select("line").write.mode("overwrite").text(out_dir)
     return lines
 

@@ -11,11 +11,13 @@ from contrail.sources.tables import read_table
 
 
 def route_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flown routes: non-cancelled flights with both airports, as (src, dst) rows
-    (one per flight, so the busiest origin can be found from the same rows)."""
+    """Flown routes: one (src, dst) row per route of non-cancelled flights with
+    both airports, with the number of flights.  The aggregate is bounded by the
+    number of airport pairs, however many flights there are."""
     f = flights(spark, data_dir)
-    return f.where(~F.col("cancelled") & F.col("origin").isNotNull() & F.col("dest").isNotNull()) \
-        .select(F.col("origin").alias("src"), F.col("dest").alias("dst"))
+    return (f.where(~F.col("cancelled") & F.col("origin").isNotNull() & F.col("dest").isNotNull())
+            .groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst"))
+            .agg(F.count(F.lit(1)).alias("flights")))
 
 
 def shortest_hops(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
@@ -23,7 +25,7 @@ def shortest_hops(spark: SparkSession, data_dir: str, source: str | None = None)
     most flown flights, ties by smallest code) over the flown route network."""
     edges = route_edges(spark, data_dir).checkpoint(eager=True)
     if source is None:
-        source = graph.busiest_source(edges)
+        source = graph.busiest_source(edges, weight="flights")
     return graph.shortest_hops(edges, source)
 
 

@@ -42,3 +42,21 @@ def test_report_matches_sql(spark, small_dir, name, sql, tables):
 @pytest.mark.parametrize("name,sql,tables", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, name, sql, tables):
     assert_same(getattr(fr, name)(spark, odd_dir), sql, odd_dir, tables)
+
+
+def test_bucketed_connections_equal_and_need_no_shuffle(spark, small_dir):
+    from contrail.operators import joins
+    from contrail.plans.common import flights
+    from tests.conftest import normalise
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dep, arr = joins.save_bucketed_sides(flights(spark, small_dir), "conn_test", 4)
+        pairs = joins.bucketed_connecting_flights(spark, dep, arr, ordered=True)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "SortMergeJoin" in plan
+        direct = fr.connecting_flights(spark, small_dir, ordered=True)
+        cols = direct.columns
+        assert normalise([tuple(r) for r in pairs.select(*cols).collect()]) == \
+            normalise([tuple(r) for r in direct.collect()])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

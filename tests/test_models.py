@@ -62,8 +62,11 @@ def _bfs(edges, source):
 
 def test_shortest_hops_match_a_plain_search(spark, odd_dir):
     got = {r.node: (r.hops, r.path) for r in mj.shortest_hops(spark, odd_dir).collect()}
-    edges = [(r.src, r.dst) for r in mj.route_edges(spark, odd_dir).collect()]
-    counts = collections.Counter(s for s, _ in edges)
+    routes = mj.route_edges(spark, odd_dir).collect()
+    edges = [(r.src, r.dst) for r in routes]
+    counts = collections.Counter()
+    for r in routes:
+        counts[r.src] += r.flights
     source = min(counts, key=lambda k: (-counts[k], k))
     expected = _bfs(edges, source)
     assert got == expected
