@@ -175,13 +175,22 @@ def linear_regression(rows: DataFrame, features: list, target, alpha: float = 0.
 def _sgd_shard(alpha: float, theta0: list[float]):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["o1", "o2"])
-        x = np.column_stack([np.ones(len(pdf))] + [pdf[c].to_numpy(float) for c in pdf.columns if c.startswith("x")])
-        y = pdf["y"].to_numpy(float)
-        theta = np.array(theta0, dtype=float)
-        step = alpha / max(len(pdf), 1)
-        for xi, yi in zip(x, y):
-            theta = theta + step * (yi - theta @ xi) * xi
-        return pd.DataFrame({"shard": [int(pdf["shard"].iloc[0])], "theta": [theta.tolist()], "rows": [len(pdf)]})
+        xcols = [c for c in pdf.columns if c.startswith("x")]
+        k = len(xcols)
+        rows = list(zip(*[pdf[c].astype(float).tolist() for c in xcols], pdf["y"].astype(float).tolist()))
+        t = [float(v) for v in theta0]
+        step = alpha / max(len(rows), 1)
+        # Plain floats: one row's update is a few multiplications, far cheaper
+        # than a numpy call per row.
+        for row in rows:
+            pred = t[0]
+            for j in range(k):
+                pred += t[j + 1] * row[j]
+            g = step * (row[k] - pred)
+            t[0] += g
+            for j in range(k):
+                t[j + 1] += g * row[j]
+        return pd.DataFrame({"shard": [int(pdf["shard"].iloc[0])], "theta": [t], "rows": [len(rows)]})
     return run
 
 
@@ -199,11 +208,13 @@ def linear_regression_sharded(rows: DataFrame, features: list, target, order: li
     if not n:
         return [0.0] * (len(features) + 1)
     shards = max(1, math.ceil(n / shard_rows))
+    # Hash-partitioned by shard once; the checkpoint keeps that partitioning,
+    # so the passes below group by shard without another shuffle.
     data = rows.select(
         F.pmod(F.xxhash64(*order), F.lit(shards)).alias("shard"),
         F.col(order[0]).alias("o1"), F.col(order[1]).alias("o2"),
         *[f.cast("double").alias(f"x{i}") for i, f in enumerate(features)],
-        target.cast("double").alias("y")).checkpoint(eager=True)
+        target.cast("double").alias("y")).repartition(shards, "shard").checkpoint(eager=True)
     theta = [0.0] * (len(features) + 1)
     schema = T.StructType([T.StructField("shard", T.LongType()),
                            T.StructField("theta", T.ArrayType(T.DoubleType())),

@@ -191,7 +191,6 @@ def ingest_flight_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or work_dir(spark, "ingest_flight_lines")
     lines = raw_lines(spark, data_dir)
     table = f"{out_dir}/flights"
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     fl.write_flight_table(fl.parse_flights(lines), table)
     fl.quarantined_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return read_flight_table(spark, table)

@@ -21,7 +21,6 @@ def build_session(master: str = "local[*]", app_name: str = "contrail",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
     for key, value in extra.items():
         builder = builder.config(key, value)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# CSV options of text tables: comma-separated, a null written as \N, and
-# empty strings written as "" so that they read back as empty, not null.
-TEXT_TABLE_OPTIONS = {"sep": ",", "nullValue": "\\N", "quote": '"', "escape": '"', "header": "false"}
+# CSV options of text tables: comma-separated, a null written as \N, empty
+# strings written as "" so that they read back as empty, not null, and
+# surrounding spaces kept (the CSV writer trims them by default).
+TEXT_TABLE_OPTIONS = {"sep": ",", "nullValue": "\\N", "quote": '"', "escape": '"', "header": "false",
+                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _options_sql(options: dict[str, str]) -> str:

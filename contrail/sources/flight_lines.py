@@ -177,7 +177,11 @@ def parse_line_column(text: Column) -> tuple[Column, list[Column]]:
 def write_flight_table(flights: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store flights partitioned by year and month.
 
-    Rows are clustered by the partition columns inside each task so each task
-    writes one file per month it holds; no single task gets a whole month."""
+    Overwriting replaces only the months being written (dynamic partition
+    overwrite), through Spark's commit protocol, so a rerun or a restarted run
+    leaves each month exactly once.  Rows are clustered by the partition
+    columns inside each task so each task writes one file per month it holds;
+    no single task gets a whole month."""
     (flights.sortWithinPartitions("year", "month")
-     .write.mode(mode).partitionBy("year", "month").parquet(path))
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year", "month").parquet(path))

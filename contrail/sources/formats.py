@@ -168,3 +168,12 @@ def read_avro_values(spark: SparkSession, path: str) -> DataFrame:
     """The record values of key-value Avro files."""
     back = spark.read.format(avro_format(spark)).load(path)
     return back.select(*[F.col(f"value.{c}").alias(c) for c in AVRO_VALUE_FIELDS])
+
+
+def read_xml_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed delay records from landed XML files under ``path``, keyed by file
+    and 0-based record position, with the same lenient parsing as
+    :func:`parse_xml_documents`.  One task per file."""
+    docs = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
+    return parse_xml_documents(docs)

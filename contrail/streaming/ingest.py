@@ -16,13 +16,10 @@ Layout under a root folder:
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import aggregates
-from contrail.session import local_path
 from contrail.sources import flight_lines as fl
 
 KEY = ["source_file", "byte_offset"]
@@ -41,9 +38,33 @@ def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def flight_months(flights: DataFrame) -> list[tuple[int, int]]:
+    """The distinct (year, month) pairs of a batch of flights: at most one per
+    calendar month, so a small list whatever the batch size."""
+    return [(r["year"], r["month"]) for r in flights.select("year", "month").distinct().collect()]
+
+
+def stored_keys(spark: SparkSession, path: str, schema: str, batch: DataFrame) -> DataFrame:
+    """Stored rows of the year/month partitions that ``batch`` touches.
+
+    The months are turned into a literal filter, so the Parquet scan prunes
+    every other partition at planning time: the cost of finding repeats grows
+    with the months a batch touches, not with the size of the stored table."""
+    stored = _stored(spark, path, schema)
+    months = flight_months(batch)
+    if not months:
+        return stored.where(F.lit(False))
+    cond = None
+    for y, m in months:
+        one = (F.col("year") == y) & (F.col("month") == m)
+        cond = one if cond is None else cond | one
+    return stored.where(cond)
+
+
 def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    """Replace only the partitions present in ``df``."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partitions).parquet(path))
 
 
 FLIGHT_TABLE_SCHEMA = ("source_file string, byte_offset bigint, "
@@ -59,10 +80,9 @@ def apply_flight_batch(lines: DataFrame, batch_id: int, root: str) -> DataFrame:
     Returns the flights this batch added."""
     spark = lines.sparkSession
     flights_path, quarantine_path, counts_path = f"{root}/flights", f"{root}/quarantine", f"{root}/month_counts"
-    parsed = fl.parse_flights(lines)
-    earlier = _stored(spark, flights_path, FLIGHT_TABLE_SCHEMA).where(F.col("batch") != batch_id) \
-        .select("year", "month", *KEY)
-    new = parsed.join(earlier, ["year", "month", *KEY], "left_anti") \
+    parsed = fl.parse_flights(lines).checkpoint(eager=True)
+    earlier = stored_keys(spark, flights_path, FLIGHT_TABLE_SCHEMA, parsed).where(F.col("batch") != batch_id)
+    new = parsed.join(earlier.select("year", "month", *KEY), ["year", "month", *KEY], "left_anti") \
         .withColumn("batch", F.lit(batch_id).cast("long")).checkpoint(eager=True)
     _write_batch(new.sortWithinPartitions("year", "month"), flights_path, ["year", "month", "batch"])
     _write_batch(fl.quarantined_lines(lines).withColumn("batch", F.lit(batch_id).cast("long")),
@@ -147,9 +167,3 @@ def read_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
         F.sum("lines").cast("long").alias("lines"), F.sum("valid").cast("long").alias("valid"),
         F.count_distinct("source_file").alias("files"))
 
-
-def local_root(path: str) -> str:
-    """Create a local root folder when ``path`` is on the local file system."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(local_path(path), exist_ok=True)
-    return path

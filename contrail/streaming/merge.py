@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from contrail.operators import aggregates
 from contrail.operators.aggregates import DELIVERY_PATTERN
 from contrail.sources import flight_lines as fl
-from contrail.streaming.ingest import KEY, _stored, _write_batch
+from contrail.streaming.ingest import KEY, _stored, _write_batch, stored_keys
 
 TARGET_SCHEMA = ("source_file string, byte_offset bigint, line string, delivered array<timestamp>, "
                  "delivery_month string")
@@ -46,8 +46,10 @@ def merge_deliveries(lines: DataFrame, target: str, staging_root: str) -> None:
                                         F.array_sort(F.collect_set("ingested_at")).alias("delivered"),
                                         F.min("ingested_at").alias("_first"))
                 .withColumn("delivery_month", delivery_month(F.col("source_file"))))
-    months = incoming.select("delivery_month").distinct()
-    existing = _stored(spark, target, TARGET_SCHEMA).join(months, "delivery_month", "left_semi")
+    incoming = incoming.checkpoint(eager=True)
+    # Delivery months touched: one value per month folder, a short list.
+    months = [r["delivery_month"] for r in incoming.select("delivery_month").distinct().collect()]
+    existing = _stored(spark, target, TARGET_SCHEMA).where(F.col("delivery_month").isin(months))
     old = existing.select(*KEY, F.col("line").alias("old_line"), F.col("delivered").alias("old_delivered"),
                           F.col("delivery_month").alias("old_month"))
     merged = old.join(incoming, KEY, "full").select(
@@ -84,10 +86,12 @@ def apply_punctuality_delivery(lines: DataFrame, chunk: str, root: str) -> None:
     deliveries again rewrites them with identical values."""
     spark = lines.sparkSession
     flights = fl.parse_flights(lines)
-    counted = _stored(spark, f"{root}/counted", COUNTED_SCHEMA).where(F.col("chunk") != chunk) \
+    flights = flights.checkpoint(eager=True)
+    counted = stored_keys(spark, f"{root}/counted", COUNTED_SCHEMA, flights).where(F.col("chunk") != chunk) \
         .select("year", "month", *KEY)
     new = flights.join(counted, ["year", "month", *KEY], "left_anti").checkpoint(eager=True)
-    _write_batch(new.select("year", "month", *KEY, F.lit(chunk).alias("chunk")), f"{root}/counted", ["chunk"])
+    _write_batch(new.select("year", "month", *KEY, F.lit(chunk).alias("chunk")), f"{root}/counted",
+                 ["year", "month", "chunk"])
     counts = aggregates.punctuality_counts(new, F.col("month")).withColumn("chunk", F.lit(chunk))
     _write_batch(counts.coalesce(1), f"{root}/month_counts", ["chunk"])
 

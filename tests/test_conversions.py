@@ -122,3 +122,15 @@ def test_fetch_is_retry_safe_and_reports_each_url(spark, scratch):
         downloads.download_plan(manifest, present=os.listdir(root)), root).collect()}
     assert again[f"file://{src}/a.zip"] == "present" and again[f"file://{src}/c.zip"] == "present"
     assert sorted(os.listdir(root)) == ["a.zip", "c.zip"]
+
+
+def test_xml_files_on_disk_read_like_the_table(spark, small_dir, scratch):
+    from contrail.sources.tables import read_table
+    docs = read_table(spark, small_dir, "delay_xml").collect()
+    for i, r in enumerate(docs):
+        os.makedirs(f"{scratch}/xml", exist_ok=True)
+        with open(f"{scratch}/xml/{i:04d}.xml", "w", encoding="utf-8") as f:
+            f.write(r.content)
+    got = formats.read_xml_files(spark, f"{scratch}/xml").drop("file_name")
+    expected = formats.parse_xml_documents(read_table(spark, small_dir, "delay_xml")).drop("file_name")
+    assert normalise([tuple(r) for r in got.collect()]) == normalise([tuple(r) for r in expected.collect()])

@@ -60,3 +60,16 @@ def test_bucketed_connections_equal_and_need_no_shuffle(spark, small_dir):
             normalise([tuple(r) for r in direct.collect()])
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_enrichment_broadcasts_the_dimensions(spark, small_dir):
+    df = fr.enrich_flights(spark, small_dir)
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") >= 3
+
+
+@pytest.mark.parametrize("name", [c[0] for c in CASES])
+def test_reports_run_without_python(spark, small_dir, name):
+    plan = getattr(fr, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInPandas" not in plan

@@ -66,3 +66,15 @@ def test_enrolment_records_need_exactly_nine_fields(spark):
     assert counts == {"u1": 2}
     latest = enrolment.latest_user_profile(lines).collect()[0]
     assert (latest.district, latest.records) == ("D2", 2)
+
+
+def test_table_keeps_spaces_quotes_and_empties(spark, scratch):
+    from contrail.operators import enrolment
+    from contrail.sources import catalog
+    # Made-up export lines with padded, quoted, empty and missing fields.
+    lines = spark.createDataFrame([(" Ann ,\"Q\",,x,y,z,1,2,3,extra",), ("u2,only",)], "line string")
+    catalog.create_text_table(spark, "spaces_test", enrolment.ENROLMENT_FIELDS, scratch)
+    back = catalog.load_overwrite(spark, "spaces_test", enrolment.table_rows(lines)).collect()
+    got = sorted(tuple(r) for r in back)
+    assert got == sorted([(" Ann ", '"Q"', "", "x", "y", "z", "1", "2", "3"),
+                          ("u2", "only", None, None, None, None, None, None, None)])
