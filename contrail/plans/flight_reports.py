@@ -360,6 +360,25 @@ def tail_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.tail_turnarounds(flights(spark, data_dir))
 
 
+TAIL_TURNAROUNDS_SQL = FLIGHTS_SQL + """,
+flown AS (
+  SELECT * FROM flights
+  WHERE tail_number IS NOT NULL AND NOT cancelled AND dep_time IS NOT NULL AND arr_time IS NOT NULL
+),
+prev AS (
+  SELECT tail_number, year, month, day_of_month, source_file, byte_offset, origin, dep_time,
+    lag(dest) OVER w AS prev_dest, lag(arr_time) OVER w AS prev_arr_time,
+    lag(source_file) OVER w AS prev_source_file, lag(byte_offset) OVER w AS prev_byte_offset
+  FROM flown
+  WINDOW w AS (PARTITION BY tail_number, year, month, day_of_month ORDER BY dep_time, source_file, byte_offset)
+)
+SELECT tail_number, year, month, day_of_month, source_file, byte_offset, prev_source_file, prev_byte_offset,
+  CAST((floor(dep_time / 100) * 60 + dep_time % 100) - (floor(prev_arr_time / 100) * 60 + prev_arr_time % 100)
+       AS INTEGER) AS ground_minutes,
+  coalesce(origin = prev_dest, false) AS same_airport
+FROM prev WHERE prev_arr_time IS NOT NULL"""
+
+
 def flight_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed flight table itself."""
     return flights(spark, data_dir)

@@ -74,3 +74,15 @@ SELECT doc_id, CAST(pos - 1 AS INTEGER) AS position, token FROM (
 def text_line_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of each document with its starting byte offset."""
     return text.line_offsets(_docs(spark, data_dir))
+
+
+TEXT_LINE_OFFSETS_SQL = """
+WITH lines AS (
+  SELECT doc_id, unnest(string_split(regexp_replace(text, '\\n$', ''), chr(10))) AS line,
+         unnest(range(len(string_split(regexp_replace(text, '\\n$', ''), chr(10))))) AS line_no
+  FROM documents WHERE text IS NOT NULL
+)
+SELECT doc_id, CAST(line_no AS INTEGER) AS line_no,
+  coalesce(sum(strlen(line) + 1) OVER (PARTITION BY doc_id ORDER BY line_no
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS byte_offset, line
+FROM lines"""

@@ -31,6 +31,7 @@ CASES = [
     ("connecting_flights", fr.CONNECTING_FLIGHTS_SQL, ["flight_lines"]),
     ("daily_connections", fr.DAILY_CONNECTIONS_SQL, ["flight_lines"]),
     ("consecutive_arrival_delays", fr.CONSECUTIVE_ARRIVAL_DELAYS_SQL, ["flight_lines"]),
+    ("tail_turnarounds", fr.TAIL_TURNAROUNDS_SQL, ["flight_lines"]),
 ]
 
 

@@ -15,6 +15,7 @@ CASES = [
     (tj.word_count, tj.WORD_COUNT_SQL, ["documents"]),
     (tj.first_letter_count, tj.FIRST_LETTER_COUNT_SQL, ["documents"]),
     (tj.flat_map_tokens, tj.FLAT_MAP_TOKENS_SQL, ["documents"]),
+    (tj.text_line_offsets, tj.TEXT_LINE_OFFSETS_SQL, ["documents"]),
     (ej.courses_per_user, ej.COURSES_PER_USER_SQL, ["enrolment_lines"]),
     (ej.course_popularity, ej.COURSE_POPULARITY_SQL, ["enrolment_lines"]),
     (ej.latest_user_profile, ej.LATEST_USER_PROFILE_SQL, ["enrolment_lines"]),
