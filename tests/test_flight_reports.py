@@ -74,3 +74,11 @@ def test_enrichment_broadcasts_the_dimensions(spark, small_dir):
 def test_reports_run_without_python(spark, small_dir, name):
     plan = getattr(fr, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInPandas" not in plan
+
+
+@pytest.mark.parametrize("bucket_chars", [4, 8, 12])
+def test_bucketed_lag_equals_plain_lag_for_any_bucket_size(spark, odd_dir, bucket_chars):
+    from contrail.operators import windows
+    from contrail.plans.common import flights
+    df = windows.consecutive_arrival_delays(flights(spark, odd_dir), bucket_chars=bucket_chars)
+    assert_same(df, fr.CONSECUTIVE_ARRIVAL_DELAYS_SQL, odd_dir, ["flight_lines"])
