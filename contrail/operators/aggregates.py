@@ -98,7 +98,7 @@ def delay_counters(flights: DataFrame) -> DataFrame:
     return counter_names(flights).groupBy("counter").agg(F.count(F.lit(1)).alias("value"))
 
 
-def counter_metrics(flights_columns=None) -> list:
+def counter_metrics() -> list:
     """The same counters as aggregate expressions, for ``DataFrame.observe`` so
     that a write can deliver them from its own pass over the data."""
     dep = int_or(F.col("dep_delay"), 0)

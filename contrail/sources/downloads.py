@@ -48,8 +48,6 @@ def fetch(plan: DataFrame, root: str, timeout: float = 30.0) -> DataFrame:
         import urllib.request
         import uuid
 
-        import pandas as pd
-
         for pdf in batches:
             outcomes = []
             for u, name, status in zip(pdf["url"], pdf["name"], pdf["status"]):
