@@ -10,6 +10,7 @@ to the flight's year and month, rather than an ever-growing state store.
 Layout under a root folder:
 
 * ``flights/year=/month=/batch=`` - the flight table, one row per (file, offset)
+* ``superseded/batch=``            - stored copies replaced by an earlier delivery
 * ``quarantine/batch=``            - invalid lines with their reason
 * ``month_counts/batch=``          - punctuality counts of the flights each batch added
 """
@@ -33,8 +34,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table read with its known schema (partition columns included),
+    so an empty or not yet written table reads as no rows."""
     if _exists(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
@@ -72,29 +75,48 @@ FLIGHT_TABLE_SCHEMA = ("source_file string, byte_offset bigint, "
                        + ", first_ingested_at timestamp, batch bigint")
 
 
+SUPERSEDED_SCHEMA = "year int, month int, source_file string, byte_offset bigint, old_batch bigint, batch bigint"
+
+
 def apply_flight_batch(lines: DataFrame, batch_id: int, root: str) -> DataFrame:
     """Add one batch of landed lines to the flight table under ``root``.
 
-    Flights whose (file, offset) an earlier batch stored are left alone, so a
-    repeat delivered later creates no second row and does not change the first.
-    Returns the flights this batch added."""
+    A flight whose (file, offset) an earlier batch stored with the same or an
+    earlier receipt time is left alone, so a repeat delivered later creates no
+    second row and does not change the first.  If a batch brings an earlier
+    delivery of a stored flight (arrival out of order), that copy is stored and
+    the later one is listed in ``superseded``, which readers skip; the flight
+    still counts once.  Returns the flights this batch added for the first time."""
     spark = lines.sparkSession
-    flights_path, quarantine_path, counts_path = f"{root}/flights", f"{root}/quarantine", f"{root}/month_counts"
+    flights_path, counts_path = f"{root}/flights", f"{root}/month_counts"
     parsed = fl.parse_flights(lines).checkpoint(eager=True)
-    earlier = stored_keys(spark, flights_path, FLIGHT_TABLE_SCHEMA, parsed).where(F.col("batch") != batch_id)
-    new = parsed.join(earlier.select("year", "month", *KEY), ["year", "month", *KEY], "left_anti") \
-        .withColumn("batch", F.lit(batch_id).cast("long")).checkpoint(eager=True)
-    _write_batch(new.sortWithinPartitions("year", "month"), flights_path, ["year", "month", "batch"])
-    _write_batch(fl.quarantined_lines(lines).withColumn("batch", F.lit(batch_id).cast("long")),
-                 quarantine_path, ["batch"])
-    counts = aggregates.punctuality_counts(new, F.col("month")).withColumn("batch", F.lit(batch_id).cast("long"))
+    stored = stored_keys(spark, flights_path, FLIGHT_TABLE_SCHEMA, parsed).where(F.col("batch") != batch_id)
+    earliest = stored.groupBy("year", "month", *KEY).agg(
+        F.min_by("batch", "first_ingested_at").alias("old_batch"),
+        F.min("first_ingested_at").alias("stored_first"))
+    batch = F.lit(batch_id).cast("long")
+    matched = parsed.join(earliest, ["year", "month", *KEY], "left").checkpoint(eager=True)
+    new = matched.where(F.col("stored_first").isNull())
+    earlier = matched.where(F.col("first_ingested_at") < F.col("stored_first"))
+    keep = new.unionByName(earlier).drop("old_batch", "stored_first").withColumn("batch", batch)
+    _write_batch(keep.sortWithinPartitions("year", "month"), flights_path, ["year", "month", "batch"])
+    _write_batch(earlier.select("year", "month", *KEY, "old_batch").withColumn("batch", batch),
+                 f"{root}/superseded", ["batch"])
+    _write_batch(fl.quarantined_lines(lines).withColumn("batch", batch), f"{root}/quarantine", ["batch"])
+    first_time = new.drop("old_batch", "stored_first")
+    counts = aggregates.punctuality_counts(first_time, F.col("month")).withColumn("batch", batch)
     _write_batch(counts.coalesce(1), counts_path, ["batch"])
-    return new
+    return first_time
 
 
 def read_flight_table(spark: SparkSession, root: str) -> DataFrame:
-    """The flight table stored under ``root``, columns in schema order."""
+    """The flight table stored under ``root``, columns in schema order; copies
+    replaced by an earlier delivery are skipped (that list is small and
+    broadcast)."""
     t = spark.read.parquet(f"{root}/flights")
+    gone = _stored(spark, f"{root}/superseded", SUPERSEDED_SCHEMA).select(
+        "year", "month", *KEY, F.col("old_batch").alias("batch"))
+    t = t.join(F.broadcast(gone), ["year", "month", *KEY, "batch"], "left_anti")
     return t.select(*KEY, *[F.col(c).cast("int").alias(c) if c in ("year", "month") else F.col(c)
                             for c in fl.FLIGHT_COLUMNS], "first_ingested_at")
 

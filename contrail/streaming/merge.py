@@ -85,8 +85,7 @@ def apply_punctuality_delivery(lines: DataFrame, chunk: str, root: str) -> None:
     chunk's keys and counts are stored under its own id, so applying the same
     deliveries again rewrites them with identical values."""
     spark = lines.sparkSession
-    flights = fl.parse_flights(lines)
-    flights = flights.checkpoint(eager=True)
+    flights = fl.parse_flights(lines).checkpoint(eager=True)
     counted = stored_keys(spark, f"{root}/counted", COUNTED_SCHEMA, flights).where(F.col("chunk") != chunk) \
         .select("year", "month", *KEY)
     new = flights.join(counted, ["year", "month", *KEY], "left_anti").checkpoint(eager=True)

@@ -62,3 +62,19 @@ def test_reapplying_punctuality_deliveries_changes_nothing(spark, small_dir, scr
     before = normalise([tuple(r) for r in ingest.read_monthly_punctuality(spark, scratch).collect()])
     merge.apply_in_order(spark, lines, lambda rows, c: merge.apply_punctuality_delivery(rows, c, scratch))
     assert normalise([tuple(r) for r in ingest.read_monthly_punctuality(spark, scratch).collect()]) == before
+
+
+def test_out_of_order_batches_keep_the_earliest_delivery(spark, small_dir, scratch):
+    lines = raw_lines(spark, small_dir)
+    cut = lines.select(F.percentile_approx("ingested_at", 0.5)).first()[0]
+    early, late = lines.where(F.col("ingested_at") <= cut), lines.where(F.col("ingested_at") > cut)
+    # The later deliveries arrive first, then the earlier ones, then a replay.
+    added = ingest.apply_flight_batch(late, 0, scratch).count()
+    added += ingest.apply_flight_batch(early, 1, scratch).count()
+    ingest.apply_flight_batch(early, 1, scratch)
+    table = ingest.read_flight_table(spark, scratch)
+    expected = normalise([tuple(r) for r in flight_reports.flight_table(spark, small_dir).collect()])
+    assert normalise([tuple(r) for r in table.collect()]) == expected
+    assert added == len(list(expected.elements()))
+    punctuality = normalise([tuple(r) for r in ingest.read_monthly_punctuality(spark, scratch).collect()])
+    assert punctuality == normalise([tuple(r) for r in flight_reports.monthly_punctuality(spark, small_dir).collect()])
