@@ -297,3 +297,45 @@ def approx_delay_quantiles(flights: DataFrame, accuracy: int = 10000) -> DataFra
         .select("carrier", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                 F.col("q")[2].alias("p99"))
     )
+
+
+def airport_hourly_congestion(flights: DataFrame) -> DataFrame:
+    """Per airport and scheduled hour: departures scheduled from it and arrivals
+    scheduled into it, the share of each that ran late (a missing delay reads
+    0; null where there are none), and mean taxi-out and taxi-in minutes.
+
+    Every flight becomes a departure event at its origin and an arrival event at
+    its destination, so one aggregate (merged map-side) covers both."""
+    dep = F.struct(F.col("origin").alias("airport"), F.floor(F.col("crs_dep_time") / 100).cast("int").alias("hour"),
+                   F.lit(1).alias("dep"), F.lit(0).alias("arr"),
+                   (int_or(F.col("dep_delay"), 0) > 0).cast("int").alias("late"),
+                   F.col("taxi_out").alias("taxi_out"), F.lit(None).cast("int").alias("taxi_in"))
+    arr = F.struct(F.col("dest").alias("airport"), F.floor(F.col("crs_arr_time") / 100).cast("int").alias("hour"),
+                   F.lit(0).alias("dep"), F.lit(1).alias("arr"),
+                   (int_or(F.col("arr_delay"), 0) > 0).cast("int").alias("late"),
+                   F.lit(None).cast("int").alias("taxi_out"), F.col("taxi_in").alias("taxi_in"))
+    events = flights.select(F.explode(F.array(dep, arr)).alias("e")).select("e.*") \
+        .where(F.col("airport").isNotNull() & F.col("hour").isNotNull())
+    return events.groupBy("airport", "hour").agg(
+        F.sum("dep").cast("long").alias("departures"),
+        F.sum("arr").cast("long").alias("arrivals"),
+        F.when(F.sum("dep") > 0, share(F.sum(F.col("late") * F.col("dep")), F.sum("dep"))).alias("dep_late_share"),
+        F.when(F.sum("arr") > 0, share(F.sum(F.col("late") * F.col("arr")), F.sum("arr"))).alias("arr_late_share"),
+        F.avg("taxi_out").alias("avg_taxi_out"),
+        F.avg("taxi_in").alias("avg_taxi_in"))
+
+
+def carrier_on_time_trend(flights: DataFrame) -> DataFrame:
+    """Per carrier, year and month: flights, on-time arrival share (a missing
+    delay reads 0) and its change from the same month one year earlier (null
+    when that month has no flights).  The year-earlier value comes from a join
+    of the monthly summary with itself, a table of carriers x months."""
+    monthly = (flights.where(F.col("carrier").isNotNull())
+               .groupBy("carrier", "year", "month")
+               .agg(F.count(F.lit(1)).alias("flights"),
+                    F.avg((int_or(F.col("arr_delay"), 0) <= 0).cast("double")).alias("on_time_share")))
+    before = monthly.select("carrier", (F.col("year") + 1).alias("year"), "month",
+                            F.col("on_time_share").alias("prior_share"))
+    return monthly.join(before, ["carrier", "year", "month"], "left").select(
+        "carrier", "year", "month", "flights", "on_time_share", "prior_share",
+        (F.col("on_time_share") - F.col("prior_share")).alias("change"))

@@ -386,3 +386,43 @@ def flight_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FLIGHT_TABLE_SQL = FLIGHTS_SQL + "\nSELECT * FROM flights"
 
+
+
+def airport_hourly_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airport and scheduled hour: scheduled departures and arrivals, late
+    shares and mean taxi times."""
+    return aggregates.airport_hourly_congestion(flights(spark, data_dir))
+
+
+AIRPORT_HOURLY_CONGESTION_SQL = FLIGHTS_SQL + """,
+ev AS (
+  SELECT origin AS airport, CAST(floor(crs_dep_time / 100) AS INTEGER) AS hour, 1 AS dep, 0 AS arr,
+         CASE WHEN coalesce(dep_delay, 0) > 0 THEN 1 ELSE 0 END AS late, taxi_out, NULL::INTEGER AS taxi_in
+  FROM flights
+  UNION ALL
+  SELECT dest, CAST(floor(crs_arr_time / 100) AS INTEGER), 0, 1,
+         CASE WHEN coalesce(arr_delay, 0) > 0 THEN 1 ELSE 0 END, NULL::INTEGER, taxi_in
+  FROM flights
+)
+SELECT airport, hour, sum(dep)::BIGINT AS departures, sum(arr)::BIGINT AS arrivals,
+  CASE WHEN sum(dep) > 0 THEN sum(late * dep)::DOUBLE / sum(dep) END AS dep_late_share,
+  CASE WHEN sum(arr) > 0 THEN sum(late * arr)::DOUBLE / sum(arr) END AS arr_late_share,
+  avg(taxi_out) AS avg_taxi_out, avg(taxi_in) AS avg_taxi_in
+FROM ev WHERE airport IS NOT NULL AND hour IS NOT NULL GROUP BY airport, hour"""
+
+
+def carrier_on_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier and month: on-time arrival share and its change from the
+    same month a year earlier."""
+    return aggregates.carrier_on_time_trend(flights(spark, data_dir))
+
+
+CARRIER_ON_TIME_TREND_SQL = FLIGHTS_SQL + """,
+m AS (
+  SELECT carrier, year, month, count(*)::BIGINT AS flights,
+         avg(CASE WHEN coalesce(arr_delay, 0) <= 0 THEN 1.0 ELSE 0.0 END)::DOUBLE AS on_time_share
+  FROM flights WHERE carrier IS NOT NULL GROUP BY carrier, year, month
+)
+SELECT m.carrier, m.year, m.month, m.flights, m.on_time_share, p.on_time_share AS prior_share,
+       m.on_time_share - p.on_time_share AS change
+FROM m LEFT JOIN m p ON p.carrier = m.carrier AND p.month = m.month AND p.year = m.year - 1"""

@@ -32,6 +32,8 @@ CASES = [
     ("daily_connections", fr.DAILY_CONNECTIONS_SQL, ["flight_lines"]),
     ("consecutive_arrival_delays", fr.CONSECUTIVE_ARRIVAL_DELAYS_SQL, ["flight_lines"]),
     ("tail_turnarounds", fr.TAIL_TURNAROUNDS_SQL, ["flight_lines"]),
+    ("airport_hourly_congestion", fr.AIRPORT_HOURLY_CONGESTION_SQL, ["flight_lines"]),
+    ("carrier_on_time_trend", fr.CARRIER_ON_TIME_TREND_SQL, ["flight_lines"]),
 ]
 
 
