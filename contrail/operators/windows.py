@@ -84,3 +84,33 @@ def tail_turnarounds(flights: DataFrame) -> DataFrame:
         .cast("int").alias("ground_minutes"),
         F.coalesce(F.col("origin") == F.col("prev_dest"), F.lit(False)).alias("same_airport"),
     )
+
+
+def late_aircraft_chains(flights: DataFrame) -> DataFrame:
+    """Per aircraft and day, runs of consecutive flights in which every flight
+    after the first carries late-aircraft delay (``late_aircraft_delay > 0``)
+    from the one before.  One row per run of two or more flights: the run's
+    first flight, its length and the carried minutes (late-aircraft delay of
+    the flights after the first).
+
+    A running count of run starts numbers the runs inside each aircraft-day
+    window (a handful of rows); one aggregate then summarises them."""
+    day = ["tail_number", "year", "month", "day_of_month"]
+    flown = flights.where(F.col("tail_number").isNotNull() & ~F.col("cancelled") & F.col("dep_time").isNotNull())
+    order = Window.partitionBy(*day).orderBy("dep_time", "source_file", "byte_offset")
+    carried = F.coalesce(F.col("late_aircraft_delay"), F.lit(0)) > 0
+    runs = flown.select(
+        *day, "source_file", "byte_offset", "dep_time", "late_aircraft_delay",
+        F.row_number().over(order).alias("_pos"),
+        F.sum(F.when(carried, 0).otherwise(1)).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("_run"))
+    return (
+        runs.groupBy(*day, "_run")
+        .agg(F.min_by(F.struct("source_file", "byte_offset"), "_pos").alias("first"),
+             F.count(F.lit(1)).alias("flights"),
+             F.sum(F.coalesce(F.col("late_aircraft_delay"), F.lit(0)).cast("long")).alias("_all"),
+             F.min_by(F.coalesce(F.col("late_aircraft_delay"), F.lit(0)).cast("long"), "_pos").alias("_head"))
+        .where(F.col("flights") >= 2)
+        .select(*day, F.col("first.source_file").alias("first_source_file"),
+                F.col("first.byte_offset").alias("first_byte_offset"), "flights",
+                (F.col("_all") - F.col("_head")).alias("carried_minutes"))
+    )

@@ -426,3 +426,26 @@ m AS (
 SELECT m.carrier, m.year, m.month, m.flights, m.on_time_share, p.on_time_share AS prior_share,
        m.on_time_share - p.on_time_share AS change
 FROM m LEFT JOIN m p ON p.carrier = m.carrier AND p.month = m.month AND p.year = m.year - 1"""
+
+
+def late_aircraft_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per aircraft and day, runs of flights that pass late-aircraft delay on."""
+    return windows.late_aircraft_chains(flights(spark, data_dir))
+
+
+LATE_AIRCRAFT_CHAINS_SQL = FLIGHTS_SQL + """,
+flown AS (
+  SELECT *, coalesce(late_aircraft_delay, 0) AS lad FROM flights
+  WHERE tail_number IS NOT NULL AND NOT cancelled AND dep_time IS NOT NULL
+),
+runs AS (
+  SELECT tail_number, year, month, day_of_month, source_file, byte_offset, lad,
+    row_number() OVER w AS pos,
+    sum(CASE WHEN lad > 0 THEN 0 ELSE 1 END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM flown
+  WINDOW w AS (PARTITION BY tail_number, year, month, day_of_month ORDER BY dep_time, source_file, byte_offset)
+)
+SELECT tail_number, year, month, day_of_month, arg_min(source_file, pos) AS first_source_file,
+       arg_min(byte_offset, pos) AS first_byte_offset, count(*)::BIGINT AS flights,
+       (sum(lad) - arg_min(lad, pos))::BIGINT AS carried_minutes
+FROM runs GROUP BY tail_number, year, month, day_of_month, run HAVING count(*) >= 2"""

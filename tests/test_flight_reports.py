@@ -34,6 +34,7 @@ CASES = [
     ("tail_turnarounds", fr.TAIL_TURNAROUNDS_SQL, ["flight_lines"]),
     ("airport_hourly_congestion", fr.AIRPORT_HOURLY_CONGESTION_SQL, ["flight_lines"]),
     ("carrier_on_time_trend", fr.CARRIER_ON_TIME_TREND_SQL, ["flight_lines"]),
+    ("late_aircraft_chains", fr.LATE_AIRCRAFT_CHAINS_SQL, ["flight_lines"]),
 ]
 
 
@@ -84,3 +85,17 @@ def test_bucketed_lag_equals_plain_lag_for_any_bucket_size(spark, odd_dir, bucke
     from contrail.plans.common import flights
     df = windows.consecutive_arrival_delays(flights(spark, odd_dir), bucket_chars=bucket_chars)
     assert_same(df, fr.CONSECUTIVE_ARRIVAL_DELAYS_SQL, odd_dir, ["flight_lines"])
+
+
+def test_late_aircraft_chains_on_hand_rows(spark):
+    from contrail.operators import windows
+    # Made-up day of one aircraft: the 2nd and 3rd flights carry delay on, the 4th starts fresh,
+    # the 5th carries again; a second aircraft never chains.
+    rows = [("N1", 100 * i + 600, lad) for i, lad in enumerate([0, 10, 5, 0, 7])] + [("N2", 700, 0), ("N2", 900, 0)]
+    df = spark.createDataFrame(
+        [(t, 2024, 1, 2, dep, False, lad, "f.csv", i) for i, (t, dep, lad) in enumerate(rows)],
+        "tail_number string, year int, month int, day_of_month int, dep_time int, cancelled boolean, "
+        "late_aircraft_delay int, source_file string, byte_offset bigint")
+    got = sorted((r.tail_number, r.first_byte_offset, r.flights, r.carried_minutes)
+                 for r in windows.late_aircraft_chains(df).collect())
+    assert got == [("N1", 0, 3, 15), ("N1", 3, 2, 7)]
