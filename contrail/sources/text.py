@@ -29,10 +29,11 @@ def scan_text(spark: SparkSession, path: str, offsets: bool = False) -> DataFram
     lengths within the file.  Files are the unit of work, so this suits landed
     files of bounded size.  A final line feed adds no empty line; a carriage
     return before a line feed stays in the line."""
+    reader = spark.read.option("recursiveFileLookup", "true")
     if not offsets:
-        return spark.read.option("recursiveFileLookup", "true").text(path).select(F.col("_metadata.file_path").alias("source_file"),
-                                            F.col("value").alias("line"))
-    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select(
+        return reader.text(path).select(F.col("_metadata.file_path").alias("source_file"),
+                                        F.col("value").alias("line"))
+    files = reader.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("modified"), "value")
     lines = files.select("source_file", "modified", F.posexplode(
