@@ -1,4 +1,4 @@
-"""Hashes of word shingles, computed for a whole Arrow batch of texts at once.
+"""Hashes of words and word shingles, computed for a whole Arrow batch of texts at once.
 
 Words are runs of bytes other than blank, tab and line breaks.  A shingle is five words in a row; a text with one to
 four words has a single shingle of all of them, and a text without words has none."""
@@ -39,7 +39,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One hash for each byte span ``data[start:end]``; equal bytes give equal hashes wherever they lie."""
+    """One hash for each span ``data[start:end]``; equal values give equal hashes wherever they lie."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(data) + 1)[starts]
@@ -59,23 +59,23 @@ def text_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
-def shingle_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(text index, shingle hash) of every shingle, in text order, repeats included."""
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text index, start, end) of every word, in order."""
     letter = ~((data == 32) | ((data >= 9) & (data <= 13)))
-    before = np.zeros(len(data) + 1, bool)
-    before[1:] = letter
-    before[offsets] = False
-    after = np.zeros(len(data) + 1, bool)
-    after[:-1] = letter
-    after[offsets] = False
+    before, after = np.zeros(len(data) + 1, bool), np.zeros(len(data) + 1, bool)
+    before[1:], after[:-1] = letter, letter
+    before[offsets] = after[offsets] = False
     starts = np.flatnonzero(letter & ~before[:-1])
     ends = np.flatnonzero(letter & ~after[1:]) + 1
-    if not len(starts):
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    text = np.searchsorted(offsets, starts, "right") - 1
+    return np.searchsorted(offsets, starts, "right") - 1, starts, ends
+
+
+def shingle_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text index, shingle hash) of every shingle, in text order, repeats included."""
+    text, starts, ends = word_spans(data, offsets)
+    n = len(text)
     words = np.concatenate([span_hashes(data, starts, ends), np.zeros(WORDS, np.uint64)])
     owner = np.concatenate([text, np.full(WORDS, -1)])
-    n = len(text)
     combined = np.zeros(n, np.uint64)
     for j in range(WORDS):
         combined = combined * np.uint64(_BASE) + np.where(owner[j:n + j] == text, words[j:n + j], np.uint64(0))
