@@ -17,6 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.batches import limit_batches
 from contrail.sources.tables import read_table
 
 #: How the vocabulary's texts are cut into pieces before merging.
@@ -194,17 +195,16 @@ def encoded(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     Null and empty texts have no ids.  Repeated rows give equal rows.  The vocabulary (some 50,000 tokens) is broadcast,
     so executors need no file."""
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(Coder(ranks))
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = shared.value
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                rows = batch.slice(start, 1000)
-                ids = list(coder.encode(rows.column(1).to_pylist()))
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(ids, pa.binary()), pa.array(map(coder.decode, ids), pa.binary())],
-                    ["doc_id", "ids", "decoded"])
+            ids = list(coder.encode(batch.column(1).to_pylist()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(ids, pa.binary()), pa.array(map(coder.decode, ids), pa.binary())],
+                ["doc_id", "ids", "decoded"])
 
     return docs.select("doc_id", "text").mapInArrow(code, "doc_id long, ids binary, decoded binary")
 

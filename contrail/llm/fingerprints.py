@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.llm.batches import limit_batches
 from contrail.llm.shingles import span_hashes, text_runs
 
 #: Bytes in a window, and windows that compete with each other.
@@ -129,12 +130,12 @@ def fingerprint_run(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) ->
 
 def fingerprint(text: Column | str, ranks: np.ndarray) -> Column:
     """The fingerprint of a text column; equal texts have equal ones, and null and empty texts the empty string."""
-    @F.pandas_udf(T.StringType())
-    def made(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf(T.StringType())
+    def made(texts: pa.Array) -> pa.Array:
         found: list[str] = []
-        for _, data, offsets in text_runs(pa.array(texts, pa.large_string())):
+        for _, data, offsets in text_runs(texts):
             found += fingerprint_run(data, offsets, ranks)
-        return pd.Series(found, dtype=object)
+        return pa.array(found, pa.string())
 
     return made(text)
 
@@ -176,6 +177,7 @@ def compare_versions(docs: DataFrame) -> DataFrame:
 
     Each row of ``docs`` gives a row with its ``doc_id``.  The ranks come from all values of ``text``; nulls count as
     empty texts."""
+    limit_batches(docs.sparkSession)
     ranks = rarity_ranks(docs)
     made = docs.select("doc_id", "text", "edited", *[fingerprint(c, ranks).alias(f"{c}_print")
                                                      for c in ("text", "edited", "next_text")])

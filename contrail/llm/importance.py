@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.batches import limit_batches
 from contrail.llm.passages import LOWER
 from contrail.llm.shingles import mix, span_hashes, text_runs, word_spans
 from contrail.session import checkpoint_root
@@ -95,6 +96,7 @@ def select_by_importance(docs: DataFrame, labels: DataFrame, seed: int = 0) -> D
     ``labels`` (``doc_id``, ``quality``, ``toxic``) marks some documents; those of quality and not toxic are the target,
     and the share of quality among the labels is the share to keep.  Documents with several labels take the worst.
     Without labels all importances are equal and all rows stay."""
+    limit_batches(docs.sparkSession)
     checkpoint_root(docs.sparkSession)
     judged = labels.where("doc_id is not null").groupBy("doc_id").agg(
         F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.llm.batches import limit_batches
 from contrail.llm.components import connected
 from contrail.llm.shingles import mix, shingle_hashes, text_runs
 from contrail.session import checkpoint_root
@@ -126,6 +127,7 @@ def near_duplicate_groups(docs: DataFrame, min_similarity: float = SIMILARITY) -
     ``docs`` has ``doc_id`` and ``text``.  A document's node is its ``doc_id``; without one it is a hash of its text.
     Rows that repeat a ``doc_id`` count as one document and give one row.  Equal texts are in one group, and so are
     null, empty and blank texts only if they are equal (null counts as empty).  An empty table gives an empty table."""
+    limit_batches(docs.sparkSession)
     checkpoint_root(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     nodes = docs.select(F.coalesce("doc_id", F.xxhash64(text)).alias("node"), text.alias("text"))

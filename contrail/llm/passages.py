@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.batches import limit_batches
 from contrail.llm.shingles import span_hashes, text_runs, word_spans
 from contrail.session import checkpoint_root
 from contrail.sources.tables import read_table
@@ -101,6 +102,7 @@ def without_known_passages(docs: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``.  Every row gives a row.  A null text becomes empty.  Repeats within a document
     stay, and so do rows that repeat a ``doc_id``.  A document without an id counts as the last one and only loses
     what documents with ids have."""
+    limit_batches(docs.sparkSession)
     checkpoint_root(docs.sparkSession)
     last = F.lit((1 << 63) - 1)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),

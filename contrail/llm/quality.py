@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.llm.batches import limit_batches
 from contrail.session import checkpoint_root
 from contrail.sources.tables import read_table
 
@@ -68,10 +69,11 @@ def learn_thresholds(measured: DataFrame) -> DataFrame:
 
     ``measured`` has ``lang``, ``source`` and ``stats``.  The limit is the median plus ``SPREADS`` times the
     distance from the median to the upper quartile, and at least the share's own least distance."""
+    checkpoint_root(measured.sparkSession)
     values = shares("stats")
     pairs = measured.groupBy("lang", "source").agg(
         F.count(F.when(F.col("stats.n_words") > 0, 1)).alias("n"),
-        *[F.kll_sketch_agg_double(F.coalesce(v, F.lit(0.0))).alias(k) for k, v in values.items()])
+        *[F.kll_sketch_agg_double(F.coalesce(v, F.lit(0.0))).alias(k) for k, v in values.items()]).checkpoint()
     merged = lambda *by: pairs.groupBy(*by).agg(
         F.sum("n").alias("n"), *[F.kll_merge_agg_double(k).alias(k) for k in SHARES])
     langs, whole = merged("lang").alias("l"), merged().alias("w")
@@ -107,12 +109,14 @@ def good_documents(docs: DataFrame) -> DataFrame:
 
     Null or empty texts have no words and fail.  Null languages and sources form groups of their own.  Repeated
     rows are judged alike.  An empty table gives an empty table."""
+    limit_batches(docs.sparkSession)
     measured = docs.select(F.struct("*").alias("doc"), "lang", "source", text_stats("text").alias("stats"))
     return judge(measured, learn_thresholds(measured)).where("kept").select("doc.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict for each stored document."""
+    limit_batches(spark)
     checkpoint_root(spark)
     measured = (read_table(spark, data_dir, "documents")
                 .select("doc_id", "lang", "source", text_stats("text").alias("stats")).checkpoint())

@@ -12,7 +12,7 @@ import pyarrow as pa
 
 WORDS = 5
 #: Texts are hashed in runs of about this many bytes, which bounds the memory of a task.
-RUN_BYTES = 1 << 21
+RUN_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
