@@ -24,6 +24,8 @@ from contrail.sources.tables import read_table
 BUCKETS = 1 << 16
 #: Texts are weighed as if they had this many n-grams, so that length alone neither wins nor loses.
 LENGTH = 100
+#: Labelled documents that the good model learns from; a label table with more gives a sample of so many.
+MAX_TARGETS = 20_000
 #: The cut between drawn and other documents is exact to one in this many.
 ACCURACY = 100_000
 
@@ -94,15 +96,17 @@ def select_by_importance(docs: DataFrame, labels: DataFrame, seed: int = 0) -> D
     """``doc_id``, ``log_importance``, ``gumbel_key`` and ``kept`` for each row of ``docs``.
 
     ``labels`` (``doc_id``, ``quality``, ``toxic``) marks some documents; those of quality and not toxic are the target,
-    and the share of quality among the labels is the share to keep.  Documents with several labels take the worst.
-    Without labels all importances are equal and all rows stay."""
+    at most ``MAX_TARGETS`` of them, and the share of quality among all labels is the share to keep.  Documents
+    with several labels take the worst.  Without labels all importances are equal and all rows stay."""
     limit_batches(docs.sparkSession)
     checkpoint_root(docs.sparkSession)
     judged = labels.where("doc_id is not null").groupBy("doc_id").agg(
         F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    good = judged.select("doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
+    good = (judged.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0))
+            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TARGETS).select("doc_id", F.lit(True).alias("good")))
     share = judged.agg(F.avg("quality")).first()[0]
-    scores = log_importance(docs, log_ratios(docs.select("doc_id", "text").join(good, "doc_id", "left"))).checkpoint()
+    marked = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left")
+    scores = log_importance(docs, log_ratios(marked)).checkpoint()
     return resample(scores, 1.0 if share is None else share, seed)
 
 
