@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job")
     parser.add_argument("data_dir")
     parser.add_argument("--master", default="local[*]")
-    parser.add_argument("--shuffle-partitions", type=int, default=8)
+    parser.add_argument("--shuffle-partitions", type=int)
     parser.add_argument("--show", type=int, default=20, help="rows to print (0: none)")
     parser.add_argument("--save", help="write the result as Parquet to this path")
     args = parser.parse_args(argv)

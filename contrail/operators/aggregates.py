@@ -192,7 +192,8 @@ def late_rows_report(flights: DataFrame) -> DataFrame:
 
 
 def taxi_out_stats(flights: DataFrame) -> DataFrame:
-    """Per origin airport: taxi-out minimum, maximum, mean and exact median.
+    """Per origin airport: taxi-out minimum, maximum, mean and median (the smallest
+    value that at least half of the values do not exceed).
 
     The median aggregate keeps a value-to-count map per group, so its memory is
     bounded by the distinct taxi times, not by the number of flights."""
@@ -203,7 +204,8 @@ def taxi_out_stats(flights: DataFrame) -> DataFrame:
              F.min("taxi_out").alias("min_taxi_out"),
              F.max("taxi_out").alias("max_taxi_out"),
              F.avg("taxi_out").alias("avg_taxi_out"),
-             F.median("taxi_out").alias("median_taxi_out"))
+             F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY taxi_out)").cast("int")
+             .alias("median_taxi_out"))
     )
 
 
@@ -260,17 +262,15 @@ def route_delay_ranking(flights: DataFrame, min_flights: int = 50, n: int = 20)
 
 def top_tails_by_delay(flights: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` aircraft (tail numbers) with the largest total arrival delay,
-    ties by tail number; rank 1 is the largest."""
+    a missing delay counting 0, ties by tail number; rank 1 is the largest."""
     totals = (
-        flights.where(F.col("tail_number").isNotNull() & F.col("arr_delay").isNotNull())
+        flights.where(F.col("tail_number").isNotNull())
         .groupBy("tail_number")
-        .agg(F.sum(F.col("arr_delay").cast("long")).alias("total_arr_delay"),
-             F.count(F.lit(1)).alias("flights"))
+        .agg(F.sum(F.coalesce(F.col("arr_delay"), F.lit(0)).cast("long")).alias("total"))
     )
-    order = [F.col("total_arr_delay").desc(), F.col("tail_number").asc()]
+    order = [F.col("total").desc(), F.col("tail_number").asc()]
     top = totals.orderBy(*order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "tail_number", "total_arr_delay", "flights")
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "tail_number", "total")
 
 
 def approx_distinct_tails(flights: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -5,12 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A breadth-first search that has not emptied its frontier after this many
-# levels is stopped with an error rather than looping.
-MAX_LEVELS = 10_000
 
-
-def shortest_hops(edges: DataFrame, source: str, max_levels: int = MAX_LEVELS) -> DataFrame:
+def shortest_hops(edges: DataFrame, source: str) -> DataFrame:
     """Hop count and one shortest path from ``source`` for every node of ``edges``
     (columns ``src``, ``dst``).
 
@@ -33,8 +29,6 @@ def shortest_hops(edges: DataFrame, source: str, max_levels: int = MAX_LEVELS) -
     level = 0
     while True:
         level += 1
-        if level > max_levels:
-            raise RuntimeError(f"breadth-first search did not finish within {max_levels} levels")
         step = frontier.join(edges, frontier["node"] == edges["src"]).select(
             edges["dst"].alias("node"), F.concat(frontier["path"], F.array(frontier["node"])).alias("path"))
         new = (step.join(reached, "node", "left_anti")

@@ -77,4 +77,4 @@ def line_offsets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         key, F.posexplode(text_lines(F.col(text))).alias("line_no", "line"))
     w = Window.partitionBy(key).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     size = (F.octet_length("line") + 1).cast("long")
-    return lines.select(key, "line_no", F.coalesce(F.sum(size).over(w), F.lit(0)).alias("byte_offset"), "line")
+    return lines.select(key, F.coalesce(F.sum(size).over(w), F.lit(0)).alias("offset"), "line")

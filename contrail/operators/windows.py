@@ -65,24 +65,20 @@ def tail_turnarounds(flights: DataFrame) -> DataFrame:
     since the previous flight's arrival and whether it left from the airport the
     previous flight landed at.
 
-    Flights without a tail number, departure time or arrival time, and cancelled
-    flights, take no part.  Groups are one aircraft-day, a handful of rows."""
-    flown = flights.where(F.col("tail_number").isNotNull() & ~F.col("cancelled")
-                          & F.col("dep_time").isNotNull() & F.col("arr_time").isNotNull())
-    day = ["tail_number", "year", "month", "day_of_month"]
-    w = Window.partitionBy(*day).orderBy("dep_time", "source_file", "byte_offset")
+    Flights are in order of scheduled departure.  Cancelled flights and those
+    without a tail number take no part; a missing time or airport gives null.
+    Groups are one aircraft-day, a handful of rows."""
+    flown = flights.where(F.col("tail_number").isNotNull() & ~F.col("cancelled"))
+    w = (Window.partitionBy("tail_number", "year", "month", "day_of_month")
+         .orderBy("crs_dep_time", "source_file", "byte_offset"))
     prev = flown.select(
-        *day, "source_file", "byte_offset", "origin", "dep_time",
-        F.lag("dest").over(w).alias("prev_dest"),
-        F.lag("arr_time").over(w).alias("prev_arr_time"),
-        F.lag("source_file").over(w).alias("prev_source_file"),
-        F.lag("byte_offset").over(w).alias("prev_byte_offset"),
-    )
-    return prev.where(F.col("prev_arr_time").isNotNull()).select(
-        *day, "source_file", "byte_offset", "prev_source_file", "prev_byte_offset",
-        (clock_minutes(F.col("dep_time")) - clock_minutes(F.col("prev_arr_time")))
-        .cast("int").alias("ground_minutes"),
-        F.coalesce(F.col("origin") == F.col("prev_dest"), F.lit(False)).alias("same_airport"),
+        "tail_number", "source_file", "byte_offset", "origin", "dep_time",
+        F.lag(F.struct("source_file", "byte_offset", "dest", "arr_time")).over(w).alias("prev"))
+    return prev.where(F.col("prev").isNotNull()).select(
+        "tail_number", "source_file", "byte_offset", F.col("prev.source_file").alias("prev_source_file"),
+        F.col("prev.byte_offset").alias("prev_byte_offset"),
+        (clock_minutes(F.col("dep_time")) - clock_minutes(F.col("prev.arr_time"))).cast("int").alias("ground_minutes"),
+        (F.col("origin") == F.col("prev.dest")).alias("same_airport"),
     )
 
 

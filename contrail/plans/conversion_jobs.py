@@ -1,4 +1,4 @@
-"""Format conversion jobs: XML, SequenceFile, Avro, zip archives, downloads.
+"""Format conversion jobs: XML, SequenceFile, Avro, zip archives, download plans.
 
 Writing jobs put their files under ``out_dir`` (default: a new folder under
 ``spark.checkpoint.dir``) and return what a reader gets back from them."""
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from contrail.functions.columns import to_line
 from contrail.operators.flights import delay_records
 from contrail.plans.common import DELAY_RECORDS_SQL, FLIGHTS_SQL, flights
-from contrail.session import local_path, work_dir
+from contrail.session import work_dir
 from contrail.sources import archives, downloads, formats
 from contrail.sources.flight_lines import VALID, parse_line_column
 from contrail.sources.tables import read_table
@@ -34,30 +34,35 @@ SELECT source_file, byte_offset AS key, year, lpad(CAST(month AS VARCHAR), 2, '0
 FROM delay_records"""
 
 
-def xml_to_delay_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed delay records from the landed XML files, keyed by file and position."""
-    return formats.parse_xml_documents(read_table(spark, data_dir, "delay_xml"))
+def xml_to_delay_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the typed delay records of the landed XML files, keyed by file and
+    position, under ``out_dir``/records and the files that are not well-formed
+    under ``out_dir``/malformed; returns the stored records."""
+    out_dir = out_dir or work_dir(spark, "xml_to_delay_records")
+    docs = read_table(spark, data_dir, "delay_xml")
+    records = formats.parse_xml_documents(docs)
+    records.write.mode("overwrite").parquet(f"{out_dir}/records")
+    formats.malformed_xml_documents(docs).write.mode("overwrite").parquet(f"{out_dir}/malformed")
+    return spark.read.schema(records.schema).parquet(f"{out_dir}/records")
 
 
 def _xml_int(field: str) -> str:
-    v = f"regexp_extract(x, '<{field}>([^<]*)</{field}>', 1)"
+    v = f"regexp_extract(x, '<{field}>\\s*([^<]*?)\\s*</{field}>', 1)"
     return (f"CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+') THEN TRY_CAST({v} AS INTEGER) END")
 
 
 def _xml_text(field: str) -> str:
-    v = f"regexp_extract(x, '<{field}>([^<]*)</{field}>', 1)"
+    v = f"regexp_extract(x, '<{field}>\\s*([^<]*?)\\s*</{field}>', 1)"
     return f"CASE WHEN {v} <> '' THEN {v} END"
 
 
 _XML_RECORDS_SQL = f"""WITH recs AS (
   SELECT file_name, unnest(regexp_extract_all(content, '(?s)<rec(?:\\s[^>]*)?>.*?</rec>')) AS x,
          unnest(range(len(regexp_extract_all(content, '(?s)<rec(?:\\s[^>]*)?>.*?</rec>')))) AS position
-  FROM delay_xml
+  FROM delay_xml WHERE regexp_matches(content, '</recs>\\s*$')
 ),
 xml_records AS (
   SELECT file_name, position::BIGINT AS position,
-    CASE WHEN regexp_full_match(regexp_extract(x, '<key>([^<]*)</key>', 1), '[+-]?[0-9]+')
-         THEN TRY_CAST(regexp_extract(x, '<key>([^<]*)</key>', 1) AS BIGINT) END AS key,
     {", ".join(f"{_xml_int(c)} AS {c}" for c in ["year", "month", "date", "dayofweek", "depdelay", "arrdelay"])},
     {", ".join(f"{_xml_text(c)} AS {c}" for c in ["origin", "destination", "carrier"])}
   FROM recs
@@ -176,16 +181,3 @@ SELECT url, first_entry_id, name,
   CASE WHEN name = '' THEN 'no_name'
        WHEN url = min(url) OVER (PARTITION BY name) THEN 'fetch' ELSE 'collision' END AS status
 FROM d"""
-
-
-def fetch_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Download every planned URL into a folder; returns the outcome per URL.
-    Names already in the folder are reported present and not fetched again."""
-    import os
-
-    out_dir = out_dir or work_dir(spark, "fetch_manifest")
-    root = local_path(out_dir)
-    os.makedirs(root, exist_ok=True)
-    present = [n for n in os.listdir(root) if not n.startswith(".")]
-    plan = download_plan(spark, data_dir, present)
-    return downloads.fetch(plan, root)

@@ -110,7 +110,7 @@ def split_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     early_morning), else to ``other``; one folder per output name."""
     out_dir = out_dir or work_dir(spark, "split_rows")
     routed = sets.split_rows(flights(spark, data_dir), split_conditions(), "other", FLIGHT_ID)
-    routed.write.mode("overwrite").partitionBy("output").parquet(out_dir)
+    routed.hint("rebalance", "output").write.mode("overwrite").partitionBy("output").parquet(out_dir)
     return spark.read.parquet(out_dir).select("output", *FLIGHT_ID)
 
 
@@ -240,13 +240,12 @@ FROM classified WHERE status IN ('short', 'bad_date') GROUP BY source_file, byte
 def split_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each valid line's text, unchanged, into one folder per month.
 
-    No repartition by month: each task writes one file per month it holds, so
-    no single task receives a whole month."""
+    Lines are grouped by month before the write, and Spark splits large months."""
     out_dir = out_dir or work_dir(spark, "split_by_month")
     valid = fl.valid_lines(raw_lines(spark, data_dir))
     rows = valid.select(strict_int(F.get(fl.line_fields(F.col("text")), 1)).alias("month"),
                         *FLIGHT_ID, F.col("text").alias("line"))
-    rows.select("month", "line").sortWithinPartitions("month") \
+    rows.select("month", "line").hint("rebalance", "month") \
         .write.mode("overwrite").partitionBy("month").text(out_dir)
     return rows
 
@@ -265,7 +264,7 @@ def split_by_punctuality(spark: SparkSession, data_dir: str, out_dir: str | None
         "category", aggregates.punctuality_category(F.col("dep_delay"), F.col("arr_delay")))
     observation = Observation("delay_counters")
     observed = records.observe(observation, *aggregates.counter_metrics())
-    observed.write.mode("overwrite").partitionBy("category").parquet(f"{out_dir}/records")
+    observed.hint("rebalance", "category").write.mode("overwrite").partitionBy("category").parquet(f"{out_dir}/records")
     counters = [(name, int(value)) for name, value in observation.get.items() if value]
     spark.createDataFrame(counters, "counter string, value bigint").coalesce(1) \
         .write.mode("overwrite").parquet(f"{out_dir}/counters")

@@ -185,7 +185,7 @@ def taxi_out_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 TAXI_OUT_STATS_SQL = FLIGHTS_SQL + """
 SELECT origin, count(*)::BIGINT AS flights, min(taxi_out) AS min_taxi_out,
        max(taxi_out) AS max_taxi_out, avg(taxi_out) AS avg_taxi_out,
-       quantile_cont(taxi_out, 0.5) AS median_taxi_out
+       quantile_disc(taxi_out, 0.5) AS median_taxi_out
 FROM flights WHERE origin IS NOT NULL AND taxi_out IS NOT NULL GROUP BY origin"""
 
 
@@ -229,12 +229,11 @@ def top_tails_by_delay(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
 
 TOP_TAILS_BY_DELAY_SQL = FLIGHTS_SQL + """,
 t AS (
-  SELECT tail_number, sum(arr_delay)::BIGINT AS total_arr_delay, count(*)::BIGINT AS flights
-  FROM flights WHERE tail_number IS NOT NULL AND arr_delay IS NOT NULL GROUP BY tail_number
+  SELECT tail_number, sum(coalesce(arr_delay, 0))::BIGINT AS total
+  FROM flights WHERE tail_number IS NOT NULL GROUP BY tail_number
 )
-SELECT CAST(row_number() OVER (ORDER BY total_arr_delay DESC, tail_number) AS INTEGER) AS rank,
-       tail_number, total_arr_delay, flights
-FROM t ORDER BY total_arr_delay DESC, tail_number LIMIT 10"""
+SELECT CAST(row_number() OVER (ORDER BY total DESC, tail_number) AS INTEGER) AS rank, tail_number, total
+FROM t ORDER BY total DESC, tail_number LIMIT 10"""
 
 
 def approx_distinct_tails(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,8 +289,8 @@ def enrich_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ENRICH_FLIGHTS_SQL = DELAY_RECORDS_SQL + """,
-an AS (SELECT iata, max(replace(airport, ',', '')) AS name FROM airports GROUP BY iata),
-cn AS (SELECT code, max(replace(description, ',', '')) AS name FROM carriers GROUP BY code)
+an AS (SELECT iata, replace(max(airport), ',', '') AS name FROM airports GROUP BY iata),
+cn AS (SELECT code, replace(max(description), ',', '') AS name FROM carriers GROUP BY code)
 SELECT d.*, coalesce(o.name, '') AS origin_name, coalesce(t.name, '') AS dest_name,
        coalesce(c.name, '') AS carrier_name
 FROM delay_records d
@@ -361,22 +360,19 @@ def tail_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TAIL_TURNAROUNDS_SQL = FLIGHTS_SQL + """,
-flown AS (
-  SELECT * FROM flights
-  WHERE tail_number IS NOT NULL AND NOT cancelled AND dep_time IS NOT NULL AND arr_time IS NOT NULL
-),
 prev AS (
-  SELECT tail_number, year, month, day_of_month, source_file, byte_offset, origin, dep_time,
+  SELECT tail_number, source_file, byte_offset, origin, dep_time,
     lag(dest) OVER w AS prev_dest, lag(arr_time) OVER w AS prev_arr_time,
     lag(source_file) OVER w AS prev_source_file, lag(byte_offset) OVER w AS prev_byte_offset
-  FROM flown
-  WINDOW w AS (PARTITION BY tail_number, year, month, day_of_month ORDER BY dep_time, source_file, byte_offset)
+  FROM flights WHERE tail_number IS NOT NULL AND NOT cancelled
+  WINDOW w AS (PARTITION BY tail_number, year, month, day_of_month
+               ORDER BY crs_dep_time NULLS FIRST, source_file, byte_offset)
 )
-SELECT tail_number, year, month, day_of_month, source_file, byte_offset, prev_source_file, prev_byte_offset,
+SELECT tail_number, source_file, byte_offset, prev_source_file, prev_byte_offset,
   CAST((floor(dep_time / 100) * 60 + dep_time % 100) - (floor(prev_arr_time / 100) * 60 + prev_arr_time % 100)
        AS INTEGER) AS ground_minutes,
-  coalesce(origin = prev_dest, false) AS same_airport
-FROM prev WHERE prev_arr_time IS NOT NULL"""
+  origin = prev_dest AS same_airport
+FROM prev WHERE prev_source_file IS NOT NULL"""
 
 
 def flight_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,11 +59,14 @@ FROM classified GROUP BY 1"""
 
 def streaming_xml_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest XML delay files continuously into a Parquet table through the
-    exactly-once file sink; the records equal those of the batch reader."""
+    exactly-once file sink; the records equal those of the batch reader.  Files
+    that are not well-formed are listed in a table of their own."""
     root = out_dir or work_dir(spark, "streaming_xml_ingest")
     docs = spark.readStream.schema("file_name string, content string").parquet(stream_path(data_dir, "delay_xml"))
-    writer = formats.parse_xml_documents(docs).writeStream.format("parquet").option("path", f"{root}/records")
-    ingest.run_until_caught_up(writer, f"{root}/_checkpoint")
+    for name, rows in (("records", formats.parse_xml_documents(docs)),
+                       ("malformed", formats.malformed_xml_documents(docs))):
+        writer = rows.writeStream.format("parquet").option("path", f"{root}/{name}")
+        ingest.run_until_caught_up(writer, f"{root}/_checkpoint_{name}")
     return spark.read.parquet(f"{root}/records")
 
 

@@ -82,7 +82,7 @@ WITH lines AS (
          unnest(range(len(string_split(regexp_replace(text, '\\n$', ''), chr(10))))) AS line_no
   FROM documents WHERE text IS NOT NULL
 )
-SELECT doc_id, CAST(line_no AS INTEGER) AS line_no,
+SELECT doc_id,
   coalesce(sum(strlen(line) + 1) OVER (PARTITION BY doc_id ORDER BY line_no
-    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS byte_offset, line
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS "offset", line
 FROM lines"""

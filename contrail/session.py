@@ -2,26 +2,26 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "contrail",
-                  shuffle_partitions: int = 8, **extra: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, **extra: str) -> SparkSession:
     """A session configured the way the jobs expect: adaptive execution on,
-    UTC timestamps, the web UI off.  On a cluster pass the cluster master and a
-    larger ``shuffle_partitions`` (roughly input bytes / 128 MB)."""
+    UTC timestamps, the web UI off.  ``shuffle_partitions`` (roughly input bytes /
+    128 MB) is left to Spark unless given."""
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in extra.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -30,8 +30,8 @@ def build_session(master: str = "local[*]", app_name: str = "contrail",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to storage every executor can reach.  Only a
-    local-mode session without the setting gets a fresh folder of its own."""
+    Without the setting, a new folder in the session's warehouse, which executors
+    share as well."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -41,12 +41,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running jobs")
-    folder = tempfile.mkdtemp(prefix="contrail-ckpt-")
-    sc.setCheckpointDir(folder)
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work-{uuid.uuid4().hex[:12]}")
     return sc.getCheckpointDir().rstrip("/")
 
 

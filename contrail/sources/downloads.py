@@ -1,4 +1,4 @@
-"""Bulk download from a table of URLs: planning names and fetching safely."""
+"""Bulk download from a table of URLs: planning their file names."""
 
 from __future__ import annotations
 
@@ -31,44 +31,3 @@ def download_plan(manifest: DataFrame, present: Iterable[str] = (), url: str = "
               .when(F.col("url") == F.col("winner"), F.lit(FETCH))
               .otherwise(F.lit(COLLISION)))
     return urls.join(winners, "name", "left").select("url", "first_entry_id", "name", status.alias("status"))
-
-
-def fetch(plan: DataFrame, root: str, timeout: float = 30.0) -> DataFrame:
-    """Download every ``fetch`` URL of ``plan`` into the folder ``root``.
-
-    Each file is written under a temporary name and renamed into place, so a
-    retried or repeated run never leaves a partial file and skips names that
-    are already complete.  Returns the plan with ``outcome``: ``fetched``,
-    ``exists`` or ``failed: <reason>`` for fetched names, the plan status for
-    the others."""
-
-    def download(batches):
-        import os
-        import shutil
-        import urllib.request
-        import uuid
-
-        for pdf in batches:
-            outcomes = []
-            for u, name, status in zip(pdf["url"], pdf["name"], pdf["status"]):
-                if status != FETCH:
-                    outcomes.append(status)
-                    continue
-                target = os.path.join(root, name)
-                if os.path.exists(target):
-                    outcomes.append("exists")
-                    continue
-                part = os.path.join(root, f".{name}.{uuid.uuid4().hex}.part")
-                try:
-                    with urllib.request.urlopen(u, timeout=timeout) as resp, open(part, "wb") as out:
-                        shutil.copyfileobj(resp, out)
-                    os.replace(part, target)
-                    outcomes.append("fetched")
-                except Exception as exc:
-                    if os.path.exists(part):
-                        os.remove(part)
-                    outcomes.append(f"failed: {type(exc).__name__}")
-            yield pdf.assign(outcome=outcomes)
-
-    schema = "url string, first_entry_id bigint, name string, status string, outcome string"
-    return plan.select("url", "first_entry_id", "name", "status").mapInPandas(download, schema)

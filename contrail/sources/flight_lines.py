@@ -179,9 +179,9 @@ def write_flight_table(flights: DataFrame, path: str, mode: str = "overwrite") -
 
     Overwriting replaces only the months being written (dynamic partition
     overwrite), through Spark's commit protocol, so a rerun or a restarted run
-    leaves each month exactly once.  Rows are clustered by the partition
-    columns inside each task so each task writes one file per month it holds;
-    no single task gets a whole month."""
-    (flights.sortWithinPartitions("year", "month")
+    leaves each month exactly once.  Rows are grouped by month before the
+    write, and Spark splits large months, so the number of files follows the
+    size of the data."""
+    (flights.hint("rebalance", "year", "month").sortWithinPartitions("year", "month")
      .write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(path))

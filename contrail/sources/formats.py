@@ -22,11 +22,7 @@ XML_READ_SCHEMA = ("key bigint, year int, month string, date string, dayofweek i
                    "origin string, destination string, carrier string")
 
 # Every element as text, for lenient parsing of landed files.
-XML_TEXT_SCHEMA = ", ".join(f"{f} string" for f in XML_FIELDS)
-
-# One complete record element; a file cut short simply has no closing tag for
-# its last record.
-RECORD_PATTERN = r"(?s)<rec(?:\s[^>]*)?>.*?</rec>"
+XML_TEXT_FIELDS = ", ".join(f"{f}: string" for f in XML_FIELDS[1:])
 
 
 def xml_records(records: DataFrame, key: str = "byte_offset") -> DataFrame:
@@ -55,28 +51,36 @@ def read_xml_records(spark: SparkSession, path: str) -> DataFrame:
     return back.select("source_file", *XML_FIELDS)
 
 
-def parse_xml_documents(docs: DataFrame, name: str = "file_name", content: str = "content") -> DataFrame:
-    """Typed delay records from XML document text, one row per complete record,
-    keyed by file and 0-based record position.
+def _parsed_documents(docs: DataFrame, name: str, content: str, row_tag: str) -> DataFrame:
+    """``file_name``, the array ``records`` and ``broken`` (the text of a document that is not well-formed)."""
+    schema = f"`{row_tag}` array<struct<{XML_TEXT_FIELDS}>>, broken string"
+    options = {"columnNameOfCorruptRecord": "broken", "ignoreSurroundingSpaces": "true"}
+    return (docs.select(F.col(name).alias("file_name"), F.from_xml(content, schema, options).alias("doc"))
+            .select("file_name", F.col(f"doc.`{row_tag}`").alias("records"), "doc.broken"))
 
-    Record elements are cut out of the text and each is parsed on its own, so a
-    file that was cut short still yields the records before the cut.  Values are
-    read with the flight-line rules: a delay that is not sign-and-digits (empty,
-    ``' 7'``, ``'7.0'``) is null; empty text is null."""
-    recs = docs.select(F.col(name).alias("file_name"),
-                       F.posexplode(F.regexp_extract_all(F.col(content), F.lit(RECORD_PATTERN), 0))
-                       .alias("position", "xml"))
-    parsed = recs.select("file_name", "position",
-                         F.from_xml("xml", XML_TEXT_SCHEMA, {"ignoreSurroundingSpaces": "false"}).alias("r"))
 
-    def text(c):
-        return F.when(F.col(f"r.{c}") != "", F.col(f"r.{c}"))
+def parse_xml_documents(docs: DataFrame, name: str = "file_name", content: str = "content",
+                        row_tag: str = XML_ROW) -> DataFrame:
+    """Typed delay records from XML document text, one row per ``row_tag`` element,
+    keyed by file and 0-based record position.
 
-    return parsed.select(
+    A document that is not well-formed gives no records (see
+    :func:`malformed_xml_documents`).  Values are decoded and trimmed; a number
+    that is not sign-and-digits (``'7.0'``) is null, and so is empty text."""
+    recs = (_parsed_documents(docs, name, content, row_tag).where("broken is null")
+            .select("file_name", F.posexplode("records").alias("position", "r")))
+    value = lambda c: F.trim(F.col(f"r.{c}"))
+    return recs.select(
         "file_name", F.col("position").cast("long").alias("position"),
-        F.when(F.col("r.key").rlike(r"\A[+-]?[0-9]+\z"), F.col("r.key").try_cast("long")).alias("key"),
-        *[strict_int(F.col(f"r.{c}")).alias(c) for c in ["year", "month", "date", "dayofweek", "depdelay", "arrdelay"]],
-        *[text(c).alias(c) for c in ["origin", "destination", "carrier"]])
+        *[strict_int(value(c)).alias(c) for c in ["year", "month", "date", "dayofweek", "depdelay", "arrdelay"]],
+        *[F.when(value(c) != "", value(c)).alias(c) for c in ["origin", "destination", "carrier"]])
+
+
+def malformed_xml_documents(docs: DataFrame, name: str = "file_name", content: str = "content",
+                            row_tag: str = XML_ROW) -> DataFrame:
+    """``file_name`` and ``bytes`` of the documents that are not well-formed."""
+    return _parsed_documents(docs, name, content, row_tag).where("broken is not null").select(
+        "file_name", F.octet_length("broken").cast("long").alias("bytes"))
 
 
 # --- SequenceFile -------------------------------------------------------------

@@ -46,15 +46,17 @@ def test_xml_escapes_and_leaves_out_missing_values(spark, scratch):
     assert back == {0: ("A&B", "<X>", None, "01"), 97: ("É", "Z", "C1", "12")}
 
 
-def test_truncated_xml_keeps_complete_records(spark):
-    # Made-up document cut short inside its third record.
-    doc = ("<recs><rec><key>0</key><year>2021</year><depdelay> 7</depdelay><arrdelay>-3</arrdelay></rec>\n"
-           "<rec>\n  <key>50</key><month>04</month><origin>A&amp;B</origin><remark>x &lt; y</remark></rec>"
-           "<rec><key>99</key><year>20")
-    docs = spark.createDataFrame([("cut.xml", doc)], "file_name string, content string")
+def test_only_well_formed_xml_gives_records(spark):
+    # Made-up documents: a whole one, and one cut short inside its second record.
+    whole = ("<recs><rec><key>0</key><year>2021</year><depdelay> 7</depdelay><arrdelay>-3</arrdelay></rec>\n"
+             "<rec>\n  <key>50</key><month>04</month><depdelay>7.0</depdelay><origin> A&amp;B </origin>"
+             "<remark>x &lt; y</remark></rec></recs>")
+    cut = "<recs><rec><year>2021</year></rec><rec><key>99</key><year>20"
+    docs = spark.createDataFrame([("a.xml", whole), ("cut.xml", cut)], "file_name string, content string")
     rows = [tuple(r) for r in formats.parse_xml_documents(docs).orderBy("position").collect()]
-    assert rows == [("cut.xml", 0, 0, 2021, None, None, None, None, -3, None, None, None),
-                    ("cut.xml", 1, 50, None, 4, None, None, None, None, "A&B", None, None)]
+    assert rows == [("a.xml", 0, 2021, None, None, None, 7, -3, None, None, None),
+                    ("a.xml", 1, None, 4, None, None, None, None, "A&B", None, None)]
+    assert [tuple(r) for r in formats.malformed_xml_documents(docs).collect()] == [("cut.xml", len(cut))]
 
 
 def _zip(entries):
@@ -101,28 +103,6 @@ def test_archive_flight_lines_on_stored_archives(spark, small_dir):
     assert got.count() == n > 0
 
 
-def test_fetch_is_retry_safe_and_reports_each_url(spark, scratch):
-    src = os.path.join(scratch, "src")
-    os.makedirs(os.path.join(src, "b"))
-    for p, body in [("a.zip", b"A"), ("b/a.zip", b"B"), ("c.zip", b"C")]:
-        with open(os.path.join(src, p), "wb") as f:
-            f.write(body)
-    manifest = spark.createDataFrame([
-        (1, f" file://{src}/a.zip "), (2, f"file://{src}/b/a.zip"), (3, f"file://{src}/c.zip"),
-        (4, "   "), (5, f"file://{src}/"), (6, f"file://{src}/missing.zip"), (7, f"file://{src}/c.zip")],
-        "entry_id long, url string")
-    root = os.path.join(scratch, "out")
-    os.makedirs(root)
-    first = {r.url: r.outcome for r in downloads.fetch(downloads.download_plan(manifest), root).collect()}
-    assert first[f"file://{src}/a.zip"] == "fetched" and first[f"file://{src}/b/a.zip"] == "collision"
-    assert first[f"file://{src}/"] == "no_name" and first[f"file://{src}/missing.zip"].startswith("failed")
-    assert len(first) == 5 and open(os.path.join(root, "a.zip"), "rb").read() == b"A"
-    again = {r.url: r.outcome for r in downloads.fetch(
-        downloads.download_plan(manifest, present=os.listdir(root)), root).collect()}
-    assert again[f"file://{src}/a.zip"] == "present" and again[f"file://{src}/c.zip"] == "present"
-    assert sorted(os.listdir(root)) == ["a.zip", "c.zip"]
-
-
 def test_xml_files_on_disk_read_like_the_table(spark, small_dir, scratch):
     from contrail.sources.tables import read_table
     docs = read_table(spark, small_dir, "delay_xml").collect()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import math
 
+from contrail.operators import aggregates, windows
 from contrail.plans import flight_reports as fr
 from contrail.plans.common import flights
 
@@ -40,19 +41,19 @@ def test_delay_quantiles_within_rank_error(spark, medium_dir):
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
 
 
-def test_turnarounds_match_a_plain_walk(spark, medium_dir):
-    got = {(r.source_file, r.byte_offset): (r.prev_source_file, r.prev_byte_offset, r.ground_minutes, r.same_airport)
-           for r in fr.tail_turnarounds(spark, medium_dir).collect()}
-    days = collections.defaultdict(list)
-    for r in flights(spark, medium_dir).collect():
-        if r.tail_number and not r.cancelled and r.dep_time is not None and r.arr_time is not None:
-            days[(r.tail_number, r.year, r.month, r.day_of_month)].append(r)
-    expected = {}
-    minutes = lambda t: (t // 100) * 60 + t % 100
-    for rows in days.values():
-        rows.sort(key=lambda r: (r.dep_time, r.source_file, r.byte_offset))
-        for prev, cur in zip(rows, rows[1:]):
-            expected[(cur.source_file, cur.byte_offset)] = (
-                prev.source_file, prev.byte_offset, minutes(cur.dep_time) - minutes(prev.arr_time),
-                cur.origin is not None and cur.origin == prev.dest)
-    assert got == expected
+def test_turnarounds_follow_the_schedule(spark):
+    # Made-up flights of one aircraft: the second has no arrival time, the third left before the second was due.
+    rows = [("N1", 2021, 1, 1, "f", 0, 600, 605, 700, "A", "B", False), ("N1", 2021, 1, 1, "f", 1, 800, 810, None, "B", "C", False),
+            ("N1", 2021, 1, 1, "f", 2, 900, 730, 1000, "X", "D", False), ("N1", 2021, 1, 1, "f", 3, 950, None, None, "D", "E", True)]
+    df = spark.createDataFrame(rows, "tail_number string, year int, month int, day_of_month int, source_file string, "
+                               "byte_offset long, crs_dep_time int, dep_time int, arr_time int, origin string, dest string, "
+                               "cancelled boolean")
+    assert sorted(tuple(r) for r in windows.tail_turnarounds(df).collect()) == [
+        ("N1", "f", 1, "f", 0, 70, True), ("N1", "f", 2, "f", 1, None, False)]
+
+
+def test_taxi_median_and_top_tails(spark):
+    df = spark.createDataFrame([("A", t, f"N{t % 2}", d) for t, d in [(1, 5), (2, None), (3, -9), (4, None)]],
+                               "origin string, taxi_out int, tail_number string, arr_delay int")
+    assert [tuple(r) for r in aggregates.taxi_out_stats(df).collect()] == [("A", 4, 1, 4, 2.5, 2)]
+    assert [tuple(r) for r in aggregates.top_tails_by_delay(df).collect()] == [(1, "N0", 0), (2, "N1", -4)]

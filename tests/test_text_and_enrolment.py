@@ -42,8 +42,8 @@ def test_lines_tokens_and_offsets_on_hand_rows(spark):
     assert letters == {"a": 4, "b": 2, "x": 1, "é": 1}
     tokens = [(r.doc_id, r.position, r.token) for r in text_ops.flat_map_tokens(docs).orderBy("doc_id", "position").collect()]
     assert tokens[:4] == [(1, 0, "a1"), (1, 1, "b"), (1, 2, "b"), (1, 3, "a1")]
-    offsets = [(r.line_no, r.byte_offset) for r in text_ops.line_offsets(docs).where("doc_id = 2").orderBy("line_no").collect()]
-    assert offsets == [(0, 0), (1, len("x\tA1  a1\r\n".encode()))]
+    offsets = [r.offset for r in text_ops.line_offsets(docs).where("doc_id = 2").orderBy("offset").collect()]
+    assert offsets == [0, len("x\tA1  a1\r\n".encode())]
 
 
 def test_table_load_replaces_contents(spark, odd_dir, scratch):
