@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from contrail.llm import boilerplate, importance, near_duplicates, passages, quality
+from contrail.llm import boilerplate, importance, passages, quality
 from contrail.llm.components import connected
 from contrail.llm.near_duplicates import earliest_darts, near_duplicate_groups, one_of_each_group
 
