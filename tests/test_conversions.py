@@ -9,7 +9,7 @@ import zipfile
 import pytest
 
 from contrail.plans import conversion_jobs as cj
-from contrail.sources import archives, downloads, formats
+from contrail.sources import archives, formats
 from tests.conftest import assert_same, normalise
 
 CASES = [
