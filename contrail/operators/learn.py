@@ -1,12 +1,13 @@
 """Classifiers and regression trained and applied as Spark jobs.
 
 * Naive Bayes: one aggregate builds the count table; queries look it up with a
-  join and combine per-feature factors in one aggregate per query.
+  join and combine per-feature factors by class.
 * k nearest neighbours: an exact grid search.  Points are bucketed into cells;
   each query only meets training points in its own and adjacent cells, and a
   query whose k-th neighbour might lie outside them moves on to a coarser grid.
 * Linear regression: full-batch gradient descent from its sufficient statistics
-  (one pass over the data), or per-shard sequential updates averaged per pass.
+  (one pass over the data), or per-shard sequential updates averaged per pass,
+  gathered in one pass over the data as well.
 """
 
 from __future__ import annotations
@@ -18,52 +19,49 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Largest number of distinct classes a naive Bayes model accepts.
-MAX_CLASSES = 1000
-
 
 # --- naive Bayes -----------------------------------------------------------
 
 def naive_bayes(train: DataFrame, queries: DataFrame, id_cols: list[str], features: str,
-                label: str = "label") -> DataFrame:
+                label: str = "label", weight: str | None = None) -> DataFrame:
     """Categorical naive Bayes without smoothing.
 
     ``features`` is an array column of categorical values (text), compared
     exactly by position.  score(c) = n_c / N times the product, over positions
     whose query value occurs at that position in some training row, of
     count(position, value, c) / n_c; other positions are ignored.  The class
-    with the largest score wins, ties by smallest label.  Returns ``id_cols``,
-    ``label`` and ``score``."""
-    classes = train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).orderBy(label).limit(MAX_CLASSES + 1).collect()
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    labels = [r[label] for r in classes]
-    sizes = [float(r["n"]) for r in classes]
-    total = float(sum(sizes))
-
-    # (position, value) -> count per class, for values seen in training.
-    seen = (train.select(label, F.posexplode(features).alias("pos", "value"))
-            .where(F.col("value").isNotNull())
-            .groupBy("pos", "value").pivot(label, labels).count())
-    query_values = queries.select(*id_cols, F.posexplode(features).alias("pos", "value"))
-    looked_up = query_values.join(seen, ["pos", "value"], "left")
-    matched = F.lit(False)
-    for name in labels:
-        present = F.col(f"`{name}`").isNotNull()
-        matched = matched | present
-    factors = []
-    for name, n_c in zip(labels, sizes):
-        cnt = F.coalesce(F.col(f"`{name}`"), F.lit(0)).cast("double")
-        factors.append(F.product(F.when(matched, cnt / F.lit(n_c)).otherwise(F.lit(1.0))).alias(f"f{len(factors)}"))
-    per_query = looked_up.groupBy(*id_cols).agg(*factors)
-    scored = F.array(*[
-        F.struct((F.lit(n_c / total) * F.col(f"f{i}")).alias("score"), F.lit(name).alias("label"))
-        for i, (name, n_c) in enumerate(zip(labels, sizes))])
-    best = F.array_max(F.transform(scored, lambda s: s["score"]))
-    winner = F.array_min(F.transform(F.filter(scored, lambda s: s["score"] == best), lambda s: s["label"]))
-    return per_query.select(*id_cols, winner.alias("label"), best.alias("score"))
+    with the largest score wins, ties by smallest label.  A training row counts
+    ``weight`` times (once without it).  Returns ``id_cols``, ``label`` and ``score``.
+
+    Classes and counts stay tables, however many there are.  A class that lacks
+    one of the known values of a query scores 0, so only classes found at every
+    known position are compared."""
+    times = F.col(weight) if weight else F.lit(1)
+    classes = train.groupBy(F.col(label).alias("label")).agg(F.sum(times).cast("double").alias("n_c"))
+    prior = classes.agg(F.sum("n_c").alias("total"), F.min("label").alias("least"),
+                        F.min_by(F.struct("label", "n_c"), F.struct(-F.col("n_c"), F.col("label"))).alias("top")).first()
+    if prior.total is None:
+        return queries.select(*id_cols, F.lit(None).cast("string").alias("label"),
+                              F.lit(None).cast("double").alias("score"))
+    counts = (train.select(F.col(label).alias("label"), times.alias("times"), F.posexplode(features).alias("pos", "value"))
+              .where(F.col("value").isNotNull())
+              .groupBy("pos", "value", "label").agg(F.sum("times").alias("n")))
+    # One class of each known (position, value) is marked, which counts the known positions of a query.
+    first = F.min("label").over(Window.partitionBy("pos", "value"))
+    factors = counts.withColumn("mark", (F.col("label") == first).cast("int")).join(classes, "label").select(
+        "pos", "value", "label", "mark", "n_c", (F.col("n") / F.col("n_c")).alias("factor"))
+    found = (queries.select(*id_cols, F.posexplode(features).alias("pos", "value")).join(factors, ["pos", "value"])
+             .groupBy(*id_cols, "label")
+             .agg((F.first("n_c") / prior.total * F.product("factor")).alias("score"), F.count("pos").alias("hits"),
+                  F.sum("mark").alias("marks")))
+    best = found.groupBy(*id_cols).agg(
+        F.min_by(F.struct("label", "score", "hits"), F.struct(-F.col("hits"), -F.col("score"), F.col("label"))).alias("best"),
+        F.sum("marks").alias("known"))
+    unknown, whole = F.col("known").isNull(), F.col("best.hits") == F.col("known")
+    return queries.select(*id_cols).join(best, id_cols, "left").select(
+        *id_cols,
+        F.when(unknown, F.lit(prior.top.label)).when(whole, F.col("best.label")).otherwise(F.lit(prior.least)).alias("label"),
+        F.when(unknown, F.lit(prior.top.n_c / prior.total)).when(whole, F.col("best.score")).otherwise(0.0).alias("score"))
 
 
 # --- k nearest neighbours ----------------------------------------------------
@@ -85,7 +83,10 @@ def knn_classify(train: DataFrame, queries: DataFrame, k: int = 3, id_col: str =
     training point within distance ``h`` of the query lies in those cells, so
     when the k-th candidate is within ``h`` the answer is exact.  Other queries
     repeat on a grid ``growth`` times coarser, until the cells span the data.
-    The first ``h`` puts about ``per_cell`` training points in a cell."""
+    The first ``h`` puts about ``per_cell`` training points in a cell of the box
+    that holds all but the outermost hundredths, so a far outlier does not make
+    the cells coarse.  Of points in the same place only the ``k`` with the least
+    ids can be neighbours, and only they are kept."""
     first = train.select(F.size(features).alias("d")).first()
     if first is None:
         return queries.select(id_col, F.lit(None).cast("string").alias("label"), F.lit(None).cast("int").alias("votes"))
@@ -95,11 +96,14 @@ def knn_classify(train: DataFrame, queries: DataFrame, k: int = 3, id_col: str =
     both = train.select(features).unionByName(queries.select(features))
     bounds = both.agg(*[F.min(F.col(features)[i]).alias(f"lo{i}") for i in range(d)],
                       *[F.max(F.col(features)[i]).alias(f"hi{i}") for i in range(d)]).first()
-    n_train = train.count()
+    place = Window.partitionBy(features).orderBy(id_col)
+    train = train.withColumn("nth", F.row_number().over(place)).where(F.col("nth") <= k).checkpoint()
+    usual = train.agg(F.count(F.lit(1)).alias("n"), *[
+        F.percentile_approx(F.col(features)[i], [0.01, 0.99]).alias(f"usual{i}") for i in range(d)]).first()
     lo = [bounds[f"lo{i}"] for i in range(d)]
     span = [max(bounds[f"hi{i}"] - bounds[f"lo{i}"], 1e-9) for i in range(d)]
-    volume = math.prod(span)
-    h = (volume * per_cell / max(n_train, 1)) ** (1.0 / d)
+    sides = [max(usual[f"usual{i}"][1] - usual[f"usual{i}"][0], 1e-6 * span[i]) for i in range(d)]
+    h = (math.prod(sides) * per_cell / usual["n"]) ** (1.0 / d)
     diameter = math.sqrt(sum(s * s for s in span))
     # The 3^d cell offsets of a cell and its neighbours.
     offsets = F.array(*[F.array(*[F.lit(x) for x in o]) for o in itertools.product([-1, 0, 1], repeat=d)])
@@ -172,56 +176,47 @@ def linear_regression(rows: DataFrame, features: list, target, alpha: float = 0.
     return theta.tolist()
 
 
-def _sgd_shard(alpha: float, theta0: list[float]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["o1", "o2"])
-        xcols = [c for c in pdf.columns if c.startswith("x")]
-        k = len(xcols)
-        rows = list(zip(*[pdf[c].astype(float).tolist() for c in xcols], pdf["y"].astype(float).tolist()))
-        t = [float(v) for v in theta0]
-        step = alpha / max(len(rows), 1)
-        # Plain floats: one row's update is a few multiplications, far cheaper
-        # than a numpy call per row.
-        for row in rows:
-            pred = t[0]
-            for j in range(k):
-                pred += t[j + 1] * row[j]
-            g = step * (row[k] - pred)
-            t[0] += g
-            for j in range(k):
-                t[j + 1] += g * row[j]
-        return pd.DataFrame({"shard": [int(pdf["shard"].iloc[0])], "theta": [t], "rows": [len(rows)]})
-    return run
-
-
-def linear_regression_sharded(rows: DataFrame, features: list, target, order: list[str],
-                              alpha: float = 0.5, iterations: int = 10,
-                              shard_rows: int = 50_000) -> list[float]:
+def shard_pass(rows: pd.DataFrame, alpha: float) -> np.ndarray:
+    """What one pass over the rows of a shard, in order, does to theta, as a matrix on (theta, 1).
+
+    A row's update ``theta += step * (y - theta . x) * x`` is affine in theta, and so is any sequence of them.  The rows'
+    matrices are multiplied in neighbouring pairs until one is left.  ``step`` is ``alpha`` divided by the number of
+    rows, or less where a row of a small shard would overshoot its target."""
+    x = np.column_stack([np.ones(len(rows)), *(rows[c] for c in rows.columns if c.startswith("x"))])
+    p = x.shape[1]
+    step = min(alpha / len(x), 1 / (x * x).sum(axis=1).max())
+    maps = np.tile(np.eye(p + 1), (len(x), 1, 1))
+    maps[:, :p, :p] -= step * x[:, :, None] * x[:, None, :]
+    maps[:, :p, p] = step * x * rows["y"].to_numpy()[:, None]
+    while len(maps) > 1:
+        if len(maps) % 2:
+            maps = np.concatenate([maps, np.eye(p + 1)[None]])
+        maps = maps[1::2] @ maps[::2]
+    return maps[0]
+
+
+def linear_regression_sharded(rows: DataFrame, features: list, target, file: str, offset: str,
+                              alpha: float = 0.5, iterations: int = 10, shard_bytes: int = 1 << 22) -> list[float]:
     """Per-shard sequential updates averaged each pass (parallel SGD).
 
-    Rows are spread over ``ceil(n / shard_rows)`` shards by a hash of the
-    ``order`` columns, so a shard never grows past about ``shard_rows`` rows.
-    In a pass each shard starts from the current theta and applies
-    ``theta += alpha / n_shard * (y - theta . x) * x`` row by row in ``order``;
-    the pass ends with the unweighted mean of the shard results."""
-    n = rows.count()
-    if not n:
-        return [0.0] * (len(features) + 1)
-    shards = max(1, math.ceil(n / shard_rows))
-    # Hash-partitioned by shard once; the checkpoint keeps that partitioning,
-    # so the passes below group by shard without another shuffle.
+    A shard is the rows of ``shard_bytes`` consecutive bytes of a ``file``, so it never grows with the table.  In a
+    pass each shard starts from the current theta and goes through its rows in ``offset`` order; the pass ends with the
+    mean of the shards' results, weighted by their rows.
+
+    Since a pass over a shard is an affine map of theta (:func:`shard_pass`), so is the mean over all shards.  The data
+    is read once for that one small matrix, and every pass is then a product with it."""
     data = rows.select(
-        F.pmod(F.xxhash64(*order), F.lit(shards)).alias("shard"),
-        F.col(order[0]).alias("o1"), F.col(order[1]).alias("o2"),
-        *[f.cast("double").alias(f"x{i}") for i, f in enumerate(features)],
-        target.cast("double").alias("y")).repartition(shards, "shard").checkpoint(eager=True)
-    theta = [0.0] * (len(features) + 1)
-    schema = T.StructType([T.StructField("shard", T.LongType()),
-                           T.StructField("theta", T.ArrayType(T.DoubleType())),
-                           T.StructField("rows", T.LongType())])
-    for _ in range(iterations):
-        results = data.groupBy("shard").applyInPandas(_sgd_shard(alpha, theta), schema)
-        mean = results.select(F.posexplode("theta").alias("j", "v")).groupBy("j").agg(F.avg("v").alias("v")) \
-            .orderBy("j").collect()
-        theta = [r["v"] for r in mean]
-    return theta
+        F.col(file).alias("file"), F.floor(F.col(offset) / shard_bytes).alias("shard"), F.col(offset).alias("at"),
+        *[f.cast("double").alias(f"x{i}") for i, f in enumerate(features)], target.cast("double").alias("y"))
+
+    def run(shard: pd.DataFrame) -> pd.DataFrame:
+        moved = shard_pass(shard.sort_values("at"), alpha)
+        return pd.DataFrame({"cell": range(moved.size), "value": moved.ravel() * len(shard), "n": len(shard)})
+
+    cells = (data.groupBy("file", "shard").applyInPandas(run, "cell int, value double, n long")
+             .groupBy("cell").agg((F.sum("value") / F.sum("n")).alias("value")).orderBy("cell").collect())
+    p = len(features) + 1
+    theta = np.append(np.zeros(p), 1.0)
+    if cells:
+        theta = np.linalg.matrix_power(np.reshape([c.value for c in cells], (p + 1, p + 1)), iterations) @ theta
+    return theta[:p].tolist()

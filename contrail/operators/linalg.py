@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest B (columns x inner length, in doubles) that is shipped to every task.
-BROADCAST_CELLS = 4_000_000
-
 
 def dot(a, b):
     """Dot product of two double arrays in index order (a missing entry is 0)."""
@@ -15,36 +12,13 @@ def dot(a, b):
     return F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v)
 
 
-def matrix_multiply(a_rows: DataFrame, b_cols: DataFrame, broadcast_cells: int = BROADCAST_CELLS) -> DataFrame:
+def matrix_multiply(a_rows: DataFrame, b_cols: DataFrame) -> DataFrame:
     """``(row_idx, col_idx, value)`` for every row of A (``row_idx``, ``vals``) and
     column of B (``col_idx``, ``vals``): value is the dot product of the two.
 
-    The product has one cell per (row, column) by definition.  When B, measured
-    here, fits in ``broadcast_cells`` doubles it is broadcast and every task
-    computes its rows' cells locally: A is read once and never shuffled.  A
-    larger B goes through the block-partitioned product instead."""
-    stats = b_cols.agg(F.count(F.lit(1)).alias("cols"), F.max(F.size("vals")).alias("inner")).first()
-    cells = (stats["cols"] or 0) * (stats["inner"] or 0)
-    if cells <= broadcast_cells:
-        b = F.broadcast(b_cols.select("col_idx", F.col("vals").alias("b_vals")))
-        return a_rows.select("row_idx", F.col("vals").alias("a_vals")).crossJoin(b).select(
-            "row_idx", "col_idx", dot(F.col("a_vals"), F.col("b_vals")).alias("value"))
-    return blocked_multiply(a_rows, b_cols)
-
-
-def blocked_multiply(a_rows: DataFrame, b_cols: DataFrame, block: int = 1024) -> DataFrame:
-    """The product for a B too large to broadcast, with MLlib's block matrices:
-    A and B are cut into ``block``-sized tiles and tiles meet by a shuffle on
-    their grid coordinates, so no task holds more than a few tiles."""
-    from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
-
-    spark = a_rows.sparkSession
-    a = IndexedRowMatrix(a_rows.rdd.map(lambda r: IndexedRow(r["row_idx"], r["vals"]))).toBlockMatrix(block, block)
-    bt = IndexedRowMatrix(b_cols.rdd.map(lambda r: IndexedRow(r["col_idx"], r["vals"]))).toBlockMatrix(block, block)
-    product = a.multiply(bt.transpose()).toCoordinateMatrix().entries
-    cells = spark.createDataFrame(product.map(lambda e: (int(e.i), int(e.j), float(e.value))),
-                                  "row_idx bigint, col_idx bigint, value double")
-    # Dense result: every (row, column) pair, zero where the product stored none.
-    keys = a_rows.select("row_idx").crossJoin(b_cols.select("col_idx"))
-    return keys.join(cells, ["row_idx", "col_idx"], "left").select(
-        "row_idx", "col_idx", F.coalesce(F.col("value"), F.lit(0.0)).alias("value"))
+    A dense product has one cell for each pair of row and column, so the two
+    tables are crossed.  Spark sends B to every task while it is small, and
+    otherwise pairs partitions of A with partitions of B."""
+    b = b_cols.select("col_idx", F.col("vals").alias("b_vals"))
+    return a_rows.select("row_idx", F.col("vals").alias("a_vals")).crossJoin(b).select(
+        "row_idx", "col_idx", dot(F.col("a_vals"), F.col("b_vals")).alias("value"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import graph, learn, linalg
 from contrail.plans.common import FLIGHTS_SQL, flights
+from contrail.session import checkpoint_root
 from contrail.sources.tables import read_table
 
 
@@ -51,6 +52,7 @@ FROM matrix_a a CROSS JOIN matrix_b b"""
 def knn_classify(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Label every unlabelled point by vote of its ``k`` nearest labelled points."""
     points = read_table(spark, data_dir, "labelled_points")
+    checkpoint_root(spark)
     train = points.where(F.col("label").isNotNull())
     queries = points.where(F.col("label").isNull())
     return learn.knn_classify(train, queries, k)
@@ -112,18 +114,18 @@ NAIVE_BAYES_SQL = _nb_sql("SELECT traits AS f, label FROM trait_rows WHERE label
 
 def delay_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict late or on-time arrival for every (carrier, origin, month, weekday)
-    combination flown, from a naive Bayes model over all flights."""
-    f = flights(spark, data_dir)
-    feats = F.array(F.col("carrier"), F.col("origin"), F.col("month").cast("string"),
-                    F.col("day_of_week").cast("string"))
-    train = f.select(feats.alias("features"),
-                     F.when(F.coalesce(F.col("arr_delay"), F.lit(0)) > 0, "late").otherwise("on_time").alias("label"))
-    combos = f.where(F.col("carrier").isNotNull() & F.col("origin").isNotNull() & F.col("month").isNotNull()
-                     & F.col("day_of_week").isNotNull()) \
-        .select("carrier", "origin", "month", "day_of_week").distinct()
-    queries = combos.withColumn("features", F.array(F.col("carrier"), F.col("origin"), F.col("month").cast("string"),
-                                                    F.col("day_of_week").cast("string")))
-    return learn.naive_bayes(train, queries, ["carrier", "origin", "month", "day_of_week"], "features", "label")
+    combination flown, from a naive Bayes model over all flights.
+
+    Flights are counted once by combination and outcome; the model and the
+    combinations to predict both come from those counts."""
+    checkpoint_root(spark)
+    combination = ["carrier", "origin", "month", "day_of_week"]
+    late = F.coalesce(F.col("arr_delay"), F.lit(0)) > 0
+    counted = (flights(spark, data_dir).groupBy(*combination, F.when(late, "late").otherwise("on_time").alias("label"))
+               .agg(F.count(F.lit(1)).alias("flights"))
+               .withColumn("features", F.array(*[F.col(c).cast("string") for c in combination])).checkpoint())
+    queries = counted.select(*combination, "features").dropna(subset=combination).distinct()
+    return learn.naive_bayes(counted, queries, combination, "features", weight="flights")
 
 
 DELAY_NAIVE_BAYES_SQL = FLIGHTS_SQL + _nb_sql(
@@ -153,10 +155,10 @@ def linear_regression(spark: SparkSession, data_dir: str, alpha: float = 0.5, it
 
 
 def linear_regression_sharded(spark: SparkSession, data_dir: str, alpha: float = 0.5,
-                              iterations: int = 10, shard_rows: int = 50_000) -> DataFrame:
-    """The same model fitted by per-shard sequential updates averaged per pass."""
-    rows = _regression_rows(spark, data_dir)
+                              iterations: int = 10, shard_bytes: int = 1 << 22) -> DataFrame:
+    """The same model fitted by per-shard sequential updates averaged per pass;
+    a shard is a stretch of ``shard_bytes`` bytes of a landed file."""
     theta = learn.linear_regression_sharded(
-        rows, [F.col("dep_delay") / 100.0, F.col("taxi_out") / 100.0], F.col("arr_delay") / 100.0,
-        ["source_file", "byte_offset"], alpha, iterations, shard_rows)
+        _regression_rows(spark, data_dir), [F.col("dep_delay") / 100.0, F.col("taxi_out") / 100.0],
+        F.col("arr_delay") / 100.0, "source_file", "byte_offset", alpha, iterations, shard_bytes)
     return spark.createDataFrame(list(zip(REGRESSION_COEFFICIENTS, theta)), "coefficient string, value double")

@@ -6,10 +6,11 @@ import collections
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.operators import graph, learn, linalg
+from contrail.operators import graph, learn
 from contrail.plans import model_jobs as mj
 from contrail.plans.common import flights
 from tests.conftest import assert_same, normalise
@@ -27,12 +28,14 @@ def test_model_matches_sql(spark, request, which, job, sql, tables):
     assert_same(job(spark, data_dir), sql, data_dir, tables, digits=9)
 
 
-def test_blocked_product_equals_broadcast_product(spark, small_dir):
-    from contrail.sources.tables import read_table
-    a, b = read_table(spark, small_dir, "matrix_a"), read_table(spark, small_dir, "matrix_b")
-    direct = normalise([tuple(r) for r in linalg.matrix_multiply(a, b).collect()], 9)
-    blocked = normalise([tuple(r) for r in linalg.matrix_multiply(a, b, broadcast_cells=0).collect()], 9)
-    assert direct == blocked
+def test_product_is_the_same_when_columns_are_too_large_to_broadcast(spark, small_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    direct = normalise([tuple(r) for r in mj.matrix_multiply(spark, small_dir).collect()], 9)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert normalise([tuple(r) for r in mj.matrix_multiply(spark, small_dir).collect()], 9) == direct
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
 def _bfs(edges, source):
@@ -102,6 +105,17 @@ def test_knn_matches_brute_force_with_ties(spark):
     assert got == expected
 
 
+def test_knn_with_a_far_outlier_and_a_dense_spot(spark):
+    # Made-up points: 300 in one place, 200 on a line, one far away.
+    pts = [(i, [1.0, 1.0], "spot") for i in range(300)] + [(300 + i, [i / 10, 3.0], "line") for i in range(200)]
+    pts.append((900, [1e6, 1e6], "far"))
+    qs = [(1000, [1.0, 1.1]), (1001, [7.77, 3.2]), (1002, [9e5, 1e6])]
+    train = spark.createDataFrame(pts, "point_id long, features array<double>, label string")
+    queries = spark.createDataFrame(qs, "point_id long, features array<double>")
+    got = {r.point_id: (r.label, r.votes) for r in learn.knn_classify(train, queries, 3).collect()}
+    assert got == {1000: ("spot", 3), 1001: ("line", 3), 1002: ("line", 2)}
+
+
 def test_naive_bayes_ignores_unseen_values_and_null_training_values(spark):
     train = spark.createDataFrame([
         (1, ["x", "p"], "yes"), (2, ["x", None], "yes"), (3, ["y", "p"], "no"), (4, ["y", "q"], "no"),
@@ -117,6 +131,14 @@ def test_naive_bayes_ignores_unseen_values_and_null_training_values(spark):
     assert got[12] == ("yes", 0.4)
 
 
+def test_naive_bayes_without_a_class_that_fits(spark):
+    train = spark.createDataFrame([(["x", "p"], "b", 2), (["y", "q"], "a", 3)],
+                                  "traits array<string>, label string, times int")
+    queries = spark.createDataFrame([(1, ["x", "q"]), (2, ["x", "p"]), (3, ["z", "z"])], "id int, traits array<string>")
+    got = {r.id: (r.label, r.score) for r in learn.naive_bayes(train, queries, ["id"], "traits", weight="times").collect()}
+    assert got == {1: ("a", 0.0), 2: ("b", 0.4), 3: ("a", 0.6)}
+
+
 def test_linear_regression_equals_iterated_full_batch_descent(spark, small_dir):
     got = {r.coefficient: r.value for r in mj.linear_regression(spark, small_dir).collect()}
     rows = mj._regression_rows(spark, small_dir).select("dep_delay", "taxi_out", "arr_delay").collect()
@@ -128,11 +150,19 @@ def test_linear_regression_equals_iterated_full_batch_descent(spark, small_dir):
     assert [got[c] for c in mj.REGRESSION_COEFFICIENTS] == pytest.approx(theta.tolist(), rel=1e-9, abs=1e-12)
 
 
+def test_shard_pass_equals_row_by_row_updates():
+    rows = pd.DataFrame({"x0": [0.5, -1.0, 2.0], "x1": [1.0, 0.0, 3.0], "y": [1.0, 2.0, -1.0]})
+    x = np.column_stack([np.ones(3), rows.x0, rows.x1])
+    start = theta = np.array([0.3, -0.2, 0.1])
+    for xi, yi in zip(x, rows.y):
+        theta = theta + min(0.5 / 3, 1 / 14) * (yi - theta @ xi) * xi
+    assert learn.shard_pass(rows, 0.5) @ np.append(start, 1) == pytest.approx([*theta, 1])
+
+
 def test_sharded_regression_tracks_the_batch_fit(spark, small_dir):
-    # With steps of alpha / n per row, one pass over a shard moves theta about as
-    # far as one full-batch step, so equal pass counts give close coefficients.
+    # One pass over a shard moves theta about as far as one full-batch step.
     batch = {r.coefficient: r.value for r in mj.linear_regression(spark, small_dir, iterations=30).collect()}
     sharded = {r.coefficient: r.value for r in mj.linear_regression_sharded(
-        spark, small_dir, iterations=30, shard_rows=500).collect()}
+        spark, small_dir, iterations=30, shard_bytes=20_000).collect()}
     for c in mj.REGRESSION_COEFFICIENTS:
         assert sharded[c] == pytest.approx(batch[c], abs=0.05)
