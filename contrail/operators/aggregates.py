@@ -24,15 +24,15 @@ CATEGORY_NAMES = {
 }
 
 
-def punctuality_counts(flights: DataFrame, key) -> DataFrame:
-    """Counts behind the punctuality shares, per ``key`` (a column).
+def punctuality_counts(flights: DataFrame, *keys) -> DataFrame:
+    """Counts behind the punctuality shares, per ``keys`` (columns).
 
     Delayed means delay > 0, a missing delay reads 0 (so cancelled and diverted
     flights count as on time).  Counts, unlike shares, add across batches, so
     incremental jobs store these and derive the shares when read."""
     arr = int_or(F.col("arr_delay"), 0)
     dep = int_or(F.col("dep_delay"), 0)
-    return flights.groupBy(key).agg(
+    return flights.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(arr <= 0).alias("on_time_arrivals"),
         F.count_if(arr > 0).alias("delayed_arrivals"),

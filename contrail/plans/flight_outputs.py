@@ -19,6 +19,7 @@ from contrail.plans.common import CLASSIFIED_LINES_SQL, DELAY_RECORDS_SQL, FLIGH
 from contrail.session import work_dir
 from contrail.sources import flight_lines as fl
 from contrail.sources.tables import read_table
+from contrail.streaming import ingest
 
 # Carrier codes used by the filter jobs when none are given.
 DEFAULT_CARRIERS = ("KL", "U4")
@@ -184,15 +185,14 @@ FROM delay_records WHERE origin >= 'M'"""
 
 def ingest_flight_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse landed lines into the flight table, partitioned by year and month,
-    and store invalid lines with their reason next to it.  The table is written
-    with dynamic partition overwrite through Spark's commit protocol: a rerun
-    replaces the partitions it writes and a stopped run leaves no partial files,
-    so no flight is lost or repeated."""
+    and store invalid lines with their reason next to it.  Flights and lines that
+    an earlier run stored stay, and only new ones are added, so files can be
+    ingested as they come and a rerun repeats nothing."""
     out_dir = out_dir or work_dir(spark, "ingest_flight_lines")
     lines = raw_lines(spark, data_dir)
     table = f"{out_dir}/flights"
-    fl.write_flight_table(fl.parse_flights(lines), table)
-    fl.quarantined_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    ingest.add_flights(fl.parse_flights(lines), table)
+    ingest.add_quarantined(fl.quarantined_lines(lines), f"{out_dir}/quarantine")
     return read_flight_table(spark, table)
 
 
@@ -242,9 +242,9 @@ def split_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Lines are grouped by month before the write, and Spark splits large months."""
     out_dir = out_dir or work_dir(spark, "split_by_month")
-    valid = fl.valid_lines(raw_lines(spark, data_dir))
-    rows = valid.select(strict_int(F.get(fl.line_fields(F.col("text")), 1)).alias("month"),
-                        *FLIGHT_ID, F.col("text").alias("line"))
+    valid = fl.classify_lines(raw_lines(spark, data_dir)).where(F.col("status") == fl.VALID)
+    rows = fl.first_delivery(valid.select(strict_int(F.get("fields", 1)).alias("month"), *FLIGHT_ID,
+                                          F.col("text").alias("line"), "ingested_at")).drop("ingested_at")
     rows.select("month", "line").hint("rebalance", "month") \
         .write.mode("overwrite").partitionBy("month").text(out_dir)
     return rows
@@ -327,11 +327,15 @@ def read_delay_line_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(*parse_delay_line(F.col("value")))
 
 
-def read_delay_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delay lines read back into typed records with the fixed schema; the round
-    trip gives the delay records again."""
-    lines = delay_line(_records(spark, data_dir))
-    return lines.select(*FLIGHT_ID, *parse_delay_line(F.col("line")))
+def read_delay_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the delay lines, each behind its file, offset and a tab, and read the
+    files back into typed records with the fixed schema."""
+    out_dir = out_dir or work_dir(spark, "read_delay_lines")
+    keyed = F.concat_ws("\t", *FLIGHT_ID, "line")
+    delay_line(_records(spark, data_dir)).select(keyed).write.mode("overwrite").text(out_dir)
+    parts = spark.read.text(out_dir).select(F.split("value", "\t", 3).alias("part"))
+    return parts.select(F.col("part")[0].alias("source_file"), F.col("part")[1].cast("long").alias("byte_offset"),
+                        *parse_delay_line(F.col("part")[2]))
 
 
 READ_DELAY_LINES_SQL = DELAY_RECORDS_SQL + "\nSELECT * FROM delay_records"

@@ -70,14 +70,12 @@ def streaming_xml_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{root}/records")
 
 
-def merge_flight_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            unit: str = "year") -> DataFrame:
-    """Upsert every delivery of landed lines, in receipt order, into a target
+def merge_flight_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert every delivery of landed lines into a target
     keyed by file and offset; returns first and last receipt and deliveries."""
     root = out_dir or work_dir(spark, "merge_flight_deliveries")
     lines = raw_lines(spark, data_dir).select("source_file", "byte_offset", "line", "ingested_at")
-    merge.apply_in_order(spark, lines, lambda rows, chunk: merge.merge_deliveries(
-        rows, f"{root}/target", f"{root}/staging"), unit)
+    merge.merge_deliveries(lines, f"{root}/target", f"{root}/staging")
     return merge.read_deliveries_table(spark, f"{root}/target")
 
 
@@ -87,11 +85,9 @@ SELECT source_file, byte_offset, arg_min(line, ingested_at) AS line, min(ingeste
 FROM flight_lines GROUP BY source_file, byte_offset"""
 
 
-def incremental_monthly_punctuality(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                    unit: str = "year") -> DataFrame:
+def incremental_monthly_punctuality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain stored monthly punctuality counts delivery by delivery."""
     root = out_dir or work_dir(spark, "incremental_monthly_punctuality")
-    lines = raw_lines(spark, data_dir)
-    merge.apply_in_order(spark, lines, lambda rows, chunk: merge.apply_punctuality_delivery(rows, chunk, root), unit)
+    merge.apply_punctuality_deliveries(raw_lines(spark, data_dir), root)
     return ingest.read_monthly_punctuality(spark, root)
 

@@ -6,13 +6,12 @@ counted or quarantined, and the rest parsed with the explicit schema below.
 
 De-duplication is keyed by ``(source_file, byte_offset)``: a file delivered again
 carries the same lines at the same offsets.  The key is high-cardinality, so the
-shuffle it needs spreads evenly, and the partial aggregate collapses exact
-repeats before they leave the map side.
+shuffle it needs spreads evenly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +50,8 @@ FLIGHT_SCHEMA = T.StructType([
     T.StructField("late_aircraft_delay", T.IntegerType()),
 ])
 FLIGHT_COLUMNS = [f.name for f in FLIGHT_SCHEMA.fields]
+#: What tells landed lines apart.
+KEY = ["source_file", "byte_offset"]
 FIELD_COUNT = len(FLIGHT_SCHEMA.fields)
 DATE_FIELDS = ["year", "month", "day_of_month", "day_of_week"]
 
@@ -123,42 +124,28 @@ def parsed_columns(fields: Column) -> list[Column]:
     return out
 
 
-def spread_by_key(lines: DataFrame) -> DataFrame:
-    """Hash-partition landed rows by (file, offset).
-
-    De-duplication needs this shuffle anyway.  Taking it before validation
-    spreads the parsing over every task whatever the input splits, and the
-    per-key aggregate that follows reuses the partitioning, with no second
-    exchange.  Map-side combining would gain little here: copies of a line
-    arrive days apart, in different files of the landing area."""
-    return lines.repartition("source_file", "byte_offset")
-
-
-def valid_lines(lines: DataFrame) -> DataFrame:
-    """Valid lines, one per ``(source_file, byte_offset)``, with the text of the
-    earliest delivery and ``first_ingested_at``."""
-    valid = classify_lines(spread_by_key(lines)).where(F.col("status") == VALID)
-    return (
-        valid.groupBy("source_file", "byte_offset")
-        .agg(F.min("ingested_at").alias("first_ingested_at"),
-             F.min_by("text", "ingested_at").alias("text"))
-    )
+def first_delivery(rows: DataFrame) -> DataFrame:
+    """One row for each landed line: that of its earliest ``ingested_at``."""
+    delivery = F.row_number().over(Window.partitionBy(*KEY).orderBy("ingested_at"))
+    return rows.withColumn("delivery", delivery).where(F.col("delivery") == 1).drop("delivery")
 
 
 def parse_flights(lines: DataFrame) -> DataFrame:
     """The typed, de-duplicated flight table from raw landed lines.
 
-    Columns: source_file, byte_offset, the 29 schema fields, first_ingested_at."""
-    deduped = valid_lines(lines)
-    fields = line_fields(F.col("text"))
-    return deduped.select(
-        "source_file", "byte_offset", *parsed_columns(fields), "first_ingested_at")
+    Columns: source_file, byte_offset, the 29 schema fields, first_ingested_at.
+    A line delivered more than once counts as its earliest delivery has it.  Lines
+    are parsed where they are read, so only the fields that a query uses are moved
+    to find the repeats."""
+    valid = classify_lines(lines).where(F.col("status") == VALID)
+    return first_delivery(valid.select(*KEY, *parsed_columns(F.col("fields")), "ingested_at")).withColumnRenamed(
+        "ingested_at", "first_ingested_at")
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Lines that are neither blank, nor headers, nor valid, once per key, with
     the reason (short or bad_date) and the original line."""
-    bad = classify_lines(spread_by_key(lines)).where(F.col("status").isin(SHORT, BAD_DATE))
+    bad = classify_lines(lines).where(F.col("status").isin(SHORT, BAD_DATE))
     return (
         bad.groupBy("source_file", "byte_offset")
         .agg(F.min_by(F.struct("line", "status"), "ingested_at").alias("first"))
@@ -172,16 +159,3 @@ def parse_line_column(text: Column) -> tuple[Column, list[Column]]:
     times), for lines found in other containers such as zip archives."""
     fields = line_fields(line_text(text))
     return line_status(line_text(text), fields), parsed_columns(fields)
-
-
-def write_flight_table(flights: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store flights partitioned by year and month.
-
-    Overwriting replaces only the months being written (dynamic partition
-    overwrite), through Spark's commit protocol, so a rerun or a restarted run
-    leaves each month exactly once.  Rows are grouped by month before the
-    write, and Spark splits large months, so the number of files follows the
-    size of the data."""
-    (flights.hint("rebalance", "year", "month").sortWithinPartitions("year", "month")
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(path))

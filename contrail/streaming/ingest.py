@@ -75,6 +75,24 @@ FLIGHT_TABLE_SCHEMA = ("source_file string, byte_offset bigint, "
                        + ", first_ingested_at timestamp, batch bigint")
 
 
+def add_flights(flights: DataFrame, path: str) -> None:
+    """Append the flights that the table at ``path`` lacks, partitioned by year and month.
+
+    Rows are grouped by month before the write, and Spark splits large months,
+    so the number of files follows the size of the data."""
+    flights = flights.checkpoint()
+    stored = stored_keys(flights.sparkSession, path, FLIGHT_TABLE_SCHEMA, flights).select("year", "month", *KEY)
+    (flights.join(stored, ["year", "month", *KEY], "left_anti").select(flights.columns)
+     .hint("rebalance", "year", "month").sortWithinPartitions("year", "month")
+     .write.mode("append").partitionBy("year", "month").parquet(path))
+
+
+def add_quarantined(lines: DataFrame, path: str) -> None:
+    """Append the invalid lines that the table at ``path`` lacks."""
+    stored = _stored(lines.sparkSession, path, "source_file string, byte_offset bigint, line string, reason string")
+    lines.join(stored.select(*KEY), KEY, "left_anti").write.mode("append").parquet(path)
+
+
 SUPERSEDED_SCHEMA = "year int, month int, source_file string, byte_offset bigint, old_batch bigint, batch bigint"
 
 
@@ -111,19 +129,18 @@ def apply_flight_batch(lines: DataFrame, batch_id: int, root: str) -> DataFrame:
 
 def read_flight_table(spark: SparkSession, root: str) -> DataFrame:
     """The flight table stored under ``root``, columns in schema order; copies
-    replaced by an earlier delivery are skipped (that list is small and
-    broadcast)."""
+    replaced by an earlier delivery are skipped."""
     t = spark.read.parquet(f"{root}/flights")
     gone = _stored(spark, f"{root}/superseded", SUPERSEDED_SCHEMA).select(
         "year", "month", *KEY, F.col("old_batch").alias("batch"))
-    t = t.join(F.broadcast(gone), ["year", "month", *KEY, "batch"], "left_anti")
+    t = t.join(gone, ["year", "month", *KEY, "batch"], "left_anti")
     return t.select(*KEY, *[F.col(c).cast("int").alias(c) if c in ("year", "month") else F.col(c)
                             for c in fl.FLIGHT_COLUMNS], "first_ingested_at")
 
 
 def read_monthly_punctuality(spark: SparkSession, root: str) -> DataFrame:
     """Monthly punctuality from the per-batch counts stored under ``root``."""
-    counts = spark.read.parquet(f"{root}/month_counts")
+    counts = spark.read.parquet(f"{root}/month_counts").where(F.col("month").isNotNull())
     summed = counts.groupBy("month").agg(*[F.sum(c).alias(c) for c in ["total"] + aggregates.PUNCTUALITY_SHARES])
     return aggregates.shares_from_counts(summed.withColumn("month", F.lpad(F.col("month").cast("string"), 2, "0")),
                                          "month")

@@ -1,9 +1,8 @@
 """Per-delivery merges into stored tables (batch upserts).
 
-A delivery is the set of landed rows sharing one ``ingested_at``.  Deliveries
-are applied in time order, several at a time when they are already waiting;
-the merge rules (earliest, latest, distinct deliveries, first-delivery counts)
-do not depend on how the ordered deliveries are grouped.
+A delivery is the set of landed rows sharing one ``ingested_at``.  All deliveries
+that are waiting are applied in one job; the merge rules (earliest, latest,
+distinct deliveries, first-delivery counts) do not depend on how they are grouped.
 
 The target of :func:`merge_deliveries` keeps, per key, the sorted set of its
 delivery times; merging is a set union, so applying a delivery twice changes
@@ -74,37 +73,33 @@ def read_deliveries_table(spark: SparkSession, target: str) -> DataFrame:
                     F.size("delivered").cast("long").alias("deliveries"))
 
 
-COUNTED_SCHEMA = "year int, month int, source_file string, byte_offset bigint, chunk string"
+COUNTED_SCHEMA = "source_file string, byte_offset bigint, delivery timestamp, year int, month int"
+COUNTS_SCHEMA = "delivery timestamp, month int, " + ", ".join(
+    f"{c} bigint" for c in ["total", *aggregates.PUNCTUALITY_SHARES])
 
 
-def apply_punctuality_delivery(lines: DataFrame, chunk: str, root: str) -> None:
-    """Add the flights first delivered in ``lines`` to the stored month counts.
+def apply_punctuality_deliveries(lines: DataFrame, root: str) -> None:
+    """Add the deliveries in ``lines`` that are not yet applied to the stored month counts, in one job.
 
-    A flight counts once, on its first delivery: keys counted by other chunks
-    are removed with an anti-join (pruned to the flight's year and month).  The
-    chunk's keys and counts are stored under its own id, so applying the same
-    deliveries again rewrites them with identical values."""
+    A flight counts once, under its first delivery.  ``counted`` lists the flights counted, and ``month_counts`` holds
+    each delivery's own counts, with a row of no month for a delivery that brought no new flight.  A delivery is applied
+    once its counts are stored; they are written last, in one file, so a stopped run is made good by the next one.
+    Lines of applied deliveries are neither parsed nor counted again."""
     spark = lines.sparkSession
-    flights = fl.parse_flights(lines).checkpoint(eager=True)
-    counted = stored_keys(spark, f"{root}/counted", COUNTED_SCHEMA, flights).where(F.col("chunk") != chunk) \
-        .select("year", "month", *KEY)
-    new = flights.join(counted, ["year", "month", *KEY], "left_anti").checkpoint(eager=True)
-    _write_batch(new.select("year", "month", *KEY, F.lit(chunk).alias("chunk")), f"{root}/counted",
-                 ["year", "month", "chunk"])
-    counts = aggregates.punctuality_counts(new, F.col("month")).withColumn("chunk", F.lit(chunk))
-    _write_batch(counts.coalesce(1), f"{root}/month_counts", ["chunk"])
-
-
-def delivery_chunks(spark: SparkSession, lines: DataFrame, unit: str = "year") -> list:
-    """Delivery groups in time order: all deliveries received in the same
-    ``unit`` (a ``date_trunc`` unit) form one group.  Only the group
-    boundaries, a handful of values, come to the driver."""
-    starts = lines.select(F.date_trunc(unit, "ingested_at").alias("t")).distinct().orderBy("t").collect()
-    return [r["t"] for r in starts]
-
-
-def apply_in_order(spark: SparkSession, lines: DataFrame, apply, unit: str = "year") -> None:
-    """Apply ``apply(rows, chunk_id)`` to each delivery group in time order."""
-    for start in delivery_chunks(spark, lines, unit):
-        rows = lines.where(F.date_trunc(unit, "ingested_at") == F.lit(start))
-        apply(rows, start.strftime("%Y%m%d%H%M%S"))
+    applied = _stored(spark, f"{root}/month_counts", COUNTS_SCHEMA).select(F.col("delivery").alias("ingested_at"))
+    waiting = lines.select("ingested_at").distinct().join(applied, "ingested_at", "left_anti").checkpoint()
+    span = waiting.agg(F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last")).first()
+    if span.first is None:
+        return
+    arrived = lines.where(F.col("ingested_at").between(span["first"], span["last"])).join(
+        waiting, "ingested_at", "left_semi")
+    flights = fl.parse_flights(arrived).withColumnRenamed("first_ingested_at", "delivery").checkpoint()
+    counted = stored_keys(spark, f"{root}/counted", COUNTED_SCHEMA, flights).join(
+        applied.withColumnRenamed("ingested_at", "delivery"), "delivery", "left_semi")
+    new = flights.join(counted.select("year", "month", *KEY), ["year", "month", *KEY], "left_anti").checkpoint()
+    (new.select(*KEY, "delivery", "year", "month").hint("rebalance", "year", "month")
+     .write.mode("append").partitionBy("year", "month").parquet(f"{root}/counted"))
+    counts = aggregates.punctuality_counts(new, "delivery", "month")
+    (waiting.withColumnRenamed("ingested_at", "delivery").join(counts, "delivery", "left")
+     .select(*[c.split()[0] for c in COUNTS_SCHEMA.split(", ")])
+     .coalesce(1).write.mode("append").parquet(f"{root}/month_counts"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from contrail.operators import aggregates
 from contrail.plans import conversion_jobs, flight_reports, streaming_jobs as sj
 from contrail.plans.common import raw_lines
+from contrail.sources.flight_lines import parse_flights
 from contrail.streaming import ingest, merge
 from tests.conftest import assert_same, normalise
 
@@ -49,19 +51,32 @@ def test_replayed_batch_and_late_repeat_keep_one_row(spark, small_dir, scratch):
 def test_remerging_a_delivery_changes_nothing(spark, small_dir, scratch):
     lines = raw_lines(spark, small_dir).select("source_file", "byte_offset", "line", "ingested_at")
     target, staging = f"{scratch}/target", f"{scratch}/staging"
-    merge.apply_in_order(spark, lines, lambda rows, c: merge.merge_deliveries(rows, target, staging))
+    merge.merge_deliveries(lines, target, staging)
     before = normalise([tuple(r) for r in merge.read_deliveries_table(spark, target).collect()])
     last = lines.agg(F.max("ingested_at")).first()[0]
     merge.merge_deliveries(lines.where(F.col("ingested_at") == last), target, staging)
     assert normalise([tuple(r) for r in merge.read_deliveries_table(spark, target).collect()]) == before
 
 
-def test_reapplying_punctuality_deliveries_changes_nothing(spark, small_dir, scratch):
+def test_deliveries_of_one_year_add_up_and_count_once(spark, small_dir, scratch):
     lines = raw_lines(spark, small_dir)
-    merge.apply_in_order(spark, lines, lambda rows, c: merge.apply_punctuality_delivery(rows, c, scratch))
-    before = normalise([tuple(r) for r in ingest.read_monthly_punctuality(spark, scratch).collect()])
-    merge.apply_in_order(spark, lines, lambda rows, c: merge.apply_punctuality_delivery(rows, c, scratch))
-    assert normalise([tuple(r) for r in ingest.read_monthly_punctuality(spark, scratch).collect()]) == before
+    year = lines.where(F.year("ingested_at") == 2022)
+    cut = year.select(F.percentile_approx("ingested_at", 0.5)).first()[0]
+    early, late = year.where(F.col("ingested_at") <= cut), year.where(F.col("ingested_at") > cut)
+    for part in (early, late, early, late):
+        merge.apply_punctuality_deliveries(part, scratch)
+    got = normalise([tuple(r) for r in ingest.read_monthly_punctuality(spark, scratch).collect()])
+    expected = aggregates.monthly_punctuality(parse_flights(year))
+    assert got == normalise([tuple(r) for r in expected.collect()])
+
+
+def test_files_ingested_later_add_to_their_months(spark, small_dir, scratch):
+    flights = parse_flights(raw_lines(spark, small_dir)).checkpoint()
+    some = F.xxhash64("source_file") % 2 == 0
+    for part in (flights.where(some), flights.where(~some), flights):
+        ingest.add_flights(part, f"{scratch}/flights")
+    back = spark.read.parquet(f"{scratch}/flights").select(flights.columns)
+    assert normalise([tuple(r) for r in back.collect()]) == normalise([tuple(r) for r in flights.collect()])
 
 
 def test_out_of_order_batches_keep_the_earliest_delivery(spark, small_dir, scratch):
