@@ -7,7 +7,8 @@ and a text needs only a few darts per coordinate, however many shingles it has.
 
 Bands of the signature lead to candidate pairs: each member of a band bucket is paired with the bucket's two end
 members, never with all others.  The texts of each pair are then compared exactly, and the true links joined into
-groups."""
+groups.  Buckets that still hold several groups are paired again, now with ends of different groups, until no link
+turns up."""
 
 from __future__ import annotations
 
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 from contrail.llm.batches import limit_batches
 from contrail.llm.components import connected
 from contrail.llm.shingles import mix, shingle_hashes, text_runs
-from contrail.session import checkpoint_root
+from contrail.session import checkpoint_root, work_dir
 from contrail.sources.tables import read_table
 
 SIMILARITY = 0.8
@@ -79,11 +80,12 @@ def distinct_shingles(text: np.ndarray, shingle: np.ndarray) -> tuple[np.ndarray
             np.diff(np.append(at, len(text))))
 
 
-def band_keys(texts: pa.Array, by_count: bool = False) -> list[np.ndarray]:
-    """For each text its ``BANDS`` bucket keys; none for a text without words.
+def band_keys(texts: pa.Array, by_count: bool = False) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each text its ``BANDS`` bucket keys (none for a text without words), and its number of distinct shingles.
 
     Shingles weigh 1, or with ``by_count`` as often as they occur."""
     out: list[np.ndarray] = []
+    sizes = [np.empty(0, np.int64)]
     for _, data, offsets in text_runs(texts):
         n = len(offsets) - 1
         text, shingle, times = distinct_shingles(*shingle_hashes(data, offsets))
@@ -92,16 +94,17 @@ def band_keys(texts: pa.Array, by_count: bool = False) -> list[np.ndarray]:
         key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (n, BANDS))
         for row in range(ROWS):
             key = mix(key * np.uint64(0x9E3779B97F4A7C15) + signature[:, :, row])
-        some = np.bincount(text, minlength=n) > 0
-        out += [k if has else k[:0] for k, has in zip(key.view(np.int64), some)]
-    return out
+        sizes.append(np.bincount(text, minlength=n))
+        out += [k if size else k[:0] for k, size in zip(key.view(np.int64), sizes[-1])]
+    return out, np.concatenate(sizes)
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = band_keys(batch.column(2)) if batch.num_rows else []
+        keys, sizes = band_keys(batch.column(2))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(keys, pa.list_(pa.int64()))], ["node", "copy", "bands"])
+            [batch.column(0), batch.column(1), pa.array(keys, pa.list_(pa.int64())), pa.array(sizes, pa.int64())],
+            ["node", "copy", "bands", "size"])
 
 
 @F.pandas_udf(T.DoubleType())
@@ -121,34 +124,70 @@ def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([jaccard(a, b) for a, b in zip(sets(left), sets(right))], dtype="float64")
 
 
+def candidate_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs ``a`` < ``b`` of texts that share a bucket but no group, with ``group_a`` and ``group_b``.
+
+    ``members`` has ``first`` (the text), ``group``, ``size`` and ``bands``.  A bucket's ends are its members of the
+    least and the greatest group, so a text that strays into the bucket of a large group meets all of it.  Texts of
+    too different size cannot be similar and are left out."""
+    buckets = members.select("group", "first", "size", F.explode("bands").alias("band"))
+    member = F.struct("group", "first", "size")
+    ends = (buckets.groupBy("band").agg(F.min(member).alias("low"), F.max(member).alias("high"))
+            .where("low.group < high.group"))
+    met = (buckets.join(ends, "band").select("group", "first", "size", F.explode(F.array("low", "high")).alias("end"))
+           .where((F.col("group") != F.col("end.group"))
+                  & (F.least("size", "end.size") >= min_similarity * F.greatest("size", "end.size") - 1e-6)))
+    one, other = F.struct("first", "group"), F.struct("end.first", "end.group")
+    return (met.select(F.least(one, other).alias("l"), F.greatest(one, other).alias("r"))
+            .select(F.col("l.first").alias("a"), F.col("r.first").alias("b"), F.col("l.group").alias("group_a"),
+                    F.col("r.group").alias("group_b")).distinct())
+
+
+def similar_pairs(pairs: DataFrame, nodes: DataFrame, min_similarity: float) -> DataFrame:
+    """The rows of ``pairs`` whose texts are similar; only texts of some pair are moved."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = nodes.join(needed, "node", "left_semi")
+    left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
+    return (pairs.join(left, "a").join(right, "b").where(similarity("text_a", "text_b") >= min_similarity)
+            .select(*pairs.columns))
+
+
 def near_duplicate_groups(docs: DataFrame, min_similarity: float = SIMILARITY) -> DataFrame:
     """Columns ``node`` and ``group``: the group of every document, named by its least node.
 
     ``docs`` has ``doc_id`` and ``text``.  A document's node is its ``doc_id``; without one it is a hash of its text.
     Rows that repeat a ``doc_id`` count as one document and give one row.  Equal texts are in one group, and so are
     null, empty and blank texts only if they are equal (null counts as empty).  An empty table gives an empty table."""
-    limit_batches(docs.sparkSession)
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
+    limit_batches(spark)
+    checkpoint_root(spark)
     text = F.coalesce("text", F.lit(""))
     nodes = docs.select(F.coalesce("doc_id", F.xxhash64(text)).alias("node"), text.alias("text"))
     signed = nodes.select("node", F.md5("text").alias("copy"), "text").mapInArrow(
-        _signed, "node long, copy string, bands array<long>").checkpoint()
-    first = signed.groupBy("copy").agg(F.min("node").alias("first"), F.first("bands").alias("bands"))
-    same = signed.join(first.select("copy", "first"), "copy").select("node", "first")
-    buckets = first.select("first", F.explode("bands").alias("band"))
-    ends = (buckets.groupBy("band").agg(F.min("first").alias("low"), F.max("first").alias("high"))
-            .where("low < high"))
-    pairs = (buckets.join(ends, "band").select("first", F.explode(F.array("low", "high")).alias("end"))
-             .where("first != end")
-             .select(F.least("first", "end").alias("a"), F.greatest("first", "end").alias("b")).distinct())
-    left = nodes.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    right = nodes.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    near = (pairs.join(left, "a").join(right, "b").where(similarity("text_a", "text_b") >= min_similarity)
-            .select("a", "b"))
-    links = near.union(same.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")))
-    groups = connected(links).withColumnRenamed("node", "member")
-    return (signed.select("node").distinct().join(groups, F.col("node") == F.col("member"), "left")
-            .select("node", F.coalesce("group", "node").alias("group")))
+        _signed, "node long, copy string, bands array<long>, size long").checkpoint()
+    texts = signed.groupBy("copy").agg(F.min("node").alias("first"), F.first("bands").alias("bands"),
+                                       F.first("size").alias("size"))
+    links = (signed.join(texts.select("copy", "first"), "copy").where("node != first")
+             .select(F.col("first").alias("a"), F.col("node").alias("b")))
+    groups = signed.select("node", F.col("node").alias("group")).distinct()
+    members, compared = texts.withColumn("group", F.col("first")), None
+    while True:
+        pairs = candidate_pairs(members, min_similarity)
+        if compared:
+            pairs = pairs.join(spark.read.parquet(*compared), ["a", "b"], "left_anti")
+        path = work_dir(spark, "candidate_pairs")  # files have a known size, by which Spark plans the joins
+        pairs.write.parquet(path)
+        near = similar_pairs(spark.read.parquet(path), nodes, min_similarity).select(
+            F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct().checkpoint()
+        if compared and near.isEmpty():
+            return groups
+        merged = connected(near if compared else near.union(links)).select(
+            F.col("node").alias("old"), F.col("group").alias("new"))
+        groups = (groups.join(merged, F.col("group") == F.col("old"), "left")
+                  .select("node", F.coalesce("new", "group").alias("group")).checkpoint())
+        members = texts.join(groups, F.col("first") == F.col("node")).drop("node")
+        compared = [*(compared or []), path]
 
 
 def one_of_each_group(docs: DataFrame, min_similarity: float = SIMILARITY) -> DataFrame:

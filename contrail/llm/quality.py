@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.llm.batches import limit_batches
-from contrail.session import checkpoint_root
+from contrail.session import checkpoint_root, work_dir
 from contrail.sources.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -110,7 +110,9 @@ def good_documents(docs: DataFrame) -> DataFrame:
     Null or empty texts have no words and fail.  Null languages and sources form groups of their own.  Repeated
     rows are judged alike.  An empty table gives an empty table."""
     limit_batches(docs.sparkSession)
-    measured = docs.select(F.struct("*").alias("doc"), "lang", "source", text_stats("text").alias("stats"))
+    path = work_dir(docs.sparkSession, "measured")  # texts are measured once; thresholds read the counts alone
+    docs.select(F.struct("*").alias("doc"), "lang", "source", text_stats("text").alias("stats")).write.parquet(path)
+    measured = docs.sparkSession.read.parquet(path)
     return judge(measured, learn_thresholds(measured)).where("kept").select("doc.*")
 
 

@@ -11,7 +11,7 @@ import pytest
 
 from contrail.llm import boilerplate, importance, passages, quality
 from contrail.llm.components import connected
-from contrail.llm.near_duplicates import earliest_darts, near_duplicate_groups, one_of_each_group
+from contrail.llm.near_duplicates import candidate_pairs, earliest_darts, near_duplicate_groups, one_of_each_group
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -122,3 +122,12 @@ def test_importance_keeps_what_resembles_the_target(spark):
                                           spark.createDataFrame(labels, "doc_id long, quality int, toxic int")).collect()
     held_out = [r for r in got if 200 <= r.doc_id < 400]
     assert len(got) == 402 and sum(r.kept == (r.doc_id % 4 > 0) for r in held_out) >= 0.97 * len(held_out)
+
+
+def test_stray_text_meets_every_member_of_the_large_group_in_its_bucket(spark):
+    """Bucket 7 holds group 1 (texts 1 to 4) and text 3000; text 9 is too short to be similar to any of them."""
+    members = spark.createDataFrame(
+        [(1, 1, 100, [7]), (2, 1, 100, [7]), (3, 1, 90, [7, 8]), (4, 1, 100, [7]), (3000, 3000, 95, [7]),
+         (9, 9, 10, [8])], "first long, group long, size long, bands array<long>")
+    pairs = {tuple(r) for r in candidate_pairs(members, 0.8).collect()}
+    assert pairs == {(n, 3000, 1, 3000) for n in (1, 2, 3, 4)}
