@@ -53,3 +53,20 @@ def latest_user_profile(lines: DataFrame) -> DataFrame:
         F.max_by(F.struct(*profile), F.struct("last_login_time", "file_name", "line_no")).alias("p"),
         F.count(F.lit(1)).alias("records"))
     return best.select("uid", *[F.col(f"p.{c}").alias(c) for c in profile], "records")
+
+
+def courses_taken_together(lines: DataFrame) -> DataFrame:
+    """Pairs of courses with common users, and ``lift``: how many times more users they share than by chance.
+
+    A user has a course once, however often it was selected, so even a shared account gives no more pairs than the
+    catalogue has."""
+    taken = valid_records(lines).select("uid", "course_id").distinct()
+    size = taken.groupBy("course_id").agg(F.count(F.lit(1)).alias("users"))
+    total = taken.select("uid").distinct().agg(F.count(F.lit(1)).alias("total"))
+    a, b = (taken.select("uid", F.col("course_id").alias(c)) for c in ("course_a", "course_b"))
+    pairs = a.join(b, "uid").where("course_a < course_b").groupBy("course_a", "course_b").agg(
+        F.count(F.lit(1)).alias("users"))
+    return (pairs.join(size.toDF("course_a", "users_a"), "course_a").join(size.toDF("course_b", "users_b"), "course_b")
+            .join(total, F.lit(True))
+            .select("course_a", "course_b", "users", "users_a", "users_b",
+                    (F.col("users").cast("double") * F.col("total") / (F.col("users_a") * F.col("users_b"))).alias("lift")))

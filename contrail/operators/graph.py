@@ -70,3 +70,28 @@ def busiest_source(edges: DataFrame, key: str = "src", weight: str | None = None
     row = (edges.groupBy(key).agg(total.alias("n"))
            .orderBy(F.col("n").desc(), F.col(key).asc()).first())
     return None if row is None else row[key]
+
+
+def pagerank(edges: DataFrame, weight: str, damping: float = 0.85, accuracy: float = 1e-5) -> DataFrame:
+    """``node`` and ``rank``: the share of time that a random traveller spends at each node of ``edges``.
+
+    The traveller follows an edge in proportion to ``weight``, and with probability 1 - ``damping``, or where no edge
+    leaves, goes to any node.  Steps repeat until no rank can be off by more than ``accuracy`` of itself: what is still
+    to come is at most damping / (1 - damping) times the last change."""
+    total = edges.groupBy("src").agg(F.sum(weight).alias("total"))
+    links = edges.join(total, "src").select("src", "dst", (F.col(weight) / F.col("total")).alias("share")).checkpoint()
+    nodes = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct().checkpoint()
+    n = nodes.count()
+    ranks = nodes.select("node", F.lit(1.0 / max(n, 1)).alias("rank"))
+    while n:
+        arrived = links.join(ranks, F.col("src") == F.col("node")).groupBy("dst").agg(
+            F.sum(F.col("share") * F.col("rank")).alias("arrived"))
+        moved = ranks.join(arrived, F.col("node") == F.col("dst"), "left").select(
+            "node", F.col("rank").alias("before"), F.coalesce("arrived", F.lit(0.0)).alias("arrived")).checkpoint()
+        stranded = 1.0 - moved.agg(F.sum("arrived")).first()[0]
+        rank = (1 - damping) / n + damping * (F.col("arrived") + stranded / n)
+        change = moved.agg(F.sum(F.abs(rank - F.col("before")))).first()[0]
+        ranks = moved.select("node", rank.alias("rank"))
+        if change * damping / (1 - damping) <= accuracy * (1 - damping) / n:
+            break
+    return ranks

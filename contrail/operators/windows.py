@@ -110,3 +110,24 @@ def late_aircraft_chains(flights: DataFrame) -> DataFrame:
                 F.col("first.byte_offset").alias("first_byte_offset"), "flights",
                 (F.col("_all") - F.col("_head")).alias("carried_minutes"))
     )
+
+
+def airport_delay_anomalies(flights: DataFrame, days: int = 28, min_days: int = 14, spreads: float = 3.0) -> DataFrame:
+    """Each airport's daily mean departure delay beside that of the ``days`` calendar days before.
+
+    A day is ``unusual`` if it lies more than ``spreads`` standard deviations above the earlier days' mean; with fewer
+    than ``min_days`` earlier days it has no baseline.  Flights are reduced to one row per airport and day before the
+    window, which then holds one airport's days."""
+    date = F.format_string("%04d-%02d-%02d", "year", "month", "day_of_month").try_cast("date")
+    daily = (flights.where("origin is not null and dep_delay is not null")
+             .groupBy("origin", date.alias("flight_date"))
+             .agg(F.count(F.lit(1)).alias("flights"), F.avg("dep_delay").alias("avg_dep_delay"))
+             .where("flight_date is not null"))
+    before = Window.partitionBy("origin").orderBy(F.unix_date("flight_date")).rangeBetween(-days, -1)
+    value = F.col("avg_dep_delay")
+    enough = F.col("baseline_days") >= min_days
+    return (daily.withColumns({"baseline_days": F.count(value).over(before), "mean": F.avg(value).over(before),
+                               "spread": F.stddev_samp(value).over(before)})
+            .select("origin", "flight_date", "flights", "avg_dep_delay", "baseline_days",
+                    F.when(enough, F.col("mean")).alias("baseline_avg"),
+                    F.coalesce(enough & (value > F.col("mean") + spreads * F.col("spread")), F.lit(False)).alias("unusual")))

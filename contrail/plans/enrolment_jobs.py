@@ -86,3 +86,18 @@ CLEAN_AIRPORTS_SQL = """
 SELECT upper(regexp_replace(iata, '^\\s+|\\s+$', '', 'g')) AS iata, count(*)::BIGINT AS rows,
        coalesce(max(replace(trim(airport), ',', '')), '') AS airport, min(lat) AS lat, min(long) AS long
 FROM airports WHERE upper(regexp_replace(iata, '^\\s+|\\s+$', '', 'g')) <> '' GROUP BY 1"""
+
+
+def courses_taken_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Courses chosen by the same users, as a basis for suggestions."""
+    return enrolment.courses_taken_together(_lines(spark, data_dir))
+
+
+COURSES_TAKEN_TOGETHER_SQL = _VALID_SQL + """,
+taken AS (SELECT DISTINCT f[1] AS uid, f[8] AS course FROM recs),
+size AS (SELECT course, count(*) AS users FROM taken GROUP BY 1)
+SELECT a.course AS course_a, b.course AS course_b, count(*) AS users, any_value(sa.users) AS users_a,
+       any_value(sb.users) AS users_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT uid) FROM taken) / (any_value(sa.users) * any_value(sb.users)) AS lift
+FROM taken a JOIN taken b ON a.uid = b.uid AND a.course < b.course
+JOIN size sa ON sa.course = a.course JOIN size sb ON sb.course = b.course GROUP BY 1, 2"""

@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import aggregates, flights as flight_ops, joins, windows
-from contrail.plans.common import DELAY_RECORDS_SQL, FLIGHTS_SQL, flights
+from contrail.operators import aggregates, deliveries, flights as flight_ops, joins, windows
+from contrail.plans.common import DELAY_RECORDS_SQL, FLIGHTS_SQL, flights, raw_lines
 from contrail.sources.tables import read_table
 
 
@@ -445,3 +445,85 @@ SELECT tail_number, year, month, day_of_month, arg_min(source_file, pos) AS firs
        arg_min(byte_offset, pos) AS first_byte_offset, count(*)::BIGINT AS flights,
        (sum(lad) - arg_min(lad, pos))::BIGINT AS carried_minutes
 FROM runs GROUP BY tail_number, year, month, day_of_month, run HAVING count(*) >= 2"""
+
+
+def airport_delay_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an airport's departures were far later than in its own four weeks before."""
+    return windows.airport_delay_anomalies(flights(spark, data_dir))
+
+
+AIRPORT_DELAY_ANOMALIES_SQL = FLIGHTS_SQL + """,
+daily AS (
+  SELECT origin, TRY_CAST(format('{:04d}-{:02d}-{:02d}', year, month, day_of_month) AS DATE) AS flight_date,
+         count(*) AS flights, avg(dep_delay) AS v
+  FROM flights WHERE origin IS NOT NULL AND dep_delay IS NOT NULL GROUP BY 1, 2
+),
+w AS (
+  SELECT d.origin, d.flight_date, any_value(d.flights) AS flights, any_value(d.v) AS v, count(p.v) AS n,
+         avg(p.v) AS mean, stddev_samp(p.v) AS spread
+  FROM daily d LEFT JOIN daily p ON p.origin = d.origin AND d.flight_date - p.flight_date BETWEEN 1 AND 28
+  WHERE d.flight_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT origin, flight_date, flights, v AS avg_dep_delay, n AS baseline_days, CASE WHEN n >= 14 THEN mean END AS baseline_avg,
+       n >= 14 AND v > mean + 3 * spread AS unusual
+FROM w"""
+
+
+def missed_connections(spark: SparkSession, data_dir: str, min_gap: int = 30, max_gap: int = 180) -> DataFrame:
+    """Per airport and month, planned connections and how many of them delays broke."""
+    return joins.missed_connections(flights(spark, data_dir), min_gap, max_gap)
+
+
+MISSED_CONNECTIONS_SQL = FLIGHTS_SQL + """,
+f AS (
+  SELECT *, crs_dep_time // 100 * 60 + crs_dep_time % 100 AS leaves, crs_arr_time // 100 * 60 + crs_arr_time % 100 AS lands
+  FROM flights
+  WHERE NOT cancelled AND NOT diverted AND origin IS NOT NULL AND dest IS NOT NULL AND dep_delay IS NOT NULL
+    AND arr_delay IS NOT NULL AND crs_dep_time BETWEEN 0 AND 2400 AND crs_arr_time BETWEEN 0 AND 2400
+)
+SELECT o.origin AS airport, o.year, o.month, count(*) AS planned,
+       count_if(o.leaves + o.dep_delay < i.lands + i.arr_delay)::BIGINT AS missed,
+       count_if(o.leaves + o.dep_delay < i.lands + i.arr_delay) / count(*) AS missed_share
+FROM f i JOIN f o ON o.origin = i.dest AND o.year = i.year AND o.month = i.month AND o.day_of_month = i.day_of_month
+WHERE o.leaves - i.lands BETWEEN 30 AND 180 AND (o.source_file, o.byte_offset) <> (i.source_file, i.byte_offset)
+GROUP BY 1, 2, 3"""
+
+
+def dimension_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes that flights use but the airport and carrier tables lack."""
+    return deliveries.dimension_gaps(flights(spark, data_dir), read_table(spark, data_dir, "airports"),
+                                     read_table(spark, data_dir, "carriers"))
+
+
+DIMENSION_GAPS_SQL = FLIGHTS_SQL + r""",
+used AS (
+  SELECT 'airport' AS dimension, origin AS code, source_file, byte_offset FROM flights
+  UNION ALL SELECT 'airport', dest, source_file, byte_offset FROM flights
+  UNION ALL SELECT 'carrier', carrier, source_file, byte_offset FROM flights
+),
+folded AS (SELECT * REPLACE (upper(regexp_replace(code, '^\s+|\s+$', '', 'g')) AS code) FROM used),
+known AS (
+  SELECT 'airport' AS dimension, upper(regexp_replace(iata, '^\s+|\s+$', '', 'g')) AS code FROM airports
+  UNION SELECT 'carrier', upper(regexp_replace(code, '^\s+|\s+$', '', 'g')) FROM carriers
+)
+SELECT dimension, code, count(DISTINCT (source_file, byte_offset)) AS flights, count(DISTINCT source_file) AS files
+FROM folded ANTI JOIN known USING (dimension, code) WHERE code <> '' GROUP BY 1, 2"""
+
+
+def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each repeated delivery of a file changed since the delivery before it."""
+    return deliveries.redelivery_audit(raw_lines(spark, data_dir))
+
+
+REDELIVERY_AUDIT_SQL = """
+WITH d AS (
+  SELECT source_file, ingested_at, lag(ingested_at) OVER (PARTITION BY source_file ORDER BY ingested_at) AS since
+  FROM (SELECT DISTINCT source_file, ingested_at FROM flight_lines)
+),
+l AS (SELECT DISTINCT source_file, ingested_at, byte_offset, line FROM flight_lines),
+new AS (SELECT d.*, byte_offset, line FROM d JOIN l USING (source_file, ingested_at) WHERE since IS NOT NULL),
+old AS (SELECT d.*, byte_offset, line FROM d JOIN l ON l.source_file = d.source_file AND l.ingested_at = d.since)
+SELECT source_file, ingested_at, since AS previous_ingested_at, count_if(new.line = old.line)::BIGINT AS unchanged,
+       count_if(new.line <> old.line)::BIGINT AS changed, count_if(old.line IS NULL)::BIGINT AS added,
+       count_if(new.line IS NULL)::BIGINT AS removed
+FROM new FULL JOIN old USING (source_file, ingested_at, since, byte_offset) GROUP BY 1, 2, 3"""

@@ -137,6 +137,45 @@ DELAY_NAIVE_BAYES_SQL = FLIGHTS_SQL + _nb_sql(
     "qk.carrier AS carrier, qk.origin AS origin, qk.month AS month, qk.day_of_week AS day_of_week",
     4).replace("\nWITH train AS", ",\ntrain AS", 1)
 
+
+def delay_model_evaluation(spark: SparkSession, data_dir: str, test_year: int | None = None) -> DataFrame:
+    """Confusion table of the late-arrival classifier on ``test_year`` (default: the newest), trained on earlier years.
+
+    Flights are counted once by year, combination and outcome; training and test both read those counts."""
+    checkpoint_root(spark)
+    features = F.array("carrier", "origin", F.col("month").cast("string"), F.col("day_of_week").cast("string"))
+    late = F.coalesce(F.col("arr_delay"), F.lit(0)) > 0
+    counted = (flights(spark, data_dir)
+               .groupBy("year", features.alias("features"), F.when(late, "late").otherwise("on_time").alias("label"))
+               .agg(F.count(F.lit(1)).alias("flights"))
+               .withColumn("combination", F.to_json("features", {"ignoreNullFields": "false"})).checkpoint())
+    if test_year is None:
+        test_year = counted.agg(F.max("year")).first()[0]
+    test = counted.where(F.col("year") == F.lit(test_year))
+    predicted = learn.naive_bayes(counted.where(F.col("year") < F.lit(test_year)),
+                                  test.select("combination", "features").dropDuplicates(["combination"]),
+                                  ["combination"], "features", weight="flights")
+    return (test.select("combination", F.col("label").alias("actual"), "flights")
+            .join(predicted.select("combination", F.col("label").alias("predicted")), "combination")
+            .where("predicted is not null").groupBy("actual", "predicted").agg(F.sum("flights").alias("flights")))
+
+
+_OUTCOME_SQL = "CASE WHEN coalesce(arr_delay, 0) > 0 THEN 'late' ELSE 'on_time' END"
+_FEATURES_SQL = "[carrier, origin, CAST(month AS VARCHAR), CAST(day_of_week AS VARCHAR)] AS f"
+DELAY_MODEL_EVALUATION_SQL = FLIGHTS_SQL + ",\npredicted AS (" + _nb_sql(
+    f"SELECT {_FEATURES_SQL}, {_OUTCOME_SQL} AS label FROM flights WHERE year < (SELECT max(year) FROM flights)",
+    f"SELECT {{'file': source_file, 'at': byte_offset}} AS qk, {_FEATURES_SQL} FROM flights "
+    "WHERE year = (SELECT max(year) FROM flights)", "qk.file AS source_file, qk.at AS byte_offset", 4) + f""")
+SELECT {_OUTCOME_SQL} AS actual, label AS predicted, count(*) AS flights
+FROM flights JOIN predicted USING (source_file, byte_offset) GROUP BY 1, 2"""
+
+
+def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports by their importance in the flown route network."""
+    checkpoint_root(spark)
+    return graph.pagerank(route_edges(spark, data_dir), "flights").withColumnRenamed("node", "airport")
+
+
 REGRESSION_COEFFICIENTS = ["intercept", "dep_delay", "taxi_out"]
 
 

@@ -35,6 +35,10 @@ CASES = [
     ("airport_hourly_congestion", fr.AIRPORT_HOURLY_CONGESTION_SQL, ["flight_lines"]),
     ("carrier_on_time_trend", fr.CARRIER_ON_TIME_TREND_SQL, ["flight_lines"]),
     ("late_aircraft_chains", fr.LATE_AIRCRAFT_CHAINS_SQL, ["flight_lines"]),
+    ("airport_delay_anomalies", fr.AIRPORT_DELAY_ANOMALIES_SQL, ["flight_lines"]),
+    ("missed_connections", fr.MISSED_CONNECTIONS_SQL, ["flight_lines"]),
+    ("dimension_gaps", fr.DIMENSION_GAPS_SQL, ["flight_lines", "airports", "carriers"]),
+    ("redelivery_audit", fr.REDELIVERY_AUDIT_SQL, ["flight_lines"]),
 ]
 
 
@@ -99,3 +103,11 @@ def test_late_aircraft_chains_on_hand_rows(spark):
     got = sorted((r.tail_number, r.first_byte_offset, r.flights, r.carried_minutes)
                  for r in windows.late_aircraft_chains(df).collect())
     assert got == [("N1", 0, 3, 15), ("N1", 3, 2, 7)]
+
+
+def test_redelivery_audit_compares_with_the_delivery_before(spark):
+    from contrail.operators.deliveries import redelivery_audit
+    rows = [("f", 1, 0, "a"), ("f", 1, 2, "b"), ("f", 1, 4, "c"), ("f", 2, 0, "a"), ("f", 2, 0, "a"), ("f", 2, 2, "B"),
+            ("f", 2, 6, "d"), ("f", 3, 0, "a"), ("g", 1, 0, "a")]
+    lines = spark.createDataFrame(rows, "source_file string, ingested_at int, byte_offset long, line string")
+    assert sorted(tuple(r) for r in redelivery_audit(lines).collect()) == [("f", 2, 1, 1, 1, 1, 1), ("f", 3, 2, 1, 0, 0, 2)]

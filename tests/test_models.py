@@ -166,3 +166,25 @@ def test_sharded_regression_tracks_the_batch_fit(spark, small_dir):
         spark, small_dir, iterations=30, shard_bytes=20_000).collect()}
     for c in mj.REGRESSION_COEFFICIENTS:
         assert sharded[c] == pytest.approx(batch[c], abs=0.05)
+
+
+def test_pagerank_equals_the_linear_solution(spark):
+    """Node d has no way out, a flies to itself as well."""
+    from contrail.operators.graph import pagerank
+    edges = [("a", "a", 1), ("a", "b", 3), ("b", "a", 2), ("b", "c", 2), ("c", "d", 5)]
+    nodes = ["a", "b", "c", "d"]
+    step = np.zeros((4, 4))
+    for src, dst, n in edges:
+        step[nodes.index(dst), nodes.index(src)] = n / sum(e[2] for e in edges if e[0] == src)
+    step[:, 3] = 0.25
+    exact = np.linalg.solve(np.eye(4) - 0.85 * step, np.full(4, 0.15 / 4))
+    table = spark.createDataFrame(edges, "src string, dst string, flights long")
+    got = {r["node"]: r["rank"] for r in pagerank(table, "flights").collect()}
+    assert [got[n] for n in nodes] == pytest.approx(list(exact), rel=1e-4)
+    assert pagerank(table.limit(0), "flights").count() == 0
+
+
+def test_delay_model_evaluation(spark, small_dir):
+    from contrail.plans import model_jobs
+    assert_same(model_jobs.delay_model_evaluation(spark, small_dir), model_jobs.DELAY_MODEL_EVALUATION_SQL, small_dir,
+                ["flight_lines"])

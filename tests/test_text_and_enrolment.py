@@ -79,3 +79,12 @@ def test_table_keeps_spaces_quotes_and_empties(spark, scratch):
     got = sorted(tuple(r) for r in back)
     assert got == sorted([(" Ann ", '"Q"', "", "x", "y", "z", "1", "2", "3"),
                           ("u2", "only", None, None, None, None, None, None, None)])
+
+
+def test_courses_taken_together(spark):
+    """Users u and v share two courses; u chose one of them twice, and a short line does not count."""
+    from contrail.operators.enrolment import courses_taken_together
+    line = lambda uid, course: (f"{uid},n,,,,2021,t,{course},d",)
+    lines = spark.createDataFrame([line("u", "x"), line("u", "x"), line("u", "y"), line("v", "y"), line("v", "x"),
+                                   line("w", "y"), line("q", "z"), ("u,t,z",)], "line string")
+    assert [tuple(r) for r in courses_taken_together(lines).collect()] == [("x", "y", 2, 2, 3, 2 * 4 / 6)]
