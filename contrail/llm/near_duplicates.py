@@ -124,17 +124,22 @@ def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([jaccard(a, b) for a, b in zip(sets(left), sets(right))], dtype="float64")
 
 
+def mixed_buckets(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` (``first``, ``group``, ``size``, ``band``) whose bucket holds more than one group."""
+    mixed = (members.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+             .where("low < high").select("band"))
+    return members.join(mixed, "band", "left_semi")
+
+
 def candidate_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
     """Pairs ``a`` < ``b`` of texts that share a bucket but no group, with ``group_a`` and ``group_b``.
 
-    ``members`` has ``first`` (the text), ``group``, ``size`` and ``bands``.  A bucket's ends are its members of the
+    ``members`` has ``first`` (the text), ``group``, ``size`` and ``band``.  A bucket's ends are its members of the
     least and the greatest group, so a text that strays into the bucket of a large group meets all of it.  Texts of
     too different size cannot be similar and are left out."""
-    buckets = members.select("group", "first", "size", F.explode("bands").alias("band"))
     member = F.struct("group", "first", "size")
-    ends = (buckets.groupBy("band").agg(F.min(member).alias("low"), F.max(member).alias("high"))
-            .where("low.group < high.group"))
-    met = (buckets.join(ends, "band").select("group", "first", "size", F.explode(F.array("low", "high")).alias("end"))
+    ends = members.groupBy("band").agg(F.min(member).alias("low"), F.max(member).alias("high"))
+    met = (members.join(ends, "band").select("group", "first", "size", F.explode(F.array("low", "high")).alias("end"))
            .where((F.col("group") != F.col("end.group"))
                   & (F.least("size", "end.size") >= min_similarity * F.greatest("size", "end.size") - 1e-6)))
     one, other = F.struct("first", "group"), F.struct("end.first", "end.group")
@@ -171,8 +176,12 @@ def near_duplicate_groups(docs: DataFrame, min_similarity: float = SIMILARITY) -
     links = (signed.join(texts.select("copy", "first"), "copy").where("node != first")
              .select(F.col("first").alias("a"), F.col("node").alias("b")))
     groups = signed.select("node", F.col("node").alias("group")).distinct()
-    members, compared = texts.withColumn("group", F.col("first")), None
+    members = texts.select("first", F.col("first").alias("group"), "size", F.explode("bands").alias("band"))
+    compared: list[str] = []
     while True:
+        path = work_dir(spark, "mixed_buckets")  # each pass reads only what the one before left open
+        mixed_buckets(members).write.parquet(path)
+        members = spark.read.parquet(path)
         pairs = candidate_pairs(members, min_similarity)
         if compared:
             pairs = pairs.join(spark.read.parquet(*compared), ["a", "b"], "left_anti")
@@ -186,8 +195,9 @@ def near_duplicate_groups(docs: DataFrame, min_similarity: float = SIMILARITY) -
             F.col("node").alias("old"), F.col("group").alias("new"))
         groups = (groups.join(merged, F.col("group") == F.col("old"), "left")
                   .select("node", F.coalesce("new", "group").alias("group")).checkpoint())
-        members = texts.join(groups, F.col("first") == F.col("node")).drop("node")
-        compared = [*(compared or []), path]
+        members = (members.drop("group").join(groups, F.col("first") == F.col("node"))
+                   .select("first", "group", "size", "band"))
+        compared.append(path)
 
 
 def one_of_each_group(docs: DataFrame, min_similarity: float = SIMILARITY) -> DataFrame:

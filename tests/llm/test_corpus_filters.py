@@ -11,7 +11,8 @@ import pytest
 
 from contrail.llm import boilerplate, importance, passages, quality
 from contrail.llm.components import connected
-from contrail.llm.near_duplicates import candidate_pairs, earliest_darts, near_duplicate_groups, one_of_each_group
+from contrail.llm.near_duplicates import (candidate_pairs, earliest_darts, mixed_buckets, near_duplicate_groups,
+                                          one_of_each_group)
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -127,7 +128,9 @@ def test_importance_keeps_what_resembles_the_target(spark):
 def test_stray_text_meets_every_member_of_the_large_group_in_its_bucket(spark):
     """Bucket 7 holds group 1 (texts 1 to 4) and text 3000; text 9 is too short to be similar to any of them."""
     members = spark.createDataFrame(
-        [(1, 1, 100, [7]), (2, 1, 100, [7]), (3, 1, 90, [7, 8]), (4, 1, 100, [7]), (3000, 3000, 95, [7]),
-         (9, 9, 10, [8])], "first long, group long, size long, bands array<long>")
-    pairs = {tuple(r) for r in candidate_pairs(members, 0.8).collect()}
+        [(1, 1, 100, 7), (2, 1, 100, 7), (3, 1, 90, 7), (4, 1, 100, 7), (3000, 3000, 95, 7), (3, 1, 90, 8),
+         (9, 9, 10, 8), (1, 1, 100, 6), (2, 1, 100, 6)], "first long, group long, size long, band long")
+    mixed = mixed_buckets(members)
+    assert {r["band"] for r in mixed.collect()} == {7, 8}
+    pairs = {tuple(r) for r in candidate_pairs(mixed, 0.8).collect()}
     assert pairs == {(n, 3000, 1, 3000) for n in (1, 2, 3, 4)}
