@@ -7,8 +7,8 @@ and a text needs only a few darts per coordinate, however many shingles it has.
 
 Bands of the signature lead to candidate pairs: each member of a band bucket is paired with the bucket's two end
 members, never with all others.  The texts of each pair are then compared exactly, and the true links joined into
-groups.  Buckets that still hold several groups are paired again, now with ends of different groups, until no link
-turns up."""
+groups.  For buckets that still hold several groups, an exact join on rare shingles then finds or rules out every other
+link between their texts."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,6 +148,55 @@ def candidate_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
                     F.col("r.group").alias("group_b")).distinct())
 
 
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        first, group = (batch.column(i).to_numpy() for i in range(2))
+        for begin, data, offsets in text_runs(batch.column(2)):
+            text, shingle, _ = distinct_shingles(*shingle_hashes(data, offsets))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(first[begin + text]), pa.array(group[begin + text]), pa.array(shingle.view(np.int64)),
+                 pa.array(np.bincount(text, minlength=len(offsets) - 1)[text])], ["first", "group", "shingle", "size"])
+
+
+def rare_shingle_pairs(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs like those of ``candidate_pairs``, among them every pair of similar texts of different groups.
+
+    ``texts`` has ``first``, ``group`` and ``text``.  Let all shingles have one order.  If two sets share at least a
+    part s of the larger one, they also share a shingle among the first (1 - s) of each.  Here shingles of one group
+    alone come first, as they pair nobody, then the others from rare to common.  So pages that have a template in
+    common, but enough words of their own, are ruled out without being compared."""
+    rows = texts.mapInArrow(_shingled, "first long, group long, shingle long, size long").checkpoint()
+    shared = (rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("low"),
+                                          F.max("group").alias("high")).where("low < high").select("shingle", "n"))
+    needed = min_similarity / (1 + min_similarity)  # common shingles of a similar pair, as a part of both sizes' sum
+    leading = F.size("others") - F.ceil(min_similarity * F.col("size") - 1e-6) + 1
+    keys = (rows.join(shared, "shingle").groupBy("first", "group", "size")
+            .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("others"))
+            .withColumn("leading", leading.cast("int")).where("leading > 0")
+            .select("first", "group", "size", F.size("others").alias("n_others"),
+                    F.posexplode(F.slice("others", F.lit(1), F.col("leading"))).alias("place", "key"))
+            .select("key.shingle", "group", F.struct("first", "group", "size", (F.col("n_others") - F.col("place"))
+                                                     .alias("rest")).alias("member")))
+    held = (keys.groupBy("shingle", "group").agg(
+        F.collect_list("member").alias("members"), F.min("member.size").alias("size"), F.max("member.rest").alias("rest"))
+        .checkpoint())
+
+    def can_match(l: Column, r: Column) -> Column:
+        """Whether enough shingles are left from this one on, if it is the first that both have."""
+        return F.least(l["rest"], r["rest"]) >= needed * (l["size"] + r["size"]) - 1e-6
+
+    sides = [held.select("shingle", F.struct("group", "size", "rest", "members").alias(side)) for side in ("l", "r")]
+    met = sides[0].join(sides[1], "shingle").where((F.col("l.group") < F.col("r.group")) & can_match(F.col("l"), F.col("r")))
+    fewer = F.size("l.members") <= F.size("r.members")
+    met = (met.select(F.explode(F.when(fewer, F.col("l.members")).otherwise(F.col("r.members"))).alias("one"),
+                      F.when(fewer, F.col("r.members")).otherwise(F.col("l.members")).alias("many"))
+           .select("one", F.explode(F.filter("many", lambda x: can_match(F.col("one"), x))).alias("other")))
+    one, other = (F.struct(f"{x}.first", f"{x}.group") for x in ("one", "other"))
+    return (met.select(F.least(one, other).alias("l"), F.greatest(one, other).alias("r"))
+            .select(F.col("l.first").alias("a"), F.col("r.first").alias("b"), F.col("l.group").alias("group_a"),
+                    F.col("r.group").alias("group_b")).distinct())
+
+
 def similar_pairs(pairs: DataFrame, nodes: DataFrame, min_similarity: float) -> DataFrame:
     """The rows of ``pairs`` whose texts are similar; only texts of some pair are moved."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -177,27 +226,29 @@ def near_duplicate_groups(docs: DataFrame, min_similarity: float = SIMILARITY) -
              .select(F.col("first").alias("a"), F.col("node").alias("b")))
     groups = signed.select("node", F.col("node").alias("group")).distinct()
     members = texts.select("first", F.col("first").alias("group"), "size", F.explode("bands").alias("band"))
-    compared: list[str] = []
-    while True:
-        path = work_dir(spark, "mixed_buckets")  # each pass reads only what the one before left open
-        mixed_buckets(members).write.parquet(path)
-        members = spark.read.parquet(path)
-        pairs = candidate_pairs(members, min_similarity)
-        if compared:
-            pairs = pairs.join(spark.read.parquet(*compared), ["a", "b"], "left_anti")
+
+    def linked(pairs: DataFrame) -> DataFrame:
         path = work_dir(spark, "candidate_pairs")  # files have a known size, by which Spark plans the joins
         pairs.write.parquet(path)
-        near = similar_pairs(spark.read.parquet(path), nodes, min_similarity).select(
-            F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct().checkpoint()
-        if compared and near.isEmpty():
-            return groups
-        merged = connected(near if compared else near.union(links)).select(
-            F.col("node").alias("old"), F.col("group").alias("new"))
-        groups = (groups.join(merged, F.col("group") == F.col("old"), "left")
-                  .select("node", F.coalesce("new", "group").alias("group")).checkpoint())
-        members = (members.drop("group").join(groups, F.col("first") == F.col("node"))
-                   .select("first", "group", "size", "band"))
-        compared.append(path)
+        return similar_pairs(spark.read.parquet(path), nodes, min_similarity).select(
+            F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct()
+
+    def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+        new = connected(links).select(F.col("node").alias("old"), F.col("group").alias("new"))
+        return (groups.join(new, F.col("group") == F.col("old"), "left")
+                .select("node", F.coalesce("new", "group").alias("group")).checkpoint())
+
+    path = work_dir(spark, "mixed_buckets")  # the second pass reads only what can be open after the first
+    mixed_buckets(members).write.parquet(path)
+    members = spark.read.parquet(path)
+    groups = merged(groups, linked(candidate_pairs(members, min_similarity)).union(links))
+    members = (members.drop("group").join(groups, F.col("first") == F.col("node"))
+               .select("first", "group", "size", "band"))
+    path = work_dir(spark, "open_texts")
+    mixed_buckets(members).select("first", "group").distinct().write.parquet(path)
+    texts = (nodes.join(spark.read.parquet(path), F.col("node") == F.col("first")).select("first", "group", "text")
+             .dropDuplicates(["first"]))
+    return merged(groups, linked(rare_shingle_pairs(texts, min_similarity)))
 
 
 def one_of_each_group(docs: DataFrame, min_similarity: float = SIMILARITY) -> DataFrame:
