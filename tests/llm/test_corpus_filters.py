@@ -55,6 +55,15 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert got[300] == ("Menu\nx", 0) and got[301] == (None, 0) and got[302] == ("", 0)
 
 
+def test_copies_of_a_page_are_not_boilerplate(spark):
+    page = [f"line {i} of a page that was copied" for i in range(30)]
+    rows = [(i, "\n".join(["Menu", *page]), "en", "a") for i in range(20)]
+    rows += [(20 + i, "\n".join(["Menu", *page[:i], f"edit {i}", *page[i + 1:]]), "en", "a") for i in range(20)]
+    rows += [(100 + i, f"Menu\nown {i}", "en", "a") for i in range(40)]
+    got = {r.doc.doc_id: r.doc.text for r in boilerplate.without_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {i: text.removeprefix("Menu\n") for i, text, _, _ in rows}
+
+
 def test_later_copies_of_passages_go(spark):
     rng = random.Random(2)
     sentence = lambda: " ".join(words(rng, 12)).capitalize() + "."
