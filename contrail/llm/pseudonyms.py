@@ -28,6 +28,9 @@ PATTERNS = {
              r"|(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})(?![0-9]|-[0-9])",
     "card": r"(?<![0-9.-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9]|[.-][0-9])",
 }
+#: Cards as they are usually written, at any group of a longer run of digits.
+CARD_IN_RUN = (r"(?<![0-9])(?=((?:[0-9]{4}[ -]){3}[0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{13,19})(?![0-9]))"
+               r"[0-9]")
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: Every match has a digit in this neighbourhood or one of these words; texts without any are passed over.
 HINT = r"[0-9@]|(?i:password|passwd|secret|token|api_key)"
@@ -137,14 +140,25 @@ def new_phone(m: Column, key: str) -> Column:
 
 
 def new_card(m: Column, key: str) -> Column:
-    """The first digit stays, as it names the network; the last is made to fit again."""
+    """The first digit stays, as it names the network; the last is made to fit again.
+
+    If the whole run of digits is no card, one may stand in it next to other numbers, such as its expiry date or
+    security code; those stay."""
     fits = lambda number: F.call_function("luhn_check", number)
-    digits = F.regexp_replace(m, "[^0-9]", "")
-    body = F.concat(digits.substr(F.lit(1), F.lit(1)),
-                    permute_digits(digits.substr(F.lit(2), F.length(digits) - 2), key, "card"))
-    fitting = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string"))),
-                       fits)
-    return F.when(fits(digits), refit(m, F.element_at(fitting, 1))).otherwise(m)
+    only_digits = lambda x: F.regexp_replace(x, "[^0-9]", "")
+
+    def renewed(card: Column) -> Column:
+        digits = only_digits(card)
+        body = F.concat(digits.substr(F.lit(1), F.lit(1)),
+                        permute_digits(digits.substr(F.lit(2), F.length(digits) - 2), key, "card"))
+        fitting = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string"))),
+                           fits)
+        return refit(card, F.element_at(fitting, 1))
+
+    shorter = [F.regexp_replace(m, rf"(?:[ -][0-9]+){{{n}}}$", "") for n in (1, 2)]
+    runs = F.concat(F.array(m), F.regexp_extract_all(m, F.lit(CARD_IN_RUN), F.lit(1)), F.array(*shorter))
+    cards = F.filter(runs, lambda x: (F.length(only_digits(x)) >= 13) & fits(only_digits(x)))
+    return F.coalesce(F.get(F.transform(F.slice(cards, 1, 1), lambda x: F.replace(m, x, renewed(x))), F.lit(0)), m)
 
 
 MAKERS: dict[str, Callable[[Column, str], Column]] = {

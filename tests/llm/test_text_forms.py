@@ -30,6 +30,17 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert other.doc.text != new
 
 
+def test_cards_next_to_other_numbers_are_replaced(spark):
+    # Well-known test card numbers with invented dates and codes.
+    texts = ["4111 1111 1111 1111 12/27", "4111 1111 1111 1111 123", "4111111111111111 12 27", "12 4111-1111-1111-1111",
+             "3782 822463 10005 1234"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc.doc_id: (r.doc.text, r.n_replaced) for r in pseudonyms.with_pseudonyms(docs, "key").collect()}
+    assert all(n == 1 and re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", texts[i]) for i, (new, n) in got.items())
+    assert [got[i][0][-5:] for i in (0, 2)] == ["12/27", "12 27"] and got[1][0].endswith(" 123")
+    assert not any(card in new for new, _ in got.values() for card in ("1111 1111", "11111111", "1111-1111", "822463"))
+
+
 def test_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
     values = spark.range(319 * 229)
