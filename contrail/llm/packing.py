@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.near_duplicates import near_duplicate_groups
 from contrail.sources.tables import read_table
 
 #: Characters in a sequence: about 2,000 tokens.
@@ -103,5 +104,8 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training sequences of all stored documents."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    """Training sequences of all stored documents; near copies never share one."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    groups = near_duplicate_groups(docs).withColumnRenamed("group", "cluster")
+    node = F.coalesce("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))))
+    return pack(docs.join(groups, node == F.col("node")).select("doc_id", "text", "source", "cluster"))

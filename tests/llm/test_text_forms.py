@@ -66,6 +66,15 @@ def test_packing_holds_everything_once_without_conflicts(spark):
     assert packing.pack(docs.limit(0)).count() == 0
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    texts = [" ".join(f"w{i}x{j}" for j in range(100)) for i in range(4)]
+    rows = [(2 * i + k, t + " end" * k, f"s{2 * i + k}") for i, t in enumerate(texts) for k in (0, 1)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    held = [r.doc_ids for r in packing.best_fit_packing(spark, str(tmp_path)).collect()]
+    assert sorted(i for ids in held for i in ids) == list(range(8))
+    assert all(len({i // 2 for i in ids}) == len(ids) for ids in held)
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     bins = packing.Bins(10)
     assert [bins.place(7, 1, 0), bins.place(6, 2, 0), bins.place(3, 1, 0), bins.place(3, 4, 0)] == [0, 1, 1, 0]
