@@ -44,17 +44,23 @@ def read_turns(formatted: str) -> list[Turn]:
     return [(unescape(role), unescape(text)) for role, text in TURN.findall(formatted)]
 
 
-def locate(turns: list[Turn], template: Template) -> tuple[str, list[tuple[int, int]], bool]:
-    """The rendered turns, the span of each turn's own text, and whether the template rewrites history."""
-    done, spans, rewrites = "", [], False
+def locate(turns: list[Turn], template: Template, before: list[Turn] | None = None
+           ) -> tuple[str, list[tuple[int, int]], bool]:
+    """The rendered turns, the span of each turn's own text, and whether the template rewrites history.
+
+    Turns that go on from others are rendered after those, and what these gave is left out.  If the template rewrites
+    history, nothing can be left out, and the turns are rendered alone."""
+    before = before or []
+    done = template(before) if before else ""
+    first, spans, rewrites = len(done), [], False
     for i, (role, text) in enumerate(turns):
-        whole = template(turns[:i + 1])
+        whole = template([*before, *turns[:i + 1]])
         rewrites |= not whole.startswith(done)
-        one, other = (template([*turns[:i], (role, probe)]) for probe in "xy")
+        one, other = (template([*before, *turns[:i], (role, probe)]) for probe in "xy")
         start = len(os.path.commonprefix([one, other]))
-        spans.append((start, len(whole) - (len(one) - start - 1)))
+        spans.append((start - first, len(whole) - (len(one) - start - 1) - first))
         done = whole
-    return done, spans, rewrites
+    return template(turns) if rewrites else done[first:], spans, rewrites
 
 
 FORMATTED = ("conv_id long, part long, n_turns long, formatted string, loss array<struct<start: long, end: long>>, "
@@ -72,21 +78,22 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns) ->
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.  Turns are in order of ``turn``, equal ones in order of
     role and text; repeated rows are repeated turns.  Null roles and texts are empty, and rows without ``conv_id`` make
-    one conversation.  ``loss`` covers the assistant's texts alone; it is empty if the template rewrites history.  The
+    one conversation.  Each part is rendered after the one before it, so that together they are the whole text; a rewrite
+    of turns further back is not found.  ``loss`` covers the assistant's texts alone; it is empty if the template rewrites history.  The
     rows of a conversation lie next to each other in one partition, in order, and are read as a stream, so that a very
     long conversation needs no more memory than others."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for conv_id, rows in groupby(rows_of(batches), key=lambda row: row[0]):
-            part = 0
+            part, before = 0, []
             while some := [(role or "", text or "") for _, _, role, text in islice(rows, MAX_TURNS)]:
-                formatted, spans, rewrites = locate(some, template)
+                formatted, spans, rewrites = locate(some, template, before)
                 loss = [{"start": a, "end": b} for (role, _), (a, b) in zip(some, spans)
                         if role == LEARNED_ROLE and not rewrites]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([conv_id], pa.int64()), pa.array([part], pa.int64()), pa.array([len(some)], pa.int64()),
                      pa.array([formatted]), pa.array([loss], LOSS), pa.array([rewrites])],
                     ["conv_id", "part", "n_turns", "formatted", "loss", "rewrites"])
-                part += 1
+                part, before = part + 1, some
 
     return (turns.select("conv_id", "turn", "role", "text").repartition("conv_id")
             .sortWithinPartitions("conv_id", "turn", "role", "text").mapInArrow(write, FORMATTED))

@@ -94,6 +94,18 @@ def test_chat_round_trip_and_spans(spark):
     assert [r.formatted[s.start:s.end] for _, r in mine for s in r.loss] == [f"t{i}" for i in range(1, 300, 2)]
 
 
+def test_parts_of_a_long_conversation_are_one_text(spark):
+    # Invented turns.
+    opened = lambda turns: "<start>\n" + chat.marked_turns(turns)
+    rows = [(1, i, "assistant" if i % 2 else "user", f"t{i}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    parts = sorted(chat.format_conversations(docs, opened).collect(), key=lambda r: r.part)
+    assert len(parts) == 3 and "".join(r.formatted for r in parts) == opened([r[2:] for r in rows])
+    assert [r.formatted[s.start:s.end] for r in parts for s in r.loss] == [f"t{i}" for i in range(1, 300, 2)]
+    last_two = lambda turns: chat.marked_turns([(role, text if i >= len(turns) - 2 else "...") for i, (role, text) in enumerate(turns)])
+    assert chat.locate([("user", "c")], last_two, [("user", "a"), ("assistant", "b")])[2]
+
+
 def test_encoding_equals_the_public_library(spark):
     tiktoken = pytest.importorskip("tiktoken")
     if "TOKENIZER_DIR" not in os.environ:
