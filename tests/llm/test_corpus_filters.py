@@ -146,17 +146,19 @@ def test_stray_text_meets_every_member_of_the_large_group_in_its_bucket(spark):
 
 
 def test_similar_pages_of_one_template_are_all_found(spark):
-    """Pages share two thirds of their words, so they meet in buckets whose ends are like none of the others."""
+    """Pages are only just too unlike to be near copies, so they meet in buckets whose ends are like none of the others."""
     rng = random.Random(6)
-    template, texts = words(rng, 160), {}
+    template, texts = words(rng, 185), {}
     for page in range(150):
-        own = words(rng, 30)
-        copy = [f"{w}x" if i in (5, 15, 25) else w for i, w in enumerate(own)]
+        own = words(rng, 24)
+        copy = [f"{w}x" if i in (2, 8, 14, 20) else w for i, w in enumerate(own)]
         texts[page] = " ".join(template + own)
         texts[1000 + page * 37 % 150] = " ".join(template + copy)
+    for page in [*range(-30, 0), *range(5000, 5030)]:  # the ends of the buckets, and like nothing else
+        texts[page] = " ".join(template + words(rng, 24))
     groups = near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
     sets = {i: shingles(t) for i, t in texts.items()}
     group = {r["node"]: r["group"] for r in groups.collect()}
     similar = [(a, b) for a, b in combinations(texts, 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     assert len(similar) == 150 and [p for p in similar if group[p[0]] != group[p[1]]] == []
-    assert len(set(group.values())) == 150
+    assert len(set(group.values())) == 210
