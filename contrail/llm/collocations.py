@@ -32,15 +32,15 @@ TOP = 2000
 NO_LANGUAGE = "und"
 
 #: Words counted before a task writes a filter, and phrases to a range of quotients; both bound a task's memory.
-FILTER_WORDS, RANGE_PHRASES = 1 << 22, 1 << 21
+FILTER_WORDS, RANGE_PHRASES = 1 << 20, 1 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 PIECE_END = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 LETTER = ~(PIECE_END | np.isin(np.arange(256), list(b" \t")))
 
-BLOCK = "block long, codes binary, vocabulary array<struct<lang: string, word: string, n: long>>"
-VOCABULARY = pa.list_(pa.struct([("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())]))
+#: A block has one row with the codes of its words, and one for each code with what it means and how often it occurs.
+BLOCK = "block long, codes binary, code long, lang string, word string, n long"
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -68,25 +68,30 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
                                               [None, pa.py_buffer(places), pa.py_buffer(LOWER[data[letter]])])
 
 
+def block_of(block: int, texts: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows of a block made of (lang, text) rows.  Codes begin at 1, and a 0 stands before each piece."""
+    found = [(begin + text, first, words) for begin, data, offsets in text_runs(texts.column(1))
+             for text, first, words in [words_of(data, offsets)]]
+    langs = texts.column(0).fill_null(NO_LANGUAGE).dictionary_encode()
+    lang = np.concatenate([langs.indices.to_numpy()[text] for text, _, _ in found]).astype(np.int64)
+    first = np.flatnonzero(np.concatenate([first for _, first, _ in found]))
+    words = pa.chunked_array([words for _, _, words in found]).combine_chunks().dictionary_encode()
+    found.clear()
+    codes, pairs = pd.factorize(lang * len(words.dictionary) + words.indices.to_numpy())
+    lang, word = np.divmod(pairs, max(len(words.dictionary), 1))
+    n = len(pairs)
+    columns = [pa.array([packed(np.insert(codes.astype(np.uint32) + 1, first, 0))]), pa.array(np.arange(1, n + 1)),
+               langs.dictionary.take(pa.array(lang)).cast(pa.string()), words.dictionary.take(pa.array(word)).cast(pa.string()),
+               pa.array(np.bincount(codes, minlength=n))]
+    columns = [pa.concat_arrays([columns[0], pa.nulls(n, pa.binary())]),
+               *[pa.concat_arrays([pa.nulls(1, c.type), c]) for c in columns[1:]]]
+    return pa.RecordBatch.from_arrays([pa.array(np.full(n + 1, block)), *columns], [c.split()[0] for c in BLOCK.split(", ")])
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each batch of (lang, text): its words as codes, 0 before each piece, and what the codes from 1 mean."""
     for number, batch in enumerate(batches):
-        found = [(begin + text, first, words) for begin, data, offsets in text_runs(batch.column(1))
-                 for text, first, words in [words_of(data, offsets)]]
-        if not sum(len(text) for text, _, _ in found):
-            continue
-        langs = batch.column(0).fill_null(NO_LANGUAGE).dictionary_encode()
-        words = pa.chunked_array([w for _, _, w in found]).combine_chunks().dictionary_encode()
-        lang = langs.indices.to_numpy()[np.concatenate([text for text, _, _ in found])].astype(np.int64)
-        codes, pairs = pd.factorize(lang * len(words.dictionary) + words.indices.to_numpy())
-        lang, word = np.divmod(pairs, len(words.dictionary))
-        vocabulary = pa.StructArray.from_arrays(
-            [langs.dictionary.take(pa.array(lang)).cast(pa.string()), words.dictionary.take(pa.array(word)).cast(pa.string()),
-             pa.array(np.bincount(codes))], ["lang", "word", "n"])
-        codes = np.insert(codes.astype(np.uint32) + 1, np.flatnonzero(np.concatenate([f for _, f, _ in found])), 0)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([(TaskContext.get().partitionId() << 32) + number]), pa.array([packed(codes)]),
-             pa.ListArray.from_arrays([0, len(vocabulary)], vocabulary).cast(VOCABULARY)], ["block", "codes", "vocabulary"])
+        if batch.num_rows:
+            yield block_of((TaskContext.get().partitionId() << 32) + number, batch)
 
 
 class Filter:
@@ -219,8 +224,7 @@ def collocations(docs: DataFrame, top: int = TOP) -> DataFrame:
     path = work_dir(spark, "word_blocks")
     docs.select("lang", "text").mapInArrow(_blocks, BLOCK).write.parquet(path)
     blocks = spark.read.schema(BLOCK).parquet(path)
-    used = blocks.select("block", F.posexplode("vocabulary").alias("place", "v")).select(
-        "block", (F.col("place") + 1).alias("code"), "v.*")
+    used = blocks.where("code is not null").drop("codes")
     languages = used.groupBy("lang").agg(F.sum("n").alias("n"))
     frequent = used.groupBy("lang", "word").agg(F.sum("n").alias("a")).where(F.col("a") >= MIN_COUNT)
     words = with_position(frequent, [F.col("lang"), F.col("word")], "x").checkpoint()
@@ -228,7 +232,7 @@ def collocations(docs: DataFrame, top: int = TOP) -> DataFrame:
 
     numbers = (used.join(words.select("lang", "word", "x"), ["lang", "word"]).groupBy("block")
                .agg(F.collect_list(F.struct("code", F.col("x").alias("number"))).alias("numbers")))
-    coded = blocks.select("block", "codes").join(numbers, "block")
+    coded = blocks.where("codes is not null").select("block", "codes").join(numbers, "block")
     counts = phrase_counts(coded, Filter(int(n_words).bit_length()), 1 + 2 * n_found // RANGE_PHRASES).checkpoint()
 
     singles = words.select("x", F.lit(0).cast("long").alias("y"), F.col("word").alias("phrase"), "lang", "a")
