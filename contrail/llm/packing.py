@@ -13,7 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.membership import may_be_in
 from contrail.llm.near_duplicates import near_duplicate_groups
+from contrail.session import work_dir
 from contrail.sources.tables import read_table
 
 #: Characters in a sequence: about 2,000 tokens.
@@ -103,9 +105,22 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return pack(docs.select("doc_id", "text", "source", same.alias("cluster")), capacity)
 
 
+def with_clusters(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``docs`` with ``cluster``, null for a document that is like no other; ``groups`` has ``node`` and ``group``.
+
+    Only texts of groups with several members are joined, as the others conflict with nothing."""
+    path = work_dir(docs.sparkSession, "copy_clusters")
+    several = groups.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("group")
+    groups.join(several, "group").select("node", F.col("group").alias("cluster")).write.parquet(path)
+    clusters = docs.sparkSession.read.parquet(path)
+    rows = docs.withColumn("own_node", F.coalesce("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))))
+    rows = rows.withColumn("may_have_copies", may_be_in(clusters.select("node"), "own_node"))
+    alone = rows.where("not may_have_copies").withColumn("cluster", F.lit(None).cast("long"))
+    joined = rows.where("may_have_copies").join(clusters, F.col("own_node") == F.col("node"), "left")
+    return joined.select(*docs.columns, "cluster").unionByName(alone.select(*docs.columns, "cluster"))
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training sequences of all stored documents; near copies never share one."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    groups = near_duplicate_groups(docs).withColumnRenamed("group", "cluster")
-    node = F.coalesce("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))))
-    return pack(docs.join(groups, node == F.col("node")).select("doc_id", "text", "source", "cluster"))
+    return pack(with_clusters(docs, near_duplicate_groups(docs)))

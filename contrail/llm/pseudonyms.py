@@ -52,7 +52,7 @@ def permute(value: Column, high: Column, low: Column, key: str, kind: str) -> Co
         size = F.when(r % 2 == 0, high).otherwise(low)
         return F.struct(s["y"].alias("x"), ((s["x"] + round_value(key, kind, r, s["y"])) % size).alias("y"))
 
-    start = F.struct(F.floor(value / low).cast("long").alias("x"), (value % low).cast("long").alias("y"))
+    start = F.struct(F.call_function("div", value, low).cast("long").alias("x"), (value % low).cast("long").alias("y"))
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, step, lambda s: s["x"] * low + s["y"])
 
 

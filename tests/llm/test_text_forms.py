@@ -48,6 +48,15 @@ def test_permutation_is_one_to_one(spark):
     assert new.selectExpr("count(distinct v)", "min(v)", "max(v)").first()[:] == (319 * 229, 0, 319 * 229 - 1)
 
 
+def test_large_numbers_are_permuted_exactly(spark):
+    """Neighbours of a multiple of 10**8 beyond the whole numbers that a double holds."""
+    from pyspark.sql import functions as F
+    values = [500_000_000 * 10**8 + i for i in range(-30, 30)] + [50_000_000_099_999_999]
+    new = spark.createDataFrame([(v,) for v in values], "id long").select(
+        pseudonyms.permute(F.col("id"), F.lit(10**9), F.lit(10**8), "key", "card").alias("v"))
+    assert new.distinct().count() == len(values)
+
+
 def test_packing_holds_everything_once_without_conflicts(spark):
     rows = [(i, chr(97 + i % 26) * (i * 37 % 90), f"s{i % 5}", i % 7) for i in range(200)]
     rows += [(900, "é" * 250, "s0", 1), (901, None, None, None), (None, "xyz", "s1", None)]
@@ -138,3 +147,11 @@ def test_entropy_classes_equal_plain_counting():
         total = int(fingerprints._WEIGHT[counts].sum())
         plain.append(min(fingerprints.CLASSES - total * fingerprints.CLASSES // int(fingerprints._WEIGHT[-1]), 511))
     assert fingerprints.entropy_classes(data).tolist() == plain
+
+
+def test_documents_without_copies_have_no_cluster(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, None), (None, "x")], "doc_id long, text string")
+    groups = spark.createDataFrame([(1, 1), (2, 1), (3, 3)], "node long, group long")
+    got = sorted(map(str, packing.with_clusters(docs, groups).collect()))
+    assert got == sorted(["Row(doc_id=1, text='a', cluster=1)", *["Row(doc_id=2, text='b', cluster=1)"] * 2,
+                          "Row(doc_id=3, text=None, cluster=None)", "Row(doc_id=None, text='x', cluster=None)"])
