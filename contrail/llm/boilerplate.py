@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.session import work_dir
 from contrail.sources.tables import read_table
 
 #: A line on more than this share of a site's pages is boilerplate.
 MAX_SHARE = 0.1
 #: Fewer pages than this say nothing about a site's habits.
 MIN_PAGES = 5
-#: Pages with less than this share of text beside common lines are near copies of each other.
+#: Pages with less than this share of text beside common lines, which also lack some common line, are near copies of each
+#: other: an edit has replaced that line.
 OWN_SHARE = 0.1
 
 
@@ -41,7 +43,7 @@ def site_boilerplate(pages: DataFrame, max_share: float = MAX_SHARE, min_pages:
 
     ``pages`` has ``site`` and ``text``.  A page has a line once, however often it repeats there, and pages with the
     same lines count once.  The lines found so are counted again, now with near copies as one page too: pages are told
-    apart by their other lines, or if these are next to nothing, by one of the common lines.  The array holds at most
+    apart by their other lines, or if these are next to nothing and a common line is missing, by one of the common lines.  The array holds at most
     (mean lines of a page / ``max_share``) keys, whatever the size of the site."""
     lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
     keyed = F.transform(lines, lambda x: F.struct(line_key(x).alias("key"), F.length(F.trim(x)).alias("n")))
@@ -51,9 +53,11 @@ def site_boilerplate(pages: DataFrame, max_share: float = MAX_SHARE, min_pages:
     common = common_lines(pages, max_share, min_pages).withColumnRenamed("site", "c_site")
     chars = lambda x: F.aggregate(x, F.lit(0).cast("long"), lambda n, line: n + line["n"])
     own = F.filter("all", lambda x: ~F.array_contains("drop", x["key"]))
+    own_page = (chars("own") >= OWN_SHARE * F.col("n")) | (F.size("lines") == F.col("n_common"))
     again = (pages.join(common, F.col("site").eqNullSafe(F.col("c_site")))
-             .select("site", F.array_intersect("lines", "drop").alias("lines"), own.alias("own"), chars("all").alias("n"))
-             .select("site", "lines", F.when(chars("own") >= OWN_SHARE * F.col("n"), F.xxhash64("own.key"))
+             .select("site", F.array_intersect("lines", "drop").alias("lines"), own.alias("own"), chars("all").alias("n"),
+                     F.size("drop").alias("n_common"))
+             .select("site", "lines", F.when(own_page, F.xxhash64("own.key"))
                      .otherwise(F.array_min("lines")).alias("page")))
     return common_lines(again, max_share, min_pages)
 
@@ -64,7 +68,9 @@ def without_boilerplate(docs: DataFrame, site: str = "source", max_share: float
 
     No row is lost: a text of boilerplate alone becomes empty, and a null text stays null.  Rows with a null site
     count as one site.  Blank lines stay.  Repeated rows count as one page."""
-    boilerplate = site_boilerplate(docs.select(F.col(site).alias("site"), "text"), max_share, min_pages)
+    path = work_dir(docs.sparkSession, "boilerplate")  # a file has a known size, so a small table goes to the texts
+    site_boilerplate(docs.select(F.col(site).alias("site"), "text"), max_share, min_pages).write.parquet(path)
+    boilerplate = docs.sparkSession.read.parquet(path)
     rows = docs.select(F.struct("*").alias("doc"), F.col(site).alias("own_site"))
     joined = rows.join(boilerplate, F.col("own_site").eqNullSafe(F.col("site")), "left")
     lines = F.split("doc.text", "\n")

@@ -88,7 +88,9 @@ def learn_thresholds(measured: DataFrame) -> DataFrame:
         upper = F.kll_sketch_get_quantile_double(k, F.lit(0.75))
         return middle + F.greatest(F.lit(SHARES[k]), SPREADS * (upper - middle))
 
-    return picked.select("lang", "source", F.struct(*[limit(k).alias(k) for k in SHARES]).alias("limits"))
+    path = work_dir(measured.sparkSession, "thresholds")  # a file has a known size, so a small table goes to the texts
+    picked.select("lang", "source", F.struct(*[limit(k).alias(k) for k in SHARES]).alias("limits")).write.parquet(path)
+    return measured.sparkSession.read.parquet(path)
 
 
 def judge(measured: DataFrame, thresholds: DataFrame) -> DataFrame:

@@ -55,6 +55,14 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert got[300] == ("Menu\nx", 0) and got[301] == (None, 0) and got[302] == ("", 0)
 
 
+@pytest.mark.parametrize("own_words", [1, 40])
+def test_menus_of_thin_pages_are_boilerplate(spark, own_words):
+    menu = "\n".join(f"menu entry {i}" for i in range(30))
+    rows = [(i, f"{menu}\n{f'own{i} ' * own_words}", "en", "a") for i in range(200)]
+    got = boilerplate.without_boilerplate(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.n_dropped for r in got} == {30} and all(r.doc.text == f"own{r.doc.doc_id} " * own_words for r in got)
+
+
 def test_copies_of_a_page_are_not_boilerplate(spark):
     page = [f"line {i} of a page that was copied" for i in range(30)]
     rows = [(i, "\n".join(["Menu", *page]), "en", "a") for i in range(20)]
