@@ -71,6 +71,13 @@ xml_records AS (
 XML_TO_DELAY_RECORDS_SQL = _XML_RECORDS_SQL + "\nSELECT * FROM xml_records"
 
 
+def xml_delivery_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, record_tag: str = "rec") -> DataFrame:
+    """Per XML delay file, whether it is well-formed, its records and those with unusable numbers, stored as a table."""
+    out_dir = out_dir or work_dir(spark, "xml_delivery_report")
+    formats.xml_report(read_table(spark, data_dir, "delay_xml"), record_tag).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def delay_records_to_sequence(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               codec: str | None = "org.apache.hadoop.io.compress.DefaultCodec") -> DataFrame:
     """Store the XML-derived records as SequenceFile pairs (key ``file:position``,

@@ -6,9 +6,14 @@ inferred from the files."""
 from __future__ import annotations
 
 import json
+import re
+from xml.etree import ElementTree
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.functions.columns import strict_int, to_line, zero_pad
 
@@ -51,12 +56,51 @@ def read_xml_records(spark: SparkSession, path: str) -> DataFrame:
     return back.select("source_file", *XML_FIELDS)
 
 
+#: Elements of a record that hold whole numbers.
+XML_NUMBERS = ["year", "month", "date", "dayofweek", "depdelay", "arrdelay"]
+
+
+def _root_of(document: str | None) -> ElementTree.Element | None:
+    """The root of a document that is well-formed from its first to its last sign, else none."""
+    try:
+        return None if document is None else ElementTree.fromstring(document)
+    except ElementTree.ParseError:
+        return None
+
+
+@F.arrow_udf(T.BooleanType())
+def well_formed(documents: pa.Array) -> pa.Array:
+    """Whether a whole document is well-formed; Spark's own parser stops at the end of the root."""
+    return pa.array([_root_of(d) is not None for d in documents.to_pylist()], pa.bool_())
+
+
+def xml_report(docs: DataFrame, record_tag: str = XML_ROW) -> DataFrame:
+    """Per document (``file_name``, ``content``): whether it is well-formed, its record elements directly under the root,
+    and how many of these lack a number.
+
+    The number is missing if an element of ``XML_NUMBERS`` is absent or not a sign and digits; of a repeated element the
+    first counts.  A document that is not well-formed has no records."""
+    number = re.compile(r"\s*[+-]?[0-9]+\s*").fullmatch
+
+    def counts(document: str | None) -> tuple[bool, int, int]:
+        root = _root_of(document)
+        records = [] if root is None else [e for e in root if e.tag == record_tag]
+        text = lambda e: "" if e is None else "".join(e.itertext())
+        return root is not None, len(records), sum(not all(number(text(r.find(n))) for n in XML_NUMBERS) for r in records)
+
+    @F.pandas_udf("well_formed boolean, records long, bad_numbers long")
+    def counted(documents: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([counts(d) for d in documents], columns=["well_formed", "records", "bad_numbers"])
+
+    return docs.select("file_name", counted("content").alias("found")).select("file_name", "found.*")
+
+
 def _parsed_documents(docs: DataFrame, name: str, content: str, row_tag: str) -> DataFrame:
-    """``file_name``, the array ``records`` and ``broken`` (the text of a document that is not well-formed)."""
-    schema = f"`{row_tag}` array<struct<{XML_TEXT_FIELDS}>>, broken string"
-    options = {"columnNameOfCorruptRecord": "broken", "ignoreSurroundingSpaces": "true"}
-    return (docs.select(F.col(name).alias("file_name"), F.from_xml(content, schema, options).alias("doc"))
-            .select("file_name", F.col(f"doc.`{row_tag}`").alias("records"), "doc.broken"))
+    """``file_name``, ``content`` and the array ``records`` of each well-formed document."""
+    options = {"ignoreSurroundingSpaces": "true"}
+    return (docs.where(well_formed(content)).select(
+        F.col(name).alias("file_name"), F.from_xml(content, f"`{row_tag}` array<struct<{XML_TEXT_FIELDS}>>", options).alias("doc"))
+        .select("file_name", F.col(f"doc.`{row_tag}`").alias("records")))
 
 
 def parse_xml_documents(docs: DataFrame, name: str = "file_name", content: str = "content",
@@ -67,20 +111,19 @@ def parse_xml_documents(docs: DataFrame, name: str = "file_name", content: str =
     A document that is not well-formed gives no records (see
     :func:`malformed_xml_documents`).  Values are decoded and trimmed; a number
     that is not sign-and-digits (``'7.0'``) is null, and so is empty text."""
-    recs = (_parsed_documents(docs, name, content, row_tag).where("broken is null")
+    recs = (_parsed_documents(docs, name, content, row_tag)
             .select("file_name", F.posexplode("records").alias("position", "r")))
     value = lambda c: F.trim(F.col(f"r.{c}"))
     return recs.select(
         "file_name", F.col("position").cast("long").alias("position"),
-        *[strict_int(value(c)).alias(c) for c in ["year", "month", "date", "dayofweek", "depdelay", "arrdelay"]],
+        *[strict_int(value(c)).alias(c) for c in XML_NUMBERS],
         *[F.when(value(c) != "", value(c)).alias(c) for c in ["origin", "destination", "carrier"]])
 
 
-def malformed_xml_documents(docs: DataFrame, name: str = "file_name", content: str = "content",
-                            row_tag: str = XML_ROW) -> DataFrame:
+def malformed_xml_documents(docs: DataFrame, name: str = "file_name", content: str = "content") -> DataFrame:
     """``file_name`` and ``bytes`` of the documents that are not well-formed."""
-    return _parsed_documents(docs, name, content, row_tag).where("broken is not null").select(
-        "file_name", F.octet_length("broken").cast("long").alias("bytes"))
+    return docs.where(~well_formed(content)).select(
+        F.col(name).alias("file_name"), F.octet_length(content).cast("long").alias("bytes"))
 
 
 # --- SequenceFile -------------------------------------------------------------

@@ -52,11 +52,27 @@ def test_only_well_formed_xml_gives_records(spark):
              "<rec>\n  <key>50</key><month>04</month><depdelay>7.0</depdelay><origin> A&amp;B </origin>"
              "<remark>x &lt; y</remark></rec></recs>")
     cut = "<recs><rec><year>2021</year></rec><rec><key>99</key><year>20"
-    docs = spark.createDataFrame([("a.xml", whole), ("cut.xml", cut)], "file_name string, content string")
+    more = {f"more{i}.xml": whole + end for i, end in enumerate([" text", "<recs/>", "<", "&amp;"])}
+    docs = spark.createDataFrame([("a.xml", whole + "\n<!-- the end -->\n"), ("cut.xml", cut), *more.items()],
+                                 "file_name string, content string")
     rows = [tuple(r) for r in formats.parse_xml_documents(docs).orderBy("position").collect()]
     assert rows == [("a.xml", 0, 2021, None, None, None, 7, -3, None, None, None),
                     ("a.xml", 1, None, 4, None, None, None, None, "A&B", None, None)]
-    assert [tuple(r) for r in formats.malformed_xml_documents(docs).collect()] == [("cut.xml", len(cut))]
+    broken = {"cut.xml": len(cut)} | {name: len(text) for name, text in more.items()}
+    assert dict(tuple(r) for r in formats.malformed_xml_documents(docs).collect()) == broken
+    report = {r.file_name: tuple(r)[1:] for r in formats.xml_report(docs).collect()}
+    assert report == {"a.xml": (True, 2, 2)} | {name: (False, 0, 0) for name in broken}
+
+
+def test_numbers_of_xml_records_are_checked(spark):
+    # Made-up records: a good one, a repeated element whose first value counts, a number with a point, and one nested deeper.
+    numbers = "<year> 2021\n</year><month>+4</month><date>05</date><dayofweek>1</dayofweek><depdelay>-3</depdelay>"
+    good = f"<r>{numbers}<arrdelay>&#49;</arrdelay></r>"
+    rows = [("a", f"<x>{good}<r>{numbers}<arrdelay/><arrdelay>1</arrdelay></r><R/><y>{good}</y></x>"),
+            ("b", f"<any>{good}{good.replace('05', '5.0')}</any>"), ("c", "<r/>"), ("d", ""), ("e", None)]
+    docs = spark.createDataFrame(rows, "file_name string, content string")
+    got = {r.file_name: tuple(r)[1:] for r in formats.xml_report(docs, "r").collect()}
+    assert got == {"a": (True, 2, 1), "b": (True, 2, 1), "c": (True, 0, 0), "d": (False, 0, 0), "e": (False, 0, 0)}
 
 
 def _zip(entries):
