@@ -7,13 +7,16 @@ rows are in."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.plans.common import CLASSIFIED_LINES_SQL, raw_lines
+from contrail.plans.common import CLASSIFIED_LINES_SQL, FLIGHTS_SQL, raw_lines
+from contrail.plans.fleet_jobs import TIMELINE_SQL
 from contrail.session import work_dir
 from contrail.sources import formats
 from contrail.sources.tables import stream_path
-from contrail.streaming import ingest, merge
+from contrail.streaming import aircraft, ingest, merge
 
 
 def streaming_flight_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -31,6 +34,52 @@ def streaming_monthly_punctuality(spark: SparkSession, data_dir: str, out_dir: s
     return ingest.read_monthly_punctuality(spark, root)
 
 
+def streaming_aircraft_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                 files_per_batch: int | None = None) -> DataFrame:
+    """Keep a current table of where each aircraft was last flown to, whatever the order in which lines arrive."""
+    root = out_dir or work_dir(spark, "streaming_aircraft_positions")
+    ingest.stream_flight_lines(spark, stream_path(data_dir, "flight_lines"), root, files_per_batch, aircraft.update_positions)
+    return aircraft.read_positions(spark, root)
+
+
+STREAMING_AIRCRAFT_POSITIONS_SQL = FLIGHTS_SQL + """
+SELECT tail_number, CASE WHEN NOT diverted THEN dest END AS airport, year, month, day_of_month, crs_dep_time, carrier,
+       flight_number, source_file, byte_offset
+FROM flights WHERE NOT cancelled AND tail_number IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY tail_number ORDER BY year DESC, month DESC, day_of_month DESC,
+                           crs_dep_time DESC NULLS LAST, source_file DESC, byte_offset DESC) = 1"""
+
+
+def streaming_aircraft_rotations(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_lateness_hours: int = 48,
+                                 break_hours: int = 6, files_per_batch: int | None = None) -> DataFrame:
+    """Group each aircraft's streamed fleet flights into rotations split by long breaks.
+
+    Flights received more than ``max_lateness_hours`` after their scheduled departure are stored apart, in a table ``late``
+    beside the ``rotations`` of each run."""
+    root = out_dir or work_dir(spark, "streaming_aircraft_rotations")
+    ingest.stream_flight_lines(spark, stream_path(data_dir, "fleet_lines"), root, files_per_batch)
+    path = f"{root}/run-{uuid.uuid4().hex[:12]}"
+    aircraft.write_rotations(spark, root, path, max_lateness_hours, break_hours)
+    return spark.read.parquet(f"{path}/rotations")
+
+
+STREAMING_AIRCRAFT_ROTATIONS_SQL = TIMELINE_SQL + """,
+timely AS (
+  SELECT *, sched_dep - lag(sched_dep) OVER w < INTERVAL 6 HOUR AS goes_on
+  FROM timeline WHERE NOT cancelled AND tail_number IS NOT NULL AND sched_dep IS NOT NULL
+    AND first_ingested_at <= sched_dep + INTERVAL 48 HOUR
+  WINDOW w AS (PARTITION BY tail_number ORDER BY sched_dep, source_file, byte_offset)
+),
+numbered AS (
+  SELECT *, count_if(goes_on IS NOT TRUE) OVER (PARTITION BY tail_number ORDER BY sched_dep, source_file, byte_offset) AS n
+  FROM timely
+)
+SELECT tail_number, min(sched_dep) AS first_dep, max(sched_dep) AS last_dep, count(*) AS flights,
+       first(origin ORDER BY sched_dep, source_file, byte_offset) AS start_airport,
+       last(CASE WHEN NOT diverted THEN dest END ORDER BY sched_dep, source_file, byte_offset) AS end_airport
+FROM numbered GROUP BY tail_number, n"""
+
+
 def streaming_dedupe_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drop repeated deliveries of raw lines as they stream in."""
     root = out_dir or work_dir(spark, "streaming_dedupe_lines")

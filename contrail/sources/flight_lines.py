@@ -142,6 +142,15 @@ def parse_flights(lines: DataFrame) -> DataFrame:
         "ingested_at", "first_ingested_at")
 
 
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Every line but blanks and headers with its ``status``, its typed columns, and ``line`` if it is not valid.
+
+    For jobs that store valid and invalid lines alike, so that each line is parsed once."""
+    used = classify_lines(lines).where(F.col("status").isin(VALID, SHORT, BAD_DATE))
+    return used.select(*KEY, *parsed_columns(F.col("fields")), "ingested_at", "status",
+                       F.when(F.col("status") != VALID, F.col("line")).alias("line"))
+
+
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Lines that are neither blank, nor headers, nor valid, once per key, with
     the reason (short or bad_date) and the original line."""

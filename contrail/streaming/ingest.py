@@ -5,18 +5,21 @@ dynamic partition overwrite.  Replaying a batch (after a restart, or applying
 the same delivery again) rewrites exactly those partitions, so a replay can
 never add a row twice.  New flights are found with an anti-join against what
 earlier batches stored: the stored table is the de-duplication state, pruned
-to the flight's year and month, rather than an ever-growing state store.
+to the batch's source files, rather than an ever-growing state store.
 
 Layout under a root folder:
 
 * ``flights/year=/month=/batch=`` - the flight table, one row per (file, offset)
 * ``superseded/batch=``            - stored copies replaced by an earlier delivery
 * ``quarantine/batch=``            - invalid lines with their reason
+* ``positions/batch=``           - where the aircraft of each batch were last flown to
 * ``month_counts/batch=``          - punctuality counts of the flights each batch added
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,27 +44,13 @@ def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def flight_months(flights: DataFrame) -> list[tuple[int, int]]:
-    """The distinct (year, month) pairs of a batch of flights: at most one per
-    calendar month, so a small list whatever the batch size."""
-    return [(r["year"], r["month"]) for r in flights.select("year", "month").distinct().collect()]
-
-
 def stored_keys(spark: SparkSession, path: str, schema: str, batch: DataFrame) -> DataFrame:
-    """Stored rows of the year/month partitions that ``batch`` touches.
-
-    The months are turned into a literal filter, so the Parquet scan prunes
-    every other partition at planning time: the cost of finding repeats grows
-    with the months a batch touches, not with the size of the stored table."""
-    stored = _stored(spark, path, schema)
-    months = flight_months(batch)
-    if not months:
-        return stored.where(F.lit(False))
-    cond = None
-    for y, m in months:
-        one = (F.col("year") == y) & (F.col("month") == m)
-        cond = one if cond is None else cond | one
-    return stored.where(cond)
+    """Stored rows of the source files that ``batch`` may repeat.
+
+    A line is known by its file and offset alone, as a later delivery may change anything else, its month included.
+    Stored files are sorted by ``source_file``, so the range of names lets the Parquet scan skip most of the table."""
+    span = batch.agg(F.min("source_file").alias("first"), F.max("source_file").alias("last")).first()
+    return _stored(spark, path, schema).where(F.col("source_file").between(span["first"], span["last"]))
 
 
 def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
@@ -81,9 +70,9 @@ def add_flights(flights: DataFrame, path: str) -> None:
     Rows are grouped by month before the write, and Spark splits large months,
     so the number of files follows the size of the data."""
     flights = flights.checkpoint()
-    stored = stored_keys(flights.sparkSession, path, FLIGHT_TABLE_SCHEMA, flights).select("year", "month", *KEY)
-    (flights.join(stored, ["year", "month", *KEY], "left_anti").select(flights.columns)
-     .hint("rebalance", "year", "month").sortWithinPartitions("year", "month")
+    stored = stored_keys(flights.sparkSession, path, FLIGHT_TABLE_SCHEMA, flights).select(*KEY)
+    (flights.join(stored, KEY, "left_anti").select(flights.columns)
+     .hint("rebalance", "year", "month").sortWithinPartitions("year", "month", "source_file")
      .write.mode("append").partitionBy("year", "month").parquet(path))
 
 
@@ -93,7 +82,8 @@ def add_quarantined(lines: DataFrame, path: str) -> None:
     lines.join(stored.select(*KEY), KEY, "left_anti").write.mode("append").parquet(path)
 
 
-SUPERSEDED_SCHEMA = "year int, month int, source_file string, byte_offset bigint, old_batch bigint, batch bigint"
+SUPERSEDED_SCHEMA = "source_file string, byte_offset bigint, tail_number string, old_batch bigint, batch bigint"
+QUARANTINE_SCHEMA = "source_file string, byte_offset bigint, line string, reason string, batch bigint"
 
 
 def apply_flight_batch(lines: DataFrame, batch_id: int, root: str) -> DataFrame:
@@ -101,53 +91,62 @@ def apply_flight_batch(lines: DataFrame, batch_id: int, root: str) -> DataFrame:
 
     A flight whose (file, offset) an earlier batch stored with the same or an
     earlier receipt time is left alone, so a repeat delivered later creates no
-    second row and does not change the first.  If a batch brings an earlier
+    second row and does not change the first, whatever it says.  If a batch brings an earlier
     delivery of a stored flight (arrival out of order), that copy is stored and
-    the later one is listed in ``superseded``, which readers skip; the flight
-    still counts once.  Returns the flights this batch added for the first time."""
+    the later one is listed in ``superseded``, which readers skip; the month counts
+    take it back.  An invalid line is stored once.  Returns the flights this batch
+    added for the first time."""
     spark = lines.sparkSession
-    flights_path, counts_path = f"{root}/flights", f"{root}/month_counts"
-    parsed = fl.parse_flights(lines).checkpoint(eager=True)
-    stored = stored_keys(spark, flights_path, FLIGHT_TABLE_SCHEMA, parsed).where(F.col("batch") != batch_id)
-    earliest = stored.groupBy("year", "month", *KEY).agg(
-        F.min_by("batch", "first_ingested_at").alias("old_batch"),
-        F.min("first_ingested_at").alias("stored_first"))
     batch = F.lit(batch_id).cast("long")
-    matched = parsed.join(earliest, ["year", "month", *KEY], "left").checkpoint(eager=True)
-    new = matched.where(F.col("stored_first").isNull())
+    typed = fl.typed_lines(lines).checkpoint()
+    valid = typed.where(F.col("status") == fl.VALID).drop("status", "line")
+    parsed = fl.first_delivery(valid).withColumnRenamed("ingested_at", "first_ingested_at")
+    stored = stored_keys(spark, f"{root}/flights", FLIGHT_TABLE_SCHEMA, typed).where(F.col("batch") != batch_id)
+    old = F.struct("month", "arr_delay", "dep_delay", "cancelled", "diverted", "tail_number", F.col("batch").alias("old_batch"))
+    earliest = stored.groupBy(*KEY).agg(F.min_by(old, "first_ingested_at").alias("old"),
+                                        F.min("first_ingested_at").alias("stored_first"))
+    matched = parsed.join(earliest, KEY, "left").checkpoint()
+    new = matched.where(F.col("stored_first").isNull()).drop("old", "stored_first")
     earlier = matched.where(F.col("first_ingested_at") < F.col("stored_first"))
-    keep = new.unionByName(earlier).drop("old_batch", "stored_first").withColumn("batch", batch)
-    _write_batch(keep.sortWithinPartitions("year", "month"), flights_path, ["year", "month", "batch"])
-    _write_batch(earlier.select("year", "month", *KEY, "old_batch").withColumn("batch", batch),
-                 f"{root}/superseded", ["batch"])
-    _write_batch(fl.quarantined_lines(lines).withColumn("batch", batch), f"{root}/quarantine", ["batch"])
-    first_time = new.drop("old_batch", "stored_first")
-    counts = aggregates.punctuality_counts(first_time, F.col("month")).withColumn("batch", batch)
-    _write_batch(counts.coalesce(1), counts_path, ["batch"])
-    return first_time
+    keep = new.unionByName(earlier.drop("old", "stored_first"))
+    _write_batch(keep.withColumn("batch", batch).sortWithinPartitions("year", "month", "source_file"), f"{root}/flights",
+                 ["year", "month", "batch"])
+    _write_batch(earlier.select(*KEY, "old.tail_number", "old.old_batch").withColumn("batch", batch), f"{root}/superseded",
+                 ["batch"])
+
+    known = stored_keys(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, typed).where(F.col("batch") != batch_id)
+    bad = (typed.where(F.col("status") != fl.VALID).groupBy(*KEY)
+           .agg(F.min_by(F.struct("line", F.col("status").alias("reason")), "ingested_at").alias("first")))
+    _write_batch(bad.join(known, KEY, "left_anti").select(*KEY, "first.*").withColumn("batch", batch), f"{root}/quarantine",
+                 ["batch"])
+
+    added = aggregates.punctuality_counts(keep, "month")
+    taken_back = aggregates.punctuality_counts(earlier.select("old.*"), "month")
+    names = ["total", *aggregates.PUNCTUALITY_SHARES]
+    counts = added.unionByName(taken_back.select("month", *[(-F.col(c)).alias(c) for c in names]))
+    _write_batch(counts.withColumn("batch", batch).coalesce(1), f"{root}/month_counts", ["batch"])
+    return new
 
 
 def read_flight_table(spark: SparkSession, root: str) -> DataFrame:
     """The flight table stored under ``root``, columns in schema order; copies
     replaced by an earlier delivery are skipped."""
-    t = spark.read.parquet(f"{root}/flights")
-    gone = _stored(spark, f"{root}/superseded", SUPERSEDED_SCHEMA).select(
-        "year", "month", *KEY, F.col("old_batch").alias("batch"))
-    t = t.join(gone, ["year", "month", *KEY, "batch"], "left_anti")
-    return t.select(*KEY, *[F.col(c).cast("int").alias(c) if c in ("year", "month") else F.col(c)
-                            for c in fl.FLIGHT_COLUMNS], "first_ingested_at")
+    t = _stored(spark, f"{root}/flights", FLIGHT_TABLE_SCHEMA)
+    gone = _stored(spark, f"{root}/superseded", SUPERSEDED_SCHEMA).select(*KEY, F.col("old_batch").alias("batch"))
+    return t.join(gone, [*KEY, "batch"], "left_anti").select(*KEY, *fl.FLIGHT_COLUMNS, "first_ingested_at")
 
 
 def read_monthly_punctuality(spark: SparkSession, root: str) -> DataFrame:
     """Monthly punctuality from the per-batch counts stored under ``root``."""
     counts = spark.read.parquet(f"{root}/month_counts").where(F.col("month").isNotNull())
     summed = counts.groupBy("month").agg(*[F.sum(c).alias(c) for c in ["total"] + aggregates.PUNCTUALITY_SHARES])
-    return aggregates.shares_from_counts(summed.withColumn("month", F.lpad(F.col("month").cast("string"), 2, "0")),
+    return aggregates.shares_from_counts(summed.where("total > 0").withColumn("month", F.lpad(F.col("month").cast("string"), 2, "0")),
                                          "month")
 
 
-def _line_stream(spark: SparkSession, source: str) -> DataFrame:
-    return spark.readStream.schema(fl.RAW_LINE_SCHEMA).parquet(source)
+def _line_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    stream = spark.readStream.schema(fl.RAW_LINE_SCHEMA)
+    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(source)
 
 
 def run_until_caught_up(writer, checkpoint: str):
@@ -158,11 +157,19 @@ def run_until_caught_up(writer, checkpoint: str):
     return query
 
 
-def stream_flight_lines(spark: SparkSession, source: str, root: str) -> None:
+def stream_flight_lines(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None,
+                        then: Callable[[SparkSession, int, str], None] | None = None) -> None:
     """Continuously ingest landed lines from ``source`` into the tables under
-    ``root``; progress is checkpointed in ``root/_checkpoint``."""
-    writer = _line_stream(spark, source).writeStream.foreachBatch(
-        lambda batch, batch_id: apply_flight_batch(batch, batch_id, root))
+    ``root``; progress is checkpointed in ``root/_checkpoint``.
+
+    ``files_per_batch`` limits a batch, so that a backlog is worked off in steps.  ``then`` gets (session, batch id,
+    ``root``) after each batch, to keep tables that follow from the flights up to date."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        apply_flight_batch(batch, batch_id, root)
+        if then:
+            then(batch.sparkSession, batch_id, root)
+
+    writer = _line_stream(spark, source, files_per_batch).writeStream.foreachBatch(step)
     run_until_caught_up(writer, f"{root}/_checkpoint")
 
 

@@ -96,9 +96,9 @@ def apply_punctuality_deliveries(lines: DataFrame, root: str) -> None:
     flights = fl.parse_flights(arrived).withColumnRenamed("first_ingested_at", "delivery").checkpoint()
     counted = stored_keys(spark, f"{root}/counted", COUNTED_SCHEMA, flights).join(
         applied.withColumnRenamed("ingested_at", "delivery"), "delivery", "left_semi")
-    new = flights.join(counted.select("year", "month", *KEY), ["year", "month", *KEY], "left_anti").checkpoint()
+    new = flights.join(counted.select(*KEY), KEY, "left_anti").checkpoint()
     (new.select(*KEY, "delivery", "year", "month").hint("rebalance", "year", "month")
-     .write.mode("append").partitionBy("year", "month").parquet(f"{root}/counted"))
+     .sortWithinPartitions("year", "month", "source_file").write.mode("append").partitionBy("year", "month").parquet(f"{root}/counted"))
     counts = aggregates.punctuality_counts(new, "delivery", "month")
     (waiting.withColumnRenamed("ingested_at", "delivery").join(counts, "delivery", "left")
      .select(*[c.split()[0] for c in COUNTS_SCHEMA.split(", ")])

@@ -9,12 +9,14 @@ from contrail.operators import aggregates
 from contrail.plans import conversion_jobs, flight_reports, streaming_jobs as sj
 from contrail.plans.common import raw_lines
 from contrail.sources.flight_lines import parse_flights
-from contrail.streaming import ingest, merge
+from contrail.streaming import aircraft, ingest, merge
 from tests.conftest import assert_same, normalise
 
 CASES = [
     ("streaming_flight_ingest", flight_reports.FLIGHT_TABLE_SQL, ["flight_lines"]),
     ("streaming_monthly_punctuality", flight_reports.MONTHLY_PUNCTUALITY_SQL, ["flight_lines"]),
+    ("streaming_aircraft_positions", sj.STREAMING_AIRCRAFT_POSITIONS_SQL, ["flight_lines"]),
+    ("streaming_aircraft_rotations", sj.STREAMING_AIRCRAFT_ROTATIONS_SQL, ["fleet_lines"]),
     ("streaming_dedupe_lines", sj.STREAMING_DEDUPE_LINES_SQL, ["flight_lines"]),
     ("hourly_ingest_counts", sj.HOURLY_INGEST_COUNTS_SQL, ["flight_lines"]),
     ("streaming_xml_ingest", conversion_jobs.XML_TO_DELAY_RECORDS_SQL, ["delay_xml"]),
@@ -93,3 +95,58 @@ def test_out_of_order_batches_keep_the_earliest_delivery(spark, small_dir, scrat
     assert added == len(list(expected.elements()))
     punctuality = normalise([tuple(r) for r in ingest.read_monthly_punctuality(spark, scratch).collect()])
     assert punctuality == normalise([tuple(r) for r in flight_reports.monthly_punctuality(spark, small_dir).collect()])
+
+
+def made_up_line(month, day, tail, dest, dep_delay=0, diverted=0, dep_time=900):
+    return (f"2023,{month},{day},1,{dep_time},{dep_time},1000,1000,C1,7,{tail},60,60,50,0,{dep_delay},AAA,{dest},300,5,5,0,,"
+            f"{diverted},0,0,0,0,0")
+
+
+def landed(spark, rows):
+    """Made-up lines as (file, offset, line, day of receipt)."""
+    return spark.createDataFrame([(f"landing/ontime/2023/{f}", o, line, f"2023-06-{day:02d} 00:00:00") for f, o, line, day in rows],
+                                 "source_file string, byte_offset long, line string, t string").select(
+        "source_file", "byte_offset", "line", F.col("t").cast("timestamp").alias("ingested_at"))
+
+
+def test_flight_counts_once_when_a_later_delivery_changes_its_month(spark, scratch):
+    first = landed(spark, [("03/a.csv", 0, made_up_line(3, 1, "T1", "BBB"), 1), ("03/a.csv", 99, "bad,line", 1)])
+    later = landed(spark, [("03/a.csv", 0, made_up_line(4, 1, "T1", "CCC", 9), 2), ("03/a.csv", 99, "bad,line", 2)])
+    for name, parts in (("in_order", (first, later)), ("late_first", (later, first))):
+        for n, part in enumerate(parts):
+            ingest.apply_flight_batch(part, n, f"{scratch}/{name}")
+        assert [(r.month, r.dest) for r in ingest.read_flight_table(spark, f"{scratch}/{name}").collect()] == [(3, "BBB")]
+        counts = ingest.read_monthly_punctuality(spark, f"{scratch}/{name}").collect()
+        assert [(r.month, r.total, r.delayed_departures) for r in counts] == [("03", 1, 0.0)]
+        assert spark.read.parquet(f"{scratch}/{name}/quarantine").count() == 1
+    for part in (first, later):
+        ingest.add_flights(parse_flights(part), f"{scratch}/flights")
+        merge.apply_punctuality_deliveries(part, f"{scratch}/merged")
+    assert [r.month for r in spark.read.parquet(f"{scratch}/flights").collect()] == [3]
+    assert [(r.month, r.total) for r in ingest.read_monthly_punctuality(spark, f"{scratch}/merged").collect()] == [("03", 1)]
+
+
+def test_positions_follow_the_latest_flight_in_any_order(spark, scratch):
+    batches = [
+        [("03/a.csv", 0, made_up_line(3, 9, "T1", "BBB"), 5), ("03/a.csv", 1, made_up_line(3, 9, "T2", "BBB", diverted=1), 5),
+         ("03/a.csv", 2, made_up_line(3, 9, "T3", "BBB"), 5)],
+        [("03/b.csv", 0, made_up_line(3, 8, "T1", "OLD"), 6), ("03/b.csv", 1, made_up_line(3, 9, "T3", "CCC", dep_time=1200), 6)],
+        # Earlier deliveries of stored lines: T1 flew elsewhere, and the line of T2 belongs to T4.
+        [("03/a.csv", 0, made_up_line(3, 7, "T1", "DDD"), 4), ("03/a.csv", 1, made_up_line(3, 9, "T4", "EEE"), 4)],
+        [("03/a.csv", 0, made_up_line(3, 30, "T1", "ZZZ"), 9)],
+    ]
+    expected = [{"T1": "BBB", "T2": None, "T3": "BBB"}, {"T1": "BBB", "T2": None, "T3": "CCC"},
+                {"T1": "OLD", "T3": "CCC", "T4": "EEE"}, {"T1": "OLD", "T3": "CCC", "T4": "EEE"}]
+    for n, (rows, positions) in enumerate(zip(batches, expected)):
+        for _ in range(2):  # a replayed batch changes nothing
+            ingest.apply_flight_batch(landed(spark, rows), n, scratch)
+            aircraft.update_positions(spark, n, scratch)
+        assert {r.tail_number: r.airport for r in aircraft.read_positions(spark, scratch).collect()} == positions
+
+
+def test_streamed_files_give_one_result_across_restarts(spark, odd_dir, scratch):
+    lines = spark.read.parquet(f"{odd_dir}/fleet_lines.parquet")
+    for n in range(3):  # files land between the runs, two of them in one batch each
+        lines.where(F.pmod(F.xxhash64("line"), F.lit(3)) == n).coalesce(1).write.parquet(f"{scratch}/in/fleet_lines.parquet-{n}")
+        got = sj.streaming_aircraft_rotations(spark, f"{scratch}/in", f"{scratch}/out", files_per_batch=1)
+    assert_same(got, sj.STREAMING_AIRCRAFT_ROTATIONS_SQL, odd_dir, ["fleet_lines"])
