@@ -339,3 +339,14 @@ def carrier_on_time_trend(flights: DataFrame) -> DataFrame:
     return monthly.join(before, ["carrier", "year", "month"], "left").select(
         "carrier", "year", "month", "flights", "on_time_share", "prior_share",
         (F.col("on_time_share") - F.col("prior_share")).alias("change"))
+
+
+def delay_cube(flights: DataFrame) -> DataFrame:
+    """Flights and delays by carrier, origin and month (years pooled), with every subtotal, from one pass.
+
+    ``all_carriers``, ``all_origins`` and ``all_months`` tell a subtotal from the group of flights without the code."""
+    arr = int_or(F.col("arr_delay"), 0)
+    return flights.cube("carrier", "origin", "month").agg(
+        *[(F.grouping(c) == 1).alias(f"all_{c}s") for c in ("carrier", "origin", "month")],
+        F.count(F.lit(1)).alias("flights"), F.count_if(int_or(F.col("dep_delay"), 0) > 0).alias("late_departures"),
+        F.count_if(arr > 0).alias("late_arrivals"), F.sum(arr.cast("long")).alias("arr_delay_minutes"))

@@ -15,7 +15,6 @@ from contrail.operators.flights import delay_records
 from contrail.plans.common import DELAY_RECORDS_SQL, FLIGHTS_SQL, flights
 from contrail.session import work_dir
 from contrail.sources import archives, downloads, formats
-from contrail.sources.flight_lines import VALID, parse_line_column
 from contrail.sources.tables import read_table
 
 
@@ -159,16 +158,7 @@ def archives_to_entries(spark: SparkSession, data_dir: str, out_dir: str | None
 def archive_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid flight lines found in the archives' ``.csv`` entries, parsed with the
     landed-file rules; ``line_no`` is 1-based within the entry."""
-    expanded = archives.entries(archives.expand_archives(read_table(spark, data_dir, "delay_archives")))
-    csv = expanded.where(F.lower(F.col("entry_name")).endswith(".csv"))
-    lines = csv.select("archive_name", "entry_name",
-                       F.posexplode(F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1)).alias("pos", "line"))
-    status, columns = parse_line_column(F.col("line"))
-    parsed = lines.select("archive_name", "entry_name", (F.col("pos") + 1).cast("long").alias("line_no"),
-                          status.alias("status"), *columns)
-    return parsed.where(F.col("status") == VALID).select(
-        "archive_name", "entry_name", "line_no", "year", "month", "day_of_month", "day_of_week", "dep_delay",
-        "arr_delay", "origin", "dest", "carrier", "flight_number", "cancelled", "diverted")
+    return archives.flight_lines(archives.expand_archives(read_table(spark, data_dir, "delay_archives")))
 
 
 def download_plan(spark: SparkSession, data_dir: str, present: Iterable[str] = ()) -> DataFrame:

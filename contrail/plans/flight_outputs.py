@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import from_na, strict_int, to_line, zero_pad
-from contrail.operators import aggregates, ordering, sets
+from contrail.operators import aggregates, clustering, ordering, sets
 from contrail.operators.flights import DELAY_RECORD_COLUMNS, FLIGHT_ID, delay_records
 from contrail.plans.common import CLASSIFIED_LINES_SQL, DELAY_RECORDS_SQL, FLIGHTS_SQL, flights, raw_lines
 from contrail.session import work_dir
@@ -339,3 +339,10 @@ def read_delay_lines(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 READ_DELAY_LINES_SQL = DELAY_RECORDS_SQL + "\nSELECT * FROM delay_records"
+
+
+def clustered_flight_store(spark: SparkSession, data_dir: str, out_dir: str | None = None, files: int = 64) -> DataFrame:
+    """Store the flights so that a filter on origin, month or carrier opens few files; returns what each filter costs."""
+    out_dir = out_dir or work_dir(spark, "clustered_flight_store")
+    clustering.write_clustered(flights(spark, data_dir), f"{out_dir}/flights", files)
+    return clustering.filter_costs(spark, f"{out_dir}/flights")

@@ -527,3 +527,15 @@ SELECT source_file, ingested_at, since AS previous_ingested_at, count_if(new.lin
        count_if(new.line <> old.line)::BIGINT AS changed, count_if(old.line IS NULL)::BIGINT AS added,
        count_if(new.line IS NULL)::BIGINT AS removed
 FROM new FULL JOIN old USING (source_file, ingested_at, since, byte_offset) GROUP BY 1, 2, 3"""
+
+
+def delay_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights and delays by carrier, origin airport and month with every subtotal."""
+    return aggregates.delay_cube(flights(spark, data_dir))
+
+
+DELAY_CUBE_SQL = FLIGHTS_SQL + """
+SELECT carrier, origin, month, grouping(carrier) = 1 AS all_carriers, grouping(origin) = 1 AS all_origins,
+       grouping(month) = 1 AS all_months, count(*) AS flights, count_if(coalesce(dep_delay, 0) > 0) AS late_departures,
+       count_if(coalesce(arr_delay, 0) > 0) AS late_arrivals, sum(coalesce(arr_delay, 0))::BIGINT AS arr_delay_minutes
+FROM flights GROUP BY CUBE (carrier, origin, month)"""

@@ -119,6 +119,14 @@ def streaming_xml_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{root}/records")
 
 
+def streaming_archive_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             files_per_batch: int | None = None) -> DataFrame:
+    """Ingest the flight lines of zip archives as the archives land, each archive once."""
+    root = out_dir or work_dir(spark, "streaming_archive_ingest")
+    ingest.stream_archives(spark, stream_path(data_dir, "delay_archives"), root, files_per_batch)
+    return ingest.read_archived_lines(spark, root)
+
+
 def merge_flight_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert every delivery of landed lines into a target
     keyed by file and offset; returns first and last receipt and deliveries."""

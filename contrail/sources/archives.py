@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.sources.flight_lines import VALID, parse_line_column
+
 ENTRY_SCHEMA = "archive_name string, entry_name string, size bigint, content binary, error string"
 
+#: What :func:`flight_lines` returns.
+LINE_SCHEMA = ("archive_name string, entry_name string, line_no bigint, year int, month int, day_of_month int, day_of_week int, "
+               "dep_delay int, arr_delay int, origin string, dest string, carrier string, flight_number int, cancelled boolean, "
+               "diverted boolean")
+
 
 def expand_archives(archives: DataFrame, name: str = "archive_name", content: str = "content") -> DataFrame:
     """One row per file entry of every archive (directories skipped), plus one
@@ -49,3 +56,14 @@ def entries(expanded: DataFrame) -> DataFrame:
 
 def unreadable(expanded: DataFrame) -> DataFrame:
     return expanded.where(F.col("error").isNotNull()).select("archive_name", "error")
+
+
+def flight_lines(expanded: DataFrame) -> DataFrame:
+    """The valid flight lines in the ``.csv`` entries of expanded archives, with their 1-based number in the entry."""
+    csv = entries(expanded).where(F.lower(F.col("entry_name")).endswith(".csv"))
+    lines = csv.select("archive_name", "entry_name",
+                       F.posexplode(F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1)).alias("pos", "line"))
+    status, columns = parse_line_column(F.col("line"))
+    parsed = lines.select("archive_name", "entry_name", (F.col("pos") + 1).cast("long").alias("line_no"),
+                          status.alias("status"), *columns)
+    return parsed.where(F.col("status") == VALID).select(*[c.split()[0] for c in LINE_SCHEMA.split(", ")])

@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import aggregates
+from contrail.sources import archives
 from contrail.sources import flight_lines as fl
 
 KEY = ["source_file", "byte_offset"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -39,7 +40,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A stored table read with its known schema (partition columns included),
     so an empty or not yet written table reads as no rows."""
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
@@ -173,6 +174,26 @@ def stream_flight_lines(spark: SparkSession, source: str, root: str, files_per_b
     run_until_caught_up(writer, f"{root}/_checkpoint")
 
 
+def stream_archives(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> None:
+    """Continuously store the flight lines of arriving zip archives in ``root/lines``, and unreadable archives with their
+    error in ``root/unreadable``.  Each batch of archives is expanded once and only replaces its own rows."""
+    stream = spark.readStream.schema("archive_name string, content binary")
+    stream = stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        number = F.lit(batch_id).cast("long")
+        expanded = archives.expand_archives(batch).checkpoint()
+        _write_batch(archives.flight_lines(expanded).withColumn("batch", number), f"{root}/lines", ["batch"])
+        _write_batch(archives.unreadable(expanded).withColumn("batch", number), f"{root}/unreadable", ["batch"])
+
+    run_until_caught_up(stream.parquet(source).writeStream.foreachBatch(write), f"{root}/_checkpoint")
+
+
+def read_archived_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The flight lines of all archives ingested under ``root``."""
+    return _stored(spark, f"{root}/lines", f"{archives.LINE_SCHEMA}, batch bigint").drop("batch")
+
+
 def stream_distinct_deliveries(spark: SparkSession, source: str, root: str) -> None:
     """Stream raw lines, dropping exact repeats of (file, offset, delivery time)
     with checkpointed de-duplication state, into an append-only delivery log."""
