@@ -31,8 +31,10 @@ PART_PERCENT = 50
 TOP = 2000
 NO_LANGUAGE = "und"
 
+#: Text in a block, about.
+BLOCK_BYTES = 1 << 22
 #: Words counted before a task writes a filter, and phrases to a range of quotients; both bound a task's memory.
-FILTER_WORDS, RANGE_PHRASES = 1 << 20, 1 << 20
+FILTER_WORDS, RANGE_PHRASES = 1 << 18, 1 << 19
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -89,9 +91,13 @@ def block_of(block: int, texts: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, batch in enumerate(batches):
-        if batch.num_rows:
-            yield block_of((TaskContext.get().partitionId() << 32) + number, batch)
+    block = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        rows = max(1, batch.num_rows * BLOCK_BYTES // max(batch.nbytes, 1))
+        for first in range(0, batch.num_rows, rows):
+            yield block_of(block, batch.slice(first, rows))
+            block += 1
+            pa.default_memory_pool().release_unused()
 
 
 class Filter:
@@ -139,6 +145,13 @@ def phrases_of(words: np.ndarray) -> np.ndarray:
                      np.concatenate([np.zeros(len(first), np.uint64), words[second + 2]])])
 
 
+def parts_of(words: np.ndarray, size: int) -> list[np.ndarray]:
+    """``words``, which end with a 0, in parts of about ``size`` that end with one too, so that no phrase is cut."""
+    ends = np.flatnonzero(words == 0) + 1
+    cuts = ends[np.searchsorted(ends, np.arange(size, len(words), size))]
+    return np.split(words, np.unique(cuts[cuts < len(words)]))
+
+
 def phrase_counts(coded: DataFrame, filters: Filter, ranges: int) -> DataFrame:
     """``x``, ``y``, ``z`` (0 for a phrase of two) and ``n`` of the phrases found ``MIN_COUNT`` times or more.
 
@@ -161,9 +174,10 @@ def phrase_counts(coded: DataFrame, filters: Filter, ranges: int) -> DataFrame:
                 codes, pairs = unpacked(codes.as_py(), np.uint32), pairs.values
                 numbers = np.zeros(int(codes.max()) + 1, np.uint64)
                 numbers[pairs.field("code").to_numpy()] = pairs.field("number").to_numpy()
-                held.append(np.append(numbers[codes], np.uint64(0)))
-                if sum(map(len, held)) >= FILTER_WORDS:
-                    yield filter_of_held()
+                for part in parts_of(np.append(numbers[codes], np.uint64(0)), FILTER_WORDS):
+                    held.append(part)
+                    if sum(map(len, held)) >= FILTER_WORDS:
+                        yield filter_of_held()
         if held:
             yield filter_of_held()
 

@@ -128,6 +128,14 @@ def test_collocations_equal_brute_force(spark):
     assert collocations.collocations(table.limit(0)).count() == collocations.collocations(table.where("lang = 'fr'")).count() == 0
 
 
+def test_parts_keep_phrases_whole():
+    words = np.random.default_rng(11).integers(0, 4, 1000).astype(np.uint64)
+    words[300:420], words[-1] = 5, 0
+    parts = collocations.parts_of(words, 50)
+    assert (np.concatenate(parts) == words).all() and len(parts) > 10 and all(len(p) and p[-1] == 0 for p in parts)
+    assert collocations.parts_of(words[-1:], 50)[0].tolist() == [0]
+
+
 @pytest.mark.parametrize("bits", [4, 21, 22, 32])
 def test_filters_lose_nothing(bits):
     rng = np.random.default_rng(bits)
