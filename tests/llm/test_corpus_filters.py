@@ -86,6 +86,33 @@ def test_later_copies_of_passages_go(spark):
     assert got[5].text == second.replace(passage.upper(), "") and got[None].text == ""
 
 
+def test_passages_equal_brute_force(spark):
+    """Made-up documents with copied passages inside lines, whole copied lines, copies and odd texts."""
+    rng = random.Random(12)
+    shared = [words(rng, n) for n in (23, 29, 60, 90, 400)]
+    docs = []
+    for i in range(60):  # own words carry the number, so that no copy goes on by chance
+        parts = [[f"{word}{i}" for word in words(rng, rng.randint(1, 40))] for _ in range(4)]
+        docs.append(" ".join(" ".join(p) for part in parts for p in (part, rng.choice(shared + [[]]))))
+    line = " ".join(words(rng, 16))
+    docs += [docs[3], f"One\n{line}\nTwo", f"three\n{line.upper()}\nfour", "", " \n", "one", "one", " ".join(shared[4] * 200)]
+    earlier, expected = set(), []
+    for text in docs:
+        w = text.lower().split()
+        runs = [tuple(w[i:i + 16]) for i in range(len(w) - 15)]
+        covered = {i + j for i, run in enumerate(runs) if run in earlier for j in range(16)}
+        earlier |= set(runs)
+        expected.append([word for i, word in enumerate(text.split()) if i not in covered])
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").repartition(5)
+    got = {r.doc_id: r for r in passages.without_known_passages(table).collect()}
+    assert [got[i].text.split() for i in range(len(docs))] == expected
+    for i, text in enumerate(docs):
+        for span in reversed(got[i].removed):
+            text = text[:span.start] + text[span.start + span.length:]
+        assert text == got[i].text
+    assert passages.without_known_passages(table.limit(0)).collect() == []
+
+
 @pytest.mark.parametrize("weights", [(1.0, 1.0), (0.3, 2.5)])
 def test_darts_estimate_weighted_similarity(weights):
     rng, n, size = np.random.default_rng(3), 60, 2000
