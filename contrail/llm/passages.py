@@ -184,7 +184,7 @@ def without_known_passages(docs: DataFrame) -> DataFrame:
     last = F.lit((1 << 63) - 1)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                         F.coalesce("doc_id", last).alias("node"))
-    found = (texts.select("node", "text").mapInArrow(_digests, "node long, units array<long>").checkpoint()
+    found = (texts.select("node", "text").mapInArrow(_digests, "node long, units array<long>")
              .select("node", F.explode(F.array_distinct("units")).alias("unit")))
     keepers = (found.groupBy("unit").agg(F.min("node").alias("keeper"), F.max("node").alias("other"))
                .where("keeper < other").select("unit", "keeper").checkpoint())
