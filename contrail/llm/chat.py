@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
-#: A longer conversation is rendered in parts of so many turns, which bounds memory and the cost of the prefixes.
+#: A longer conversation gives a row for each so many turns.
 MAX_TURNS = 128
 LEARNED_ROLE = "assistant"
 
@@ -73,15 +73,18 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def format_conversations(turns: DataFrame, template: Template = marked_turns) -> DataFrame:
+def format_conversations(turns: DataFrame, template: Template = marked_turns, looks_back: int | None = None) -> DataFrame:
     """One row per conversation, or per ``MAX_TURNS`` turns of a long one, with the text and the learned spans.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.  Turns are in order of ``turn``, equal ones in order of
     role and text; repeated rows are repeated turns.  Null roles and texts are empty, and rows without ``conv_id`` make
-    one conversation.  Each part is rendered after the one before it, so that together they are the whole text; a rewrite
-    of turns further back is not found.  ``loss`` covers the assistant's texts alone; it is empty if the template rewrites history.  The
-    rows of a conversation lie next to each other in one partition, in order, and are read as a stream, so that a very
-    long conversation needs no more memory than others."""
+    one conversation; an empty table gives no rows.  Each part is rendered after all turns before it, so that together they
+    are the whole text.  ``loss`` covers the assistant's texts alone; it is empty if the template rewrites history.
+
+    The time for that grows with the square of a conversation's length.  If it is known how many earlier turns the template
+    looks at when it writes a turn, give that as ``looks_back``: then only these are rendered again and kept in memory, and
+    a very long conversation costs no more per turn than others.  The rows of a conversation lie next to each other in one
+    partition, in order, and are read as a stream."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for conv_id, rows in groupby(rows_of(batches), key=lambda row: row[0]):
             part, before = 0, []
@@ -93,7 +96,9 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns) ->
                     [pa.array([conv_id], pa.int64()), pa.array([part], pa.int64()), pa.array([len(some)], pa.int64()),
                      pa.array([formatted]), pa.array([loss], LOSS), pa.array([rewrites])],
                     ["conv_id", "part", "n_turns", "formatted", "loss", "rewrites"])
-                part, before = part + 1, some
+                part, before = part + 1, [*before, *some]
+                if looks_back is not None:
+                    before = before[max(0, len(before) - looks_back):]
 
     return (turns.select("conv_id", "turn", "role", "text").repartition("conv_id")
             .sortWithinPartitions("conv_id", "turn", "role", "text").mapInArrow(write, FORMATTED))
@@ -118,7 +123,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
                 "conv_id": conv_id, "n_turns": n_turns, "turns_sha256": all_turns.hexdigest(), "loss_chars": n_loss,
                 "loss_sha256": learned.hexdigest(), "formatted_chars": n_chars}], DIGESTS)
 
-    return format_conversations(turns).select("conv_id", "formatted", "loss").mapInArrow(
+    return format_conversations(turns, looks_back=0).select("conv_id", "formatted", "loss").mapInArrow(
         read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
 
 

@@ -111,6 +111,11 @@ def test_parts_of_a_long_conversation_are_one_text(spark):
     parts = sorted(chat.format_conversations(docs, opened).collect(), key=lambda r: r.part)
     assert len(parts) == 3 and "".join(r.formatted for r in parts) == opened([r[2:] for r in rows])
     assert [r.formatted[s.start:s.end] for r in parts for s in r.loss] == [f"t{i}" for i in range(1, 300, 2)]
+    numbered = lambda turns: "".join(f"{i} of the talk: {text}\n" for i, (_, text) in enumerate(turns))
+    parts = sorted(chat.format_conversations(docs, numbered).collect(), key=lambda r: r.part)
+    assert "".join(r.formatted for r in parts) == numbered([r[2:] for r in rows]) and not any(r.rewrites for r in parts)
+    alone, after_all = (chat.format_conversations(docs, looks_back=n).orderBy("part").collect() for n in (0, None))
+    assert alone == after_all and chat.format_conversations(docs.limit(0)).collect() == []
     last_two = lambda turns: chat.marked_turns([(role, text if i >= len(turns) - 2 else "...") for i, (role, text) in enumerate(turns)])
     assert chat.locate([("user", "c")], last_two, [("user", "a"), ("assistant", "b")])[2]
 
