@@ -14,8 +14,8 @@ def shortest_hops(edges: DataFrame, source: str) -> DataFrame:
     removed with an anti-join, and each new node keeps the smallest
     ``path + [predecessor]``.  Since every frontier path is already the smallest
     shortest path to its node, that minimum is the smallest shortest path, element
-    by element.  Each level is checkpointed to cut the lineage, and only the
-    emptiness of the new frontier returns to the driver.
+    by element.  Each level checkpoints its new nodes alone, which cuts the lineage,
+    and only the emptiness of the new frontier returns to the driver.
 
     ``path`` lists the nodes from the source up to, not including, the node;
     unreachable nodes get null hops and path."""
@@ -37,7 +37,7 @@ def shortest_hops(edges: DataFrame, source: str) -> DataFrame:
                .checkpoint(eager=True))
         if new.isEmpty():
             break
-        reached = reached.unionByName(new).checkpoint(eager=True)
+        reached = reached.unionByName(new)
         frontier = new
     return nodes.join(reached, "node", "left").select("node", F.col("hops").cast("int"), "path")
 
