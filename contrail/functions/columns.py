@@ -91,6 +91,11 @@ def join_key(col: Column) -> Column:
     return F.lower(trim_blank(col))
 
 
+def folded_code(col: Column) -> Column:
+    """A code without outer white space, upper-cased; null if nothing is left."""
+    return F.nullif(F.upper(F.regexp_replace(col, r"\A\s+|\s+\z", "")), F.lit(""))
+
+
 def display_name(col: Column) -> Column:
     """A description trimmed of spaces and tabs and upper-cased."""
     return F.upper(trim_blank(col))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # The nine fields of a course-selection record, in line order.
@@ -55,18 +55,44 @@ def latest_user_profile(lines: DataFrame) -> DataFrame:
     return best.select("uid", *[F.col(f"p.{c}").alias(c) for c in profile], "records")
 
 
-def courses_taken_together(lines: DataFrame) -> DataFrame:
-    """Pairs of courses with common users, and ``lift``: how many times more users they share than by chance.
+def taken_courses(lines: DataFrame) -> DataFrame:
+    """Each user's courses, every course once, however often it was selected."""
+    return valid_records(lines).select("uid", "course_id").distinct()
 
-    A user has a course once, however often it was selected, so even a shared account gives no more pairs than the
-    catalogue has."""
-    taken = valid_records(lines).select("uid", "course_id").distinct()
-    size = taken.groupBy("course_id").agg(F.count(F.lit(1)).alias("users"))
-    total = taken.select("uid").distinct().agg(F.count(F.lit(1)).alias("total"))
+
+def common_users(taken: DataFrame) -> DataFrame:
+    """Users of each pair of courses that have any in common, ``course_a`` before ``course_b``.
+
+    A user has a course once, so even a shared account gives no more pairs than the catalogue has."""
     a, b = (taken.select("uid", F.col("course_id").alias(c)) for c in ("course_a", "course_b"))
-    pairs = a.join(b, "uid").where("course_a < course_b").groupBy("course_a", "course_b").agg(
+    return a.join(b, "uid").where("course_a < course_b").groupBy("course_a", "course_b").agg(
         F.count(F.lit(1)).alias("users"))
-    return (pairs.join(size.toDF("course_a", "users_a"), "course_a").join(size.toDF("course_b", "users_b"), "course_b")
-            .join(total, F.lit(True))
+
+
+def courses_taken_together(lines: DataFrame) -> DataFrame:
+    """Pairs of courses with common users, and ``lift``: how many times more users they share than by chance."""
+    taken = taken_courses(lines)
+    size = taken.groupBy("course_id").agg(F.count(F.lit(1)).alias("users"))
+    total = taken.select("uid").distinct().agg(F.count(F.lit(1)).alias("total"))
+    return (common_users(taken).join(size.toDF("course_a", "users_a"), "course_a")
+            .join(size.toDF("course_b", "users_b"), "course_b").join(total, F.lit(True))
             .select("course_a", "course_b", "users", "users_a", "users_b",
                     (F.col("users").cast("double") * F.col("total") / (F.col("users_a") * F.col("users_b"))).alias("lift")))
+
+
+def course_suggestions(lines: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` best courses that each user lacks, ranked from 1.
+
+    A course scores the users it has in common with each course of the user, summed up; equal scores go by course id.
+    Users with the same courses get the same suggestions, so these are worked out once per set of courses."""
+    taken = taken_courses(lines)
+    half = common_users(taken)
+    pairs = half.unionByName(half.select(F.col("course_b").alias("course_a"), F.col("course_a").alias("course_b"), "users"))
+    users = taken.groupBy("uid").agg(F.array_sort(F.collect_list("course_id")).alias("courses"))
+    sets = users.groupBy("courses").agg(F.min("uid").alias("set_id"))
+    scores = (sets.select("set_id", "courses", F.explode("courses").alias("course_a")).join(pairs, "course_a")
+              .where(~F.array_contains("courses", F.col("course_b")))
+              .groupBy("set_id", F.col("course_b").alias("course_id")).agg(F.sum("users").alias("score")))
+    best = Window.partitionBy("set_id").orderBy(F.col("score").desc(), "course_id")
+    ranked = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    return users.join(sets, "courses").join(ranked, "set_id").select("uid", "rank", "course_id", "score")

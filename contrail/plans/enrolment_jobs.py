@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.functions.columns import strip_commas
+from contrail.functions.columns import folded_code, strip_commas
 from contrail.operators import enrolment
 from contrail.session import work_dir
 from contrail.sources import catalog
@@ -71,10 +71,8 @@ FROM (SELECT string_split(line, ',') AS f FROM enrolment_lines)"""
 def clean_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One airport row per normalised code (trimmed, upper-cased), with the
     greatest comma-free name ('' if none) and the smallest coordinates."""
-    airports = read_table(spark, data_dir, "airports")
-    code = F.upper(F.regexp_replace(F.col("iata"), r"\A\s+|\s+\z", ""))
     return (
-        airports.withColumn("code", code).where(F.col("code") != "")
+        read_table(spark, data_dir, "airports").withColumn("code", folded_code(F.col("iata"))).where("code is not null")
         .groupBy(F.col("code").alias("iata"))
         .agg(F.count(F.lit(1)).alias("rows"),
              F.coalesce(F.max(strip_commas(F.trim(F.col("airport")))), F.lit("")).alias("airport"),
@@ -101,3 +99,18 @@ SELECT a.course AS course_a, b.course AS course_b, count(*) AS users, any_value(
        count(*)::DOUBLE * (SELECT count(DISTINCT uid) FROM taken) / (any_value(sa.users) * any_value(sb.users)) AS lift
 FROM taken a JOIN taken b ON a.uid = b.uid AND a.course < b.course
 JOIN size sa ON sa.course = a.course JOIN size sb ON sb.course = b.course GROUP BY 1, 2"""
+
+
+def course_suggestions(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """For every user the courses that users with the same courses chose most."""
+    return enrolment.course_suggestions(_lines(spark, data_dir), n)
+
+
+COURSE_SUGGESTIONS_SQL = _VALID_SQL + """,
+taken AS (SELECT DISTINCT f[1] AS uid, f[8] AS course FROM recs),
+pairs AS (SELECT a.course AS own, b.course AS other, count(*) AS users
+          FROM taken a JOIN taken b ON a.uid = b.uid AND a.course <> b.course GROUP BY 1, 2),
+scores AS (SELECT t.uid, p.other AS course_id, sum(p.users)::BIGINT AS score FROM taken t JOIN pairs p ON p.own = t.course
+           WHERE NOT EXISTS (SELECT 1 FROM taken h WHERE h.uid = t.uid AND h.course = p.other) GROUP BY 1, 2)
+SELECT uid, row_number() OVER (PARTITION BY uid ORDER BY score DESC, course_id)::INTEGER AS rank, course_id, score
+FROM scores QUALIFY rank <= 5"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import from_na, strict_int, to_line, zero_pad
-from contrail.operators import aggregates, clustering, ordering, sets
+from contrail.operators import aggregates, clustering, ordering, sets, warehouse
 from contrail.operators.flights import DELAY_RECORD_COLUMNS, FLIGHT_ID, delay_records
 from contrail.plans.common import CLASSIFIED_LINES_SQL, DELAY_RECORDS_SQL, FLIGHTS_SQL, flights, raw_lines
 from contrail.session import work_dir
@@ -346,3 +346,27 @@ def clustered_flight_store(spark: SparkSession, data_dir: str, out_dir: str | No
     out_dir = out_dir or work_dir(spark, "clustered_flight_store")
     clustering.write_clustered(flights(spark, data_dir), f"{out_dir}/flights", files)
     return clustering.filter_costs(spark, f"{out_dir}/flights")
+
+
+def flight_warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load flights, airports and carriers as tables linked by keys that later loads keep.
+
+    Run it again with the same ``out_dir`` to add what is new."""
+    out_dir = out_dir or work_dir(spark, "flight_warehouse")
+    warehouse.load_warehouse(flights(spark, data_dir), read_table(spark, data_dir, "airports"),
+                             read_table(spark, data_dir, "carriers"), out_dir)
+    return warehouse.read_linked_flights(spark, out_dir)
+
+
+_FOLDED_SQL = "nullif(upper(regexp_replace({0}, '^\\s+|\\s+$', '', 'g')), '')"
+
+# The linked flights without their keys, whose numbers are free.
+LINKED_FLIGHTS_SQL = FLIGHTS_SQL + f""",
+an AS (SELECT {_FOLDED_SQL.format('iata')} AS code, max(replace(trim(airport), ',', '')) AS name FROM airports GROUP BY 1),
+cn AS (SELECT {_FOLDED_SQL.format('code')} AS folded, max(upper(regexp_replace(description, '^[ \\t]+|[ \\t]+$', '', 'g'))) AS name
+       FROM carriers GROUP BY 1)
+SELECT source_file, byte_offset, {_FOLDED_SQL.format('f.origin')} AS origin, coalesce(o.name, '') AS origin_name,
+       {_FOLDED_SQL.format('f.dest')} AS dest, coalesce(d.name, '') AS dest_name,
+       {_FOLDED_SQL.format('f.carrier')} AS carrier, coalesce(c.name, 'UNKNOWN') AS carrier_name
+FROM flights f LEFT JOIN an o ON o.code = {_FOLDED_SQL.format('f.origin')}
+LEFT JOIN an d ON d.code = {_FOLDED_SQL.format('f.dest')} LEFT JOIN cn c ON c.folded = {_FOLDED_SQL.format('f.carrier')}"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.operators import fleet
-from contrail.streaming.ingest import (FLIGHT_TABLE_SCHEMA, KEY, SUPERSEDED_SCHEMA, _stored, _write_batch,
+from contrail.streaming.ingest import (FLIGHT_TABLE_SCHEMA, KEY, SUPERSEDED_SCHEMA, read_stored, _write_batch,
                                        read_flight_table)
 
 DATE = ["year", "month", "day_of_month", "crs_dep_time"]
@@ -38,9 +38,9 @@ def update_positions(spark: SparkSession, batch_id: int, root: str) -> None:
 
     A position changes only for a later flight, so old flights that arrive late change nothing.  If the batch replaced a
     stored flight by an earlier delivery of its line, that flight's aircraft is looked up again in the flight table."""
-    stored = _stored(spark, f"{root}/positions", POSITION_SCHEMA).where(F.col("batch") < batch_id)
-    added = last_positions(_stored(spark, f"{root}/flights", FLIGHT_TABLE_SCHEMA).where(F.col("batch") == batch_id)).checkpoint()
-    again = (_stored(spark, f"{root}/superseded", SUPERSEDED_SCHEMA)
+    stored = read_stored(spark, f"{root}/positions", POSITION_SCHEMA).where(F.col("batch") < batch_id)
+    added = last_positions(read_stored(spark, f"{root}/flights", FLIGHT_TABLE_SCHEMA).where(F.col("batch") == batch_id)).checkpoint()
+    again = (read_stored(spark, f"{root}/superseded", SUPERSEDED_SCHEMA)
              .where((F.col("batch") == batch_id) & F.col("tail_number").isNotNull()).select("tail_number").distinct().checkpoint())
     before = current_positions(stored).join(added, "tail_number", "left_semi")
     changed = latest(added.unionByName(before))
@@ -52,7 +52,7 @@ def update_positions(spark: SparkSession, batch_id: int, root: str) -> None:
 
 def read_positions(spark: SparkSession, root: str) -> DataFrame:
     """Where each aircraft was last flown to."""
-    return current_positions(_stored(spark, f"{root}/positions", POSITION_SCHEMA))
+    return current_positions(read_stored(spark, f"{root}/positions", POSITION_SCHEMA))
 
 
 def late_flights(timed: DataFrame, max_lateness_hours: int) -> DataFrame:

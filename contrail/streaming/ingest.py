@@ -37,7 +37,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A stored table read with its known schema (partition columns included),
     so an empty or not yet written table reads as no rows."""
     if path_exists(spark, path):
@@ -51,7 +51,7 @@ def stored_keys(spark: SparkSession, path: str, schema: str, batch: DataFrame) -
     A line is known by its file and offset alone, as a later delivery may change anything else, its month included.
     Stored files are sorted by ``source_file``, so the range of names lets the Parquet scan skip most of the table."""
     span = batch.agg(F.min("source_file").alias("first"), F.max("source_file").alias("last")).first()
-    return _stored(spark, path, schema).where(F.col("source_file").between(span["first"], span["last"]))
+    return read_stored(spark, path, schema).where(F.col("source_file").between(span["first"], span["last"]))
 
 
 def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
@@ -79,7 +79,7 @@ def add_flights(flights: DataFrame, path: str) -> None:
 
 def add_quarantined(lines: DataFrame, path: str) -> None:
     """Append the invalid lines that the table at ``path`` lacks."""
-    stored = _stored(lines.sparkSession, path, "source_file string, byte_offset bigint, line string, reason string")
+    stored = read_stored(lines.sparkSession, path, "source_file string, byte_offset bigint, line string, reason string")
     lines.join(stored.select(*KEY), KEY, "left_anti").write.mode("append").parquet(path)
 
 
@@ -132,8 +132,8 @@ def apply_flight_batch(lines: DataFrame, batch_id: int, root: str) -> DataFrame:
 def read_flight_table(spark: SparkSession, root: str) -> DataFrame:
     """The flight table stored under ``root``, columns in schema order; copies
     replaced by an earlier delivery are skipped."""
-    t = _stored(spark, f"{root}/flights", FLIGHT_TABLE_SCHEMA)
-    gone = _stored(spark, f"{root}/superseded", SUPERSEDED_SCHEMA).select(*KEY, F.col("old_batch").alias("batch"))
+    t = read_stored(spark, f"{root}/flights", FLIGHT_TABLE_SCHEMA)
+    gone = read_stored(spark, f"{root}/superseded", SUPERSEDED_SCHEMA).select(*KEY, F.col("old_batch").alias("batch"))
     return t.join(gone, [*KEY, "batch"], "left_anti").select(*KEY, *fl.FLIGHT_COLUMNS, "first_ingested_at")
 
 
@@ -191,7 +191,7 @@ def stream_archives(spark: SparkSession, source: str, root: str, files_per_batch
 
 def read_archived_lines(spark: SparkSession, root: str) -> DataFrame:
     """The flight lines of all archives ingested under ``root``."""
-    return _stored(spark, f"{root}/lines", f"{archives.LINE_SCHEMA}, batch bigint").drop("batch")
+    return read_stored(spark, f"{root}/lines", f"{archives.LINE_SCHEMA}, batch bigint").drop("batch")
 
 
 def stream_distinct_deliveries(spark: SparkSession, source: str, root: str) -> None:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from contrail.operators import aggregates
 from contrail.operators.aggregates import DELIVERY_PATTERN
 from contrail.sources import flight_lines as fl
-from contrail.streaming.ingest import KEY, _stored, _write_batch, stored_keys
+from contrail.streaming.ingest import KEY, read_stored, _write_batch, stored_keys
 
 TARGET_SCHEMA = ("source_file string, byte_offset bigint, line string, delivered array<timestamp>, "
                  "delivery_month string")
@@ -48,7 +48,7 @@ def merge_deliveries(lines: DataFrame, target: str, staging_root: str) -> None:
     incoming = incoming.checkpoint(eager=True)
     # Delivery months touched: one value per month folder, a short list.
     months = [r["delivery_month"] for r in incoming.select("delivery_month").distinct().collect()]
-    existing = _stored(spark, target, TARGET_SCHEMA).where(F.col("delivery_month").isin(months))
+    existing = read_stored(spark, target, TARGET_SCHEMA).where(F.col("delivery_month").isin(months))
     old = existing.select(*KEY, F.col("line").alias("old_line"), F.col("delivered").alias("old_delivered"),
                           F.col("delivery_month").alias("old_month"))
     merged = old.join(incoming, KEY, "full").select(
@@ -86,7 +86,7 @@ def apply_punctuality_deliveries(lines: DataFrame, root: str) -> None:
     once its counts are stored; they are written last, in one file, so a stopped run is made good by the next one.
     Lines of applied deliveries are neither parsed nor counted again."""
     spark = lines.sparkSession
-    applied = _stored(spark, f"{root}/month_counts", COUNTS_SCHEMA).select(F.col("delivery").alias("ingested_at"))
+    applied = read_stored(spark, f"{root}/month_counts", COUNTS_SCHEMA).select(F.col("delivery").alias("ingested_at"))
     waiting = lines.select("ingested_at").distinct().join(applied, "ingested_at", "left_anti").checkpoint()
     span = waiting.agg(F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last")).first()
     if span.first is None:

@@ -19,6 +19,7 @@ CASES = [
     (ej.courses_per_user, ej.COURSES_PER_USER_SQL, ["enrolment_lines"]),
     (ej.course_popularity, ej.COURSE_POPULARITY_SQL, ["enrolment_lines"]),
     (ej.latest_user_profile, ej.LATEST_USER_PROFILE_SQL, ["enrolment_lines"]),
+    (ej.course_suggestions, ej.COURSE_SUGGESTIONS_SQL, ["enrolment_lines"]),
     (ej.clean_airports, ej.CLEAN_AIRPORTS_SQL, ["airports"]),
 ]
 
@@ -88,3 +89,15 @@ def test_courses_taken_together(spark):
     lines = spark.createDataFrame([line("u", "x"), line("u", "x"), line("u", "y"), line("v", "y"), line("v", "x"),
                                    line("w", "y"), line("q", "z"), ("u,t,z",)], "line string")
     assert [tuple(r) for r in courses_taken_together(lines).collect()] == [("x", "y", 2, 2, 3, 2 * 4 / 6)]
+
+
+def test_suggestions_count_users_in_common_with_each_own_course(spark):
+    """Made-up choices: x and y share u and v, z shares only v with each, and nobody else chose what q has."""
+    from contrail.operators.enrolment import course_suggestions
+    chosen = {"u": "xxy", "v": "xyz", "w": "x", "w2": "x", "q": "p"}
+    lines = spark.createDataFrame([(f"{uid},n,,,,2021,t,{course},d",) for uid, courses in chosen.items() for course in courses]
+                                  + [("w,t,z",)], "line string")
+    got = sorted(tuple(r) for r in course_suggestions(lines).collect())
+    assert got == [("u", 1, "z", 2), ("w", 1, "y", 2), ("w", 2, "z", 1), ("w2", 1, "y", 2), ("w2", 2, "z", 1)]
+    assert [r.course_id for r in course_suggestions(lines, 1).where("uid = 'w'").collect()] == ["y"]
+    assert course_suggestions(lines.limit(0)).collect() == []
