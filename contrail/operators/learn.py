@@ -2,9 +2,8 @@
 
 * Naive Bayes: one aggregate builds the count table; queries look it up with a
   join and combine per-feature factors by class.
-* k nearest neighbours: an exact grid search.  Points are bucketed into cells;
-  each query only meets training points in its own and adjacent cells, and a
-  query whose k-th neighbour might lie outside them moves on to a coarser grid.
+* k nearest neighbours: an exact search.  Points are split into small boxes at
+  their medians, and each query only meets the points of boxes near enough.
 * Linear regression: full-batch gradient descent from its sufficient statistics
   (one pass over the data), or per-shard sequential updates averaged per pass,
   gathered in one pass over the data as well.
@@ -12,8 +11,9 @@
 
 from __future__ import annotations
 
-import itertools
+import functools
 import math
+import operator
 
 import numpy as np
 import pandas as pd
@@ -66,82 +66,92 @@ def naive_bayes(train: DataFrame, queries: DataFrame, id_cols: list[str], featur
 
 # --- k nearest neighbours ----------------------------------------------------
 
-def _squared_distance(a, b):
-    diffs = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, v: acc + v)
+def _length(parts: list) -> F.Column:
+    """The length of a vector, summed in the order of its ``parts``, so that a longer part never gives a shorter vector."""
+    return F.sqrt(functools.reduce(operator.add, [p * p for p in parts]))
+
+
+def points_near(train: DataFrame, queries: DataFrame, d: int, k: int, leaf_points: int = 250) -> tuple[DataFrame, DataFrame]:
+    """Small boxes of training points, and for each query those boxes that may hold one of its ``k`` nearest points.
+
+    ``train`` has ``t_id``, ``t_f`` (``d`` numbers) and ``t_label``, ``queries`` has ``q_id`` and ``q_f``.  Returns the points with the
+    ``path`` of their box, and rows of ``q_id``, ``q_f``, ``path`` and ``near`` (distance to the box) with ``home`` true
+    for one box that has ``k`` points, if there is any.
+
+    All points start in one box.  Level by level, boxes of more than ``leaf_points`` points are halved in every dimension
+    at their medians, so dense places get small boxes.  A query follows only boxes that are no farther than the farthest
+    corner of the best box with ``k`` points, and boxes that no query follows are dropped."""
+    axes = range(d)
+    points = train.withColumn("path", F.lit(""))
+    following = queries.select("q_id", "q_f", F.lit("").alias("parent"), F.lit(math.inf).alias("bound"))
+    settled, reached = [], []
+    while True:
+        x = [F.col("t_f")[i] for i in axes]
+        boxes = points.groupBy("path").agg(
+            F.count(F.lit(1)).alias("n"), F.array(*map(F.min, x)).alias("low"), F.array(*map(F.max, x)).alias("high"),
+            F.array(*[F.percentile_approx(v, 0.5) for v in x]).alias("median")).withColumn(
+            "parent", F.expr(f"left(path, greatest(length(path) - {d}, 0))")).checkpoint()
+        low, high, q = ([F.col(c)[i] for i in axes] for c in ("low", "high", "q_f"))
+        near = _length([F.greatest(low[i] - q[i], q[i] - high[i], F.lit(0.0)) for i in axes])
+        far = _length([F.greatest(F.abs(q[i] - low[i]), F.abs(q[i] - high[i])) for i in axes])
+        own = Window.partitionBy("q_id")
+        enough = F.when(F.col("n") >= k, F.col("far"))
+        followed = (following.join(boxes, "parent").select("q_id", "q_f", "path", "n", "bound", near.alias("near"), far.alias("far"))
+                    .withColumn("bound", F.least("bound", F.min(enough).over(own)))
+                    .where("near <= bound").checkpoint())
+        leaf = F.col("n") <= max(leaf_points, k)
+        reached.append(followed.where(leaf).select("q_id", "q_f", "path", "near", enough.alias("far")))
+        # A value above the cut goes to the upper half; the cut lies below the highest value, so no half is empty.
+        middle = [(low[i] + high[i]) / 2 for i in axes]
+        cut = F.array(*[F.when(F.col("median")[i] < high[i], F.col("median")[i]).when(middle[i] < high[i], middle[i])
+                        .otherwise(low[i]) for i in axes])
+        kept = boxes.join(followed.select("path").distinct(), "path").select("path", leaf.alias("leaf"), cut.alias("cut"))
+        dealt = points.join(kept, "path").checkpoint()
+        settled.append(dealt.where("leaf").select(points.columns))
+        halves = [F.when(F.col("t_f")[i] > F.col("cut")[i], "1").otherwise("0") for i in axes]
+        points = dealt.where("not leaf").withColumn("path", F.concat("path", *halves)).select(points.columns)
+        following = followed.where(~leaf).select("q_id", "q_f", F.col("path").alias("parent"), "bound")
+        if points.isEmpty():
+            break
+    first = Window.partitionBy("q_id").orderBy(F.col("far").asc_nulls_last(), "path")
+    found = functools.reduce(DataFrame.unionByName, reached).withColumn(
+        "home", (F.row_number().over(first) == 1) & F.col("far").isNotNull())
+    return functools.reduce(DataFrame.unionByName, settled), found.drop("far").checkpoint()
 
 
 def knn_classify(train: DataFrame, queries: DataFrame, k: int = 3, id_col: str = "point_id",
-                 features: str = "features", label: str = "label", per_cell: float = 4.0,
-                 growth: float = 2.0) -> DataFrame:
+                 features: str = "features", label: str = "label", leaf_points: int = 250) -> DataFrame:
     """Majority label of the ``k`` nearest training points (Euclidean; ties by
     smaller id) for each query, ties between labels by smallest label, with the
     number of neighbours carrying it.
 
-    Exact search on a grid: training points go into cells of side ``h``; a
-    query is compared with the points of the 3^d cells around its own.  Every
-    training point within distance ``h`` of the query lies in those cells, so
-    when the k-th candidate is within ``h`` the answer is exact.  Other queries
-    repeat on a grid ``growth`` times coarser, until the cells span the data.
-    The first ``h`` puts about ``per_cell`` training points in a cell of the box
-    that holds all but the outermost hundredths, so a far outlier does not make
-    the cells coarse.  Of points in the same place only the ``k`` with the least
-    ids can be neighbours, and only they are kept."""
-    first = train.select(F.size(features).alias("d")).first()
-    if first is None:
-        return queries.select(id_col, F.lit(None).cast("string").alias("label"), F.lit(None).cast("int").alias("votes"))
-    d = first["d"]
-    # The box holds queries as well as training points, so that once a cell is
-    # as wide as the box every training point is adjacent to every query.
-    both = train.select(features).unionByName(queries.select(features))
-    bounds = both.agg(*[F.min(F.col(features)[i]).alias(f"lo{i}") for i in range(d)],
-                      *[F.max(F.col(features)[i]).alias(f"hi{i}") for i in range(d)]).first()
+    Exact search in two steps over small boxes of points (:func:`points_near`): the
+    nearest points of a query's home box say how far its neighbours can lie, and
+    only boxes within that distance are searched.  Of points in the same place only
+    the ``k`` with the least ids can be neighbours, and only they are kept."""
     place = Window.partitionBy(features).orderBy(id_col)
-    train = train.withColumn("nth", F.row_number().over(place)).where(F.col("nth") <= k).checkpoint()
-    usual = train.agg(F.count(F.lit(1)).alias("n"), *[
-        F.percentile_approx(F.col(features)[i], [0.01, 0.99]).alias(f"usual{i}") for i in range(d)]).first()
-    lo = [bounds[f"lo{i}"] for i in range(d)]
-    span = [max(bounds[f"hi{i}"] - bounds[f"lo{i}"], 1e-9) for i in range(d)]
-    sides = [max(usual[f"usual{i}"][1] - usual[f"usual{i}"][0], 1e-6 * span[i]) for i in range(d)]
-    h = (math.prod(sides) * per_cell / usual["n"]) ** (1.0 / d)
-    diameter = math.sqrt(sum(s * s for s in span))
-    # The 3^d cell offsets of a cell and its neighbours.
-    offsets = F.array(*[F.array(*[F.lit(x) for x in o]) for o in itertools.product([-1, 0, 1], repeat=d)])
-    train = train.select(F.col(id_col).alias("t_id"), F.col(features).alias("t_f"), F.col(label).alias("t_label"))
-    pending = queries.select(F.col(id_col).alias("q_id"), F.col(features).alias("q_f"))
-    found = []
-    while True:
-        last = h >= diameter
-        cell = lambda col: F.array(*[F.floor((col[i] - F.lit(lo[i])) / F.lit(h)).cast("long") for i in range(d)])
-        t_cells = train.withColumn("cell", cell(F.col("t_f")))
-        q_cells = pending.select("q_id", "q_f", cell(F.col("q_f")).alias("home"),
-                                 F.explode(offsets).alias("offset")).select(
-            "q_id", "q_f", F.zip_with("home", "offset", lambda c, o: c + o).alias("cell"))
-        cand = q_cells.join(t_cells, "cell").select(
-            "q_id", "t_id", "t_label", F.sqrt(_squared_distance(F.col("q_f"), F.col("t_f"))).alias("dist"))
-        w = Window.partitionBy("q_id").orderBy("dist", "t_id")
-        nearest = cand.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
-        summary = nearest.groupBy("q_id").agg(F.count(F.lit(1)).alias("m"), F.max("dist").alias("kth"))
-        # A small margin keeps rounding in the cell arithmetic on the safe side.
-        covered = F.lit(h * (1.0 - 1e-9))
-        exact = summary.where((F.col("m") >= k) & (F.col("kth") <= covered) | F.lit(last)).select("q_id")
-        done = nearest.join(exact, "q_id", "left_semi").checkpoint(eager=True)
-        found.append(done)
-        if last:
-            break
-        pending = pending.join(done.select("q_id").distinct(), "q_id", "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        h *= growth
-    neighbours = found[0]
-    for more in found[1:]:
-        neighbours = neighbours.unionByName(more)
+    train = train.withColumn("nth", F.row_number().over(place)).where(F.col("nth") <= k).select(
+        F.col(id_col).alias("t_id"), F.col(features).alias("t_f"), F.col(label).alias("t_label")).checkpoint()
+    one = train.select(F.size("t_f").alias("d")).first()
+    if one is None:
+        return queries.select(id_col, F.lit(None).cast("string").alias("label"), F.lit(None).cast("int").alias("votes"))
+    asked = queries.select(F.col(id_col).alias("q_id"), F.col(features).alias("q_f"))
+    points, boxes = points_near(train, asked, one["d"], k, leaf_points)
+    order = Window.partitionBy("q_id").orderBy("dist", "t_id")
+
+    def nearest(searched: DataFrame) -> DataFrame:
+        difference = F.zip_with("q_f", "t_f", lambda a, b: a - b)
+        length = F.sqrt(F.aggregate(difference, F.lit(0.0), lambda total, v: total + v * v))
+        return (searched.join(points, "path").select("q_id", "t_id", "t_label", length.alias("dist"))
+                .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= k))
+
+    reach = nearest(boxes.where("home")).groupBy("q_id").agg(F.max("dist").alias("reach"))
+    neighbours = nearest(boxes.join(reach, "q_id", "left").where("reach is null or near <= reach"))
     votes = neighbours.groupBy("q_id", "t_label").agg(F.count(F.lit(1)).alias("votes"))
-    ranked = votes.withColumn("r", F.row_number().over(
-        Window.partitionBy("q_id").orderBy(F.col("votes").desc(), F.col("t_label").asc())))
-    winners = ranked.where(F.col("r") == 1).select(F.col("q_id").alias(id_col), F.col("t_label").alias("label"),
-                                                   F.col("votes").cast("int"))
-    return queries.select(id_col).join(winners, id_col, "left")
+    winners = votes.groupBy(F.col("q_id").alias(id_col)).agg(
+        F.min_by(F.struct(F.col("t_label").alias("label"), F.col("votes").cast("int").alias("votes")),
+                 F.struct(-F.col("votes"), F.col("t_label"))).alias("best"))
+    return queries.select(id_col).join(winners, id_col, "left").select(id_col, "best.*")
 
 
 # --- linear regression ---------------------------------------------------------

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import math
+import random
 
 import numpy as np
 import pandas as pd
@@ -95,7 +96,7 @@ def test_knn_matches_brute_force_with_ties(spark):
     qs = [(10, [0.5, 0.5]), (11, [5.0, 5.05]), (12, [100.0, -50.0]), (13, [1.0, 0.0])]
     train = spark.createDataFrame(pts, "point_id long, features array<double>, label string")
     queries = spark.createDataFrame(qs, "point_id long, features array<double>")
-    got = {r.point_id: (r.label, r.votes) for r in learn.knn_classify(train, queries, 3, per_cell=1.0).collect()}
+    got = {r.point_id: (r.label, r.votes) for r in learn.knn_classify(train, queries, 3, leaf_points=2).collect()}
     expected = {}
     for qid, qf in qs:
         near = sorted(pts, key=lambda p: (math.dist(p[1], qf), p[0]))[:3]
@@ -116,6 +117,24 @@ def test_knn_with_a_far_outlier_and_a_dense_spot(spark):
     assert got == {1000: ("spot", 3), 1001: ("line", 3), 1002: ("line", 2)}
 
 
+def test_knn_in_a_dense_cluster_and_from_afar_compares_few_pairs(spark):
+    # Made-up points: 4,000 within a thousandth of each other, 200 spread out; queries in both, and two far away.
+    rng = random.Random(8)
+    spot = lambda size: [round(rng.random() * size, 9) for _ in range(3)]
+    pts = [(i, spot(0.001) if i < 4000 else spot(50.0), rng.choice("abc")) for i in range(4200)]
+    qs = [(5000 + i, spot(0.001) if i < 40 else spot(50.0)) for i in range(60)] + [(5060, [-900.0, -800.0, 5.0]), (5061, [1e7] * 3)]
+    train = spark.createDataFrame(pts, "point_id long, features array<double>, label string")
+    queries = spark.createDataFrame(qs, "point_id long, features array<double>")
+    expected = {}
+    for qid, qf in qs:
+        labels = collections.Counter(p[2] for p in sorted(pts, key=lambda p: (math.dist(p[1], qf), p[0]))[:3])
+        expected[qid] = min(labels.items(), key=lambda item: (-item[1], item[0]))
+    assert {r.point_id: (r.label, r.votes) for r in learn.knn_classify(train, queries, leaf_points=20).collect()} == expected
+    points, boxes = learn.points_near(train.toDF("t_id", "t_f", "t_label"), queries.toDF("q_id", "q_f"), 3, 3, 20)
+    met = {r.q_id: r["count"] for r in boxes.join(points, "path").groupBy("q_id").count().collect()}
+    assert len(met) == len(qs) and max(met.values()) < 1500 and sum(met.values()) < 0.15 * len(qs) * len(pts)
+
+
 def test_naive_bayes_ignores_unseen_values_and_null_training_values(spark):
     train = spark.createDataFrame([
         (1, ["x", "p"], "yes"), (2, ["x", None], "yes"), (3, ["y", "p"], "no"), (4, ["y", "q"], "no"),
