@@ -19,29 +19,42 @@ CARRIER_SCHEMA = T.StructType([T.StructField("code", T.StringType()), T.StructFi
 DIMENSION_SCHEMAS = {"airports": AIRPORT_SCHEMA, "carriers": CARRIER_SCHEMA}
 
 
+COMPRESSED = r"(?i)\.(gz|bz2|zst|lz4|snappy|deflate|xz)$"
+
+
 def scan_text(spark: SparkSession, path: str, offsets: bool = False) -> DataFrame:
     """Lines of the text files under ``path`` (searched recursively) with their
     file (``source_file``).
 
     With ``offsets`` each line also gets ``byte_offset``, where its first byte
-    sits in its file, and ``line_no`` (0-based).  Each file is then read whole as
-    one row and cut into lines, and the offsets are a running sum of line
-    lengths within the file.  Files are the unit of work, so this suits landed
-    files of bounded size.  A final line feed adds no empty line; a carriage
-    return before a line feed stays in the line."""
+    sits in its file (in the unpacked text of a compressed one), and ``line_no``
+    (0-based).  Large files are read in pieces by many tasks: a first pass adds up
+    the lines and bytes of each piece, which says where the next one starts, and
+    lines are then counted within their piece.  A final line feed adds no empty
+    line; a carriage return before a line feed stays in the line.  A byte order
+    mark at the start of a file is no part of its first line."""
     reader = spark.read.option("recursiveFileLookup", "true")
     if not offsets:
         return reader.text(path).select(F.col("_metadata.file_path").alias("source_file"),
                                         F.col("value").alias("line"))
-    files = reader.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("modified"), "value")
-    lines = files.select("source_file", "modified", F.posexplode(
-        F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)).alias("line_no", "line"))
-    before = Window.partitionBy("source_file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    size = (F.octet_length("line") + 1).cast("long")
-    return lines.select("source_file", F.coalesce(F.sum(size).over(before), F.lit(0)).alias("byte_offset"),
-                        "line_no", "line", "modified")
+    lines = reader.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_size").alias("file_size"), F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"),
+        (F.octet_length("value") + 1).cast("long").alias("length"))
+    pieces = lines.groupBy("source_file", "file_size", "piece").agg(F.sum("length").alias("length"), F.count(F.lit(1)).alias("n"))
+    file = Window.partitionBy("source_file")
+    before = file.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    # The reader skips a mark of three bytes, so that many are missing (the last line may lack its line feed).
+    mark = (F.sum("length").over(file) - F.col("file_size")).isin(-3, -2) & ~F.col("source_file").rlike(COMPRESSED)
+    starts = pieces.select("source_file", "piece", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("lines_before"),
+                           F.coalesce(F.sum("length").over(before), F.lit(0)).alias("bytes_before"),
+                           F.when(mark, 3).otherwise(0).alias("mark"))
+    earlier = Window.partitionBy("source_file", "piece").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    counted = lines.withColumn("nth", F.count("place").over(earlier)).withColumn(
+        "behind", F.coalesce(F.sum("length").over(earlier), F.lit(0))).join(starts, ["source_file", "piece"])
+    line_no, offset = F.col("lines_before") + F.col("nth"), F.col("bytes_before") + F.col("behind")
+    return counted.select("source_file", (offset + F.col("mark")).alias("byte_offset"), line_no.alias("line_no"), "line", "modified")
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,9 @@ delimited rows, key-value lines, and user-function helpers."""
 from __future__ import annotations
 
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators import ordering, sets
@@ -79,3 +81,26 @@ def test_user_predicate_and_flat_map(spark):
     arrays = spark.createDataFrame([(["X", "A"],), (["X"],), (None,)], "codes array<string>")
     hits = arrays.select(sets.apply_predicate(F.col("codes"), sets.in_set(["A"]), is_array=True).alias("hit"))
     assert [r.hit for r in hits.collect()] == [True, False, False]
+
+
+@pytest.mark.parametrize("piece", ["64", "1000000"])
+def test_offsets_of_files_read_in_pieces(spark, scratch, piece):
+    # Made-up files: long and empty lines, carriage returns, bytes that are no text, a byte order mark, no last line feed.
+    rng = random.Random(9)
+    lines = [b"x" * rng.choice([0, 3, 40, 300]) + "é\r".encode() * (i % 2) for i in range(60)]
+    files = {"a.txt": b"\n".join(lines) + b"\n", "b.txt": b"\xef\xbb\xbfone\n\xff\xfetwo\n\nlast", "c.txt": b"\n", "d.txt": b""}
+    expected = set()
+    for name, data in files.items():
+        with open(f"{scratch}/{name}", "wb") as out:
+            out.write(data)
+        at = 3 if data.startswith(b"\xef\xbb\xbf") else 0
+        for n, line in enumerate(data[at:].removesuffix(b"\n").split(b"\n") if data else []):
+            expected.add((name, at, n, line.hex().upper()))
+            at += len(line) + 1
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", piece)
+    try:
+        rows = text.scan_text(spark, scratch, offsets=True).selectExpr("source_file", "byte_offset", "line_no", "hex(line)").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == len(expected) and {(r[0].rsplit("/", 1)[1], *r[1:]) for r in rows} == expected
