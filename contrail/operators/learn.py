@@ -50,9 +50,11 @@ def naive_bayes(train: DataFrame, queries: DataFrame, id_cols: list[str], featur
     first = F.min("label").over(Window.partitionBy("pos", "value"))
     factors = counts.withColumn("mark", (F.col("label") == first).cast("int")).join(classes, "label").select(
         "pos", "value", "label", "mark", "n_c", (F.col("n") / F.col("n_c")).alias("factor"))
+    # Factors are multiplied in order of size, so that equal factors give equal scores.
+    product = F.aggregate(F.array_sort(F.collect_list("factor")), F.lit(1.0), lambda total, factor: total * factor)
     found = (queries.select(*id_cols, F.posexplode(features).alias("pos", "value")).join(factors, ["pos", "value"])
              .groupBy(*id_cols, "label")
-             .agg((F.first("n_c") / prior.total * F.product("factor")).alias("score"), F.count("pos").alias("hits"),
+             .agg((F.first("n_c") / prior.total * product).alias("score"), F.count("pos").alias("hits"),
                   F.sum("mark").alias("marks")))
     best = found.groupBy(*id_cols).agg(
         F.min_by(F.struct("label", "score", "hits"), F.struct(-F.col("hits"), -F.col("score"), F.col("label"))).alias("best"),

@@ -72,9 +72,9 @@ def line_offsets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     """Each line of each document with the UTF-8 byte offset where it starts.
 
     The offset is a running sum of the byte lengths (plus one line feed) of the
-    earlier lines of the same document; a document is one window partition."""
-    lines = docs.where(F.col(text).isNotNull()).select(
-        key, F.posexplode(text_lines(F.col(text))).alias("line_no", "line"))
-    w = Window.partitionBy(key).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    earlier lines of the same row; rows with the same key are counted apart."""
+    rows = docs.where(F.col(text).isNotNull()).select(key, F.monotonically_increasing_id().alias("row_no"), text)
+    lines = rows.select(key, "row_no", F.posexplode(text_lines(F.col(text))).alias("line_no", "line"))
+    w = Window.partitionBy("row_no").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     size = (F.octet_length("line") + 1).cast("long")
     return lines.select(key, F.coalesce(F.sum(size).over(w), F.lit(0)).alias("offset"), "line")

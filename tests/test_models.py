@@ -150,6 +150,15 @@ def test_naive_bayes_ignores_unseen_values_and_null_training_values(spark):
     assert got[12] == ("yes", 0.4)
 
 
+def test_naive_bayes_takes_the_least_label_among_equal_scores(spark):
+    """Both classes have the factors 0.1, 0.7 and 0.3, each at other positions."""
+    shares = {"b": (1, 7, 3), "a": (3, 1, 7)}
+    train = spark.createDataFrame([(["x" if i < n else "y" for n in shares[label]], label) for label in shares for i in range(10)],
+                                  "traits array<string>, label string")
+    queries = spark.createDataFrame([(1, ["x", "x", "x"])], "id int, traits array<string>")
+    assert learn.naive_bayes(train, queries, ["id"], "traits").first().label == "a"
+
+
 def test_naive_bayes_without_a_class_that_fits(spark):
     train = spark.createDataFrame([(["x", "p"], "b", 2), (["y", "q"], "a", 3)],
                                   "traits array<string>, label string, times int")

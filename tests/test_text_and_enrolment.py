@@ -45,6 +45,8 @@ def test_lines_tokens_and_offsets_on_hand_rows(spark):
     assert tokens[:4] == [(1, 0, "a1"), (1, 1, "b"), (1, 2, "b"), (1, 3, "a1")]
     offsets = [r.offset for r in text_ops.line_offsets(docs).where("doc_id = 2").orderBy("offset").collect()]
     assert offsets == [0, len("x\tA1  a1\r\n".encode())]
+    twice = text_ops.line_offsets(docs.unionAll(docs).where("doc_id = 1"))
+    assert sorted(r.offset for r in twice.collect()) == [0, 0, 3, 3, 7, 7, 8, 8]
 
 
 def test_table_load_replaces_contents(spark, odd_dir, scratch):
