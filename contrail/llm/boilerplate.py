@@ -43,8 +43,8 @@ def site_boilerplate(pages: DataFrame, max_share: float = MAX_SHARE, min_pages:
 
     ``pages`` has ``site`` and ``text``.  A page has a line once, however often it repeats there, and pages with the
     same lines count once.  The lines found so are counted again, now with near copies as one page too: pages are told
-    apart by their other lines, or if these are next to nothing and a common line is missing, by one of the common lines.  The array holds at most
-    (mean lines of a page / ``max_share``) keys, whatever the size of the site."""
+    apart by their other lines, or if these are next to nothing and a common line is missing, by one of the common
+    lines.  The array holds at most (mean lines of a page / ``max_share``) keys, whatever the size of the site."""
     lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
     keyed = F.transform(lines, lambda x: F.struct(line_key(x).alias("key"), F.length(F.trim(x)).alias("n")))
     pages = (pages.select("site", F.array_sort(F.array_distinct(keyed)).alias("all"))
@@ -67,7 +67,8 @@ def without_boilerplate(docs: DataFrame, site: str = "source", max_share: float
     """Columns ``doc`` (the row of ``docs`` with its new ``text``) and ``n_dropped`` (lines removed).
 
     No row is lost: a text of boilerplate alone becomes empty, and a null text stays null.  Rows with a null site
-    count as one site.  Blank lines stay.  Repeated rows count as one page."""
+    count as one site.  Blank lines stay.  Repeated rows count as one page.  An empty table gives an
+    empty table."""
     path = work_dir(docs.sparkSession, "boilerplate")  # a file has a known size, so a small table goes to the texts
     site_boilerplate(docs.select(F.col(site).alias("site"), "text"), max_share, min_pages).write.parquet(path)
     boilerplate = docs.sparkSession.read.parquet(path)

@@ -193,8 +193,8 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> dict[b
 def encoded(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id``, ``ids`` (little-endian unsigned 32-bit integers) and ``decoded`` (bytes of the ids' tokens).
 
-    Null and empty texts have no ids.  Repeated rows give equal rows.  The vocabulary (some 50,000 tokens) is broadcast,
-    so executors need no file."""
+    Null and empty texts have no ids.  Repeated rows give equal rows, and an empty table gives an empty table.  The
+    vocabulary (some 50,000 tokens) is broadcast, so executors need no file."""
     limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(Coder(ranks))
 

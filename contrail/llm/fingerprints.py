@@ -176,7 +176,7 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     """Fingerprints of ``text`` and ``edited``, and the likeness of ``text`` to ``edited`` and to ``next_text``.
 
     Each row of ``docs`` gives a row with its ``doc_id``.  The ranks come from all values of ``text``; nulls count as
-    empty texts."""
+    empty texts.  An empty table gives an empty table."""
     limit_batches(docs.sparkSession)
     ranks = rarity_ranks(docs)
     made = docs.select("doc_id", "text", "edited", *[fingerprint(c, ranks).alias(f"{c}_print")

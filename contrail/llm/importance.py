@@ -97,7 +97,8 @@ def select_by_importance(docs: DataFrame, labels: DataFrame, seed: int = 0) -> D
 
     ``labels`` (``doc_id``, ``quality``, ``toxic``) marks some documents; those of quality and not toxic are the target,
     at most ``MAX_TARGETS`` of them, and the share of quality among all labels is the share to keep.  Documents
-    with several labels take the worst.  Without labels all importances are equal and all rows stay."""
+    with several labels take the worst.  Without labels all importances are equal and all rows stay.  Null and
+    empty texts have importance 0.  An empty table gives an empty table."""
     limit_batches(docs.sparkSession)
     checkpoint_root(docs.sparkSession)
     judged = labels.where("doc_id is not null").groupBy("doc_id").agg(

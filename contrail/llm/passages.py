@@ -176,8 +176,8 @@ def without_known_passages(docs: DataFrame) -> DataFrame:
     """Columns ``doc_id``, ``text`` (what is left) and ``removed`` (character offsets and lengths of the cuts).
 
     Lines of ``UNIT_WORDS`` words and passages of ``UNIT_WORDS + WINDOW - 1`` words or more that an earlier document has
-    are always found, up to the ends that they have in the unit's keeper.  ``docs`` has ``doc_id`` and ``text``.  Every row gives a row; an empty table gives none.  A null text
-    becomes empty.  Repeats within a document stay, and so do rows that repeat a ``doc_id``.  A document without an id counts
+    are always found, up to the ends that they have in the unit's keeper.  ``docs`` has ``doc_id`` and ``text``.  Every
+    row gives a row; an empty table gives none.  A null text becomes empty.  Repeats within a document stay, and so do rows that repeat a ``doc_id``.  A document without an id counts
     as the last one and only loses what documents with ids have."""
     limit_batches(docs.sparkSession)
     checkpoint_root(docs.sparkSession)

@@ -178,7 +178,7 @@ def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
     """Columns ``doc`` (the row of ``docs`` with its new ``text``) and ``n_replaced``.
 
     ``key`` must stay secret, and the same, for as long as documents are to be linked.  Null texts stay null, and texts
-    without personal data stay as they are.  Equal rows get equal results."""
+    without personal data stay as they are.  Equal rows get equal results, and an empty table gives an empty table."""
     rows = docs.select(F.struct("*").alias("doc"), F.when(F.col("text").rlike(HINT), F.col("text")).alias("hinted"))
     found = rows.withColumn("found", F.regexp_extract_all("hinted", F.lit(ANY), F.lit(0)))
     named = found.withColumn("new", F.when(F.size("found") > 0, F.transform("found", lambda m: pseudonym(m, key))))
