@@ -20,27 +20,33 @@ PSEUDONYM_KEY = "contrail"
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the base rules and the usual shares of their language and source."""
+    """Documents that pass the base rules and the usual shares of their language and source.
+
+    Null and empty texts fail."""
     return good_documents(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that their source repeats over many pages."""
+    """Documents without the lines that their source repeats over many pages.
+
+    No row goes: a text of such lines alone becomes empty, and a null text stays null."""
     return without_boilerplate(docs).select("doc.*")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies.
+
+    Null and empty texts are copies of each other."""
     return one_of_each_group(docs)
 
 
 def pii(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with personal data replaced by pseudonyms."""
+    """Documents with personal data replaced by pseudonyms; null and empty texts stay."""
     return with_pseudonyms(docs, PSEUDONYM_KEY).select("doc.*")
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Training sequences."""
+    """Training sequences that hold every text once; null and empty texts take no room."""
     return pack_documents(docs)
 
 
@@ -49,7 +55,7 @@ STAGES = [("quality_rules", quality_rules), ("line_dedup", line_dedup), ("near_d
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sequences made of the stored documents."""
+    """The sequences made of the stored documents; none if there are no documents."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         path = work_dir(spark, name)
