@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.session import work_dir
+
 # The nine fields of a course-selection record, in line order.
 ENROLMENT_FIELDS = ["uid", "nickname", "birthdate", "gender", "district", "last_login_time",
                     "term_id", "course_id", "select_date"]
@@ -80,19 +82,65 @@ def courses_taken_together(lines: DataFrame) -> DataFrame:
                     (F.col("users").cast("double") * F.col("total") / (F.col("users_a") * F.col("users_b"))).alias("lift")))
 
 
+def _level(n: Column) -> Column:
+    """The number of binary digits of a whole number above 0."""
+    return F.length(F.bin(n))
+
+
+def _best(scores: DataFrame, n: int) -> DataFrame:
+    """The ``n`` best of each set of courses with their ``rank``; equal scores go by course id."""
+    order = Window.partitionBy("set_id").orderBy(F.col("score").desc(), "course_b")
+    return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+
+
+def courses_in_reach(own: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
+    """For each set of courses those that can be among its ``n`` best suggestions (``set_id``, ``course_b``).
+
+    ``own`` has ``set_id``, ``size`` and each ``course_a`` of the set; ``pairs`` has ``course_a``, ``course_b``, ``users``
+    and ``place``, which numbers the courses beside ``course_a`` from the most users down.  The nearest courses of each of
+    its own give a score that ``n`` courses reach at least.  Others must be able to reach it too, so a set does not meet
+    the whole catalogue."""
+    held = own.select("set_id", F.col("course_a").alias("course_b"))
+    near = own.withColumn("level", F.explode(F.sequence(F.lit(1), _level(F.col("size") + n)))).join(
+        pairs.withColumn("level", _level(F.col("place"))), ["course_a", "level"])
+    scores = near.groupBy("set_id", "course_b").agg(F.sum("users").alias("score"))
+    reached = (_best(scores.join(held, ["set_id", "course_b"], "left_anti"), n).where(F.col("rank") == n)
+               .select("set_id", F.col("score").alias("least")))
+
+    # Pairs count from least / (2 * size) users on.  Those with fewer add less than half of least, however many they are.
+    top = pairs.agg(F.max("users")).first()[0] or 1
+    lowest = _level(F.greatest(F.lit(1), F.expr("least div (2 * size)")))
+    bounds = own.join(reached, "set_id", "left").withColumn("least", F.coalesce("least", F.lit(0)))
+    many = (bounds.withColumn("level", F.explode(F.sequence(lowest, F.greatest(lowest, _level(F.lit(top))))))
+            .join(pairs.withColumn("level", _level(F.col("users"))), ["course_a", "level"])
+            .where("2 * size * users >= least"))
+    return (many.groupBy("set_id", "course_b", "size", "least")
+            .agg(F.sum("users").alias("score"), F.count(F.lit(1)).alias("seen"))
+            .where("2 * size * score + (size - seen) * least >= 2 * size * least")
+            .join(held, ["set_id", "course_b"], "left_anti").select("set_id", "course_b"))
+
+
 def course_suggestions(lines: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` best courses that each user lacks, ranked from 1.
 
     A course scores the users it has in common with each course of the user, summed up; equal scores go by course id.
     Users with the same courses get the same suggestions, so these are worked out once per set of courses."""
-    taken = taken_courses(lines)
+    spark, taken = lines.sparkSession, taken_courses(lines)
+    path = work_dir(spark, "course_suggestions")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
     half = common_users(taken)
     pairs = half.unionByName(half.select(F.col("course_b").alias("course_a"), F.col("course_a").alias("course_b"), "users"))
-    users = taken.groupBy("uid").agg(F.array_sort(F.collect_list("course_id")).alias("courses"))
+    place = F.row_number().over(Window.partitionBy("course_a").orderBy(F.col("users").desc()))
+    pairs = stored(pairs.withColumn("place", place), "pairs")
+    users = stored(taken.groupBy("uid").agg(F.array_sort(F.collect_list("course_id")).alias("courses")), "users")
     sets = users.groupBy("courses").agg(F.min("uid").alias("set_id"))
-    scores = (sets.select("set_id", "courses", F.explode("courses").alias("course_a")).join(pairs, "course_a")
-              .where(~F.array_contains("courses", F.col("course_b")))
-              .groupBy("set_id", F.col("course_b").alias("course_id")).agg(F.sum("users").alias("score")))
-    best = Window.partitionBy("set_id").orderBy(F.col("score").desc(), "course_id")
-    ranked = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
-    return users.join(sets, "courses").join(ranked, "set_id").select("uid", "rank", "course_id", "score")
+    own = stored(sets.select("set_id", F.size("courses").cast("long").alias("size"),
+                             F.explode("courses").alias("course_a")), "own")
+    scores = (courses_in_reach(own, pairs, n).join(own, "set_id").join(pairs, ["course_a", "course_b"])
+              .groupBy("set_id", "course_b").agg(F.sum("users").alias("score")))
+    return (users.join(sets, "courses").join(_best(scores, n), "set_id")
+            .select("uid", "rank", F.col("course_b").alias("course_id"), "score"))

@@ -103,3 +103,31 @@ def test_suggestions_count_users_in_common_with_each_own_course(spark):
     assert got == [("u", 1, "z", 2), ("w", 1, "y", 2), ("w", 2, "z", 1), ("w2", 1, "y", 2), ("w2", 2, "z", 1)]
     assert [r.course_id for r in course_suggestions(lines, 1).where("uid = 'w'").collect()] == ["y"]
     assert course_suggestions(lines.limit(0)).collect() == []
+
+
+def test_suggestions_score_only_courses_in_reach(spark):
+    """Made-up catalogue of 400 courses that all share users with course 0, from 400 users down to 1."""
+    from contrail.operators.enrolment import courses_in_reach
+    own = spark.createDataFrame([("u", 1, "0")], "set_id string, size long, course_a string")
+    pairs = spark.createDataFrame([("0", str(i), 400 // i, i) for i in range(1, 401)],
+                                  "course_a string, course_b string, users long, place int")
+    found = {r.course_b for r in courses_in_reach(own, pairs, 5).collect()}
+    assert {"1", "2", "3", "4", "5"} <= found and len(found) < 20
+
+
+def test_suggestions_equal_a_plain_count(spark):
+    """Made-up choices of 120 users among 40 courses, the first ones chosen most, and one user with 30 courses."""
+    import random
+    from contrail.operators.enrolment import course_suggestions
+    draw = random.Random(5)
+    chosen = {f"u{i}": {f"c{int(40 * draw.random() ** 3)}" for _ in range(draw.randint(1, 6))} for i in range(120)}
+    chosen["all"] = {f"c{i}" for i in range(30)}
+    lines = spark.createDataFrame([(f"{u},n,,,,2021,t,{c},d",) for u, courses in chosen.items() for c in courses], "line string")
+    shared = lambda a, b: sum(a in courses and b in courses for courses in chosen.values())
+    common = {(a, b): shared(a, b) for a in set().union(*chosen.values()) for b in set().union(*chosen.values())}
+    expected = set()
+    for u, courses in chosen.items():
+        scores = {b: sum(common[a, b] for a in courses) for b in {b for _, b in common} - courses}
+        best = sorted((-score, b) for b, score in scores.items() if score)[:3]
+        expected |= {(u, rank, b, -score) for rank, (score, b) in enumerate(best, 1)}
+    assert {tuple(r) for r in course_suggestions(lines, 3).collect()} == expected
