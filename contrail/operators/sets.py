@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 import pandas as pd
@@ -13,6 +14,9 @@ Predicate = Callable[[Column], Column]
 
 _PREDICATES: dict[str, Callable[..., Predicate]] = {}
 
+#: Source rows whose outputs one task writes.
+ROWS_PER_WRITER = 500_000
+
 
 def register_predicate(name: str, factory: Callable[..., Predicate]) -> None:
     """Register a predicate factory under ``name``; factories take parameters
@@ -81,6 +85,14 @@ def split_rows(df: DataFrame, conditions: dict[str, Column], otherwise: str = "o
     return df.select(F.explode(outputs).alias("output"), *cols)
 
 
+def dealt_to_writers(df: DataFrame, n_rows: int, key: Sequence[str]) -> DataFrame:
+    """``df`` dealt out by ``key`` for a write to one folder per output, by the number of its source rows.
+
+    A writing task sorts its rows by output in memory.  Dealt out by output instead, most rows of a large table would
+    meet in the task of the largest one."""
+    return df.repartition(max(1, math.ceil(n_rows / ROWS_PER_WRITER)), *key)
+
+
 def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
     """Concatenate by position, keeping duplicates."""
     return a.union(b)

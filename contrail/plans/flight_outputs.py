@@ -29,6 +29,11 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_records(flights(spark, data_dir))
 
 
+def _dealt(rows: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows made of the landed lines, dealt out evenly to the tasks that write them."""
+    return sets.dealt_to_writers(rows, raw_lines(spark, data_dir).count(), FLIGHT_ID)
+
+
 def filter_values(spark: SparkSession, data_dir: str,
                   values: Sequence[str] = DEFAULT_CARRIERS) -> DataFrame:
     """Delay records whose carrier is one of ``values`` (exact)."""
@@ -111,7 +116,7 @@ def split_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     early_morning), else to ``other``; one folder per output name."""
     out_dir = out_dir or work_dir(spark, "split_rows")
     routed = sets.split_rows(flights(spark, data_dir), split_conditions(), "other", FLIGHT_ID)
-    routed.hint("rebalance", "output").write.mode("overwrite").partitionBy("output").parquet(out_dir)
+    _dealt(routed, spark, data_dir).write.mode("overwrite").partitionBy("output").parquet(out_dir)
     return spark.read.parquet(out_dir).select("output", *FLIGHT_ID)
 
 
@@ -240,12 +245,12 @@ FROM classified WHERE status IN ('short', 'bad_date') GROUP BY source_file, byte
 def split_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each valid line's text, unchanged, into one folder per month.
 
-    Lines are grouped by month before the write, and Spark splits large months."""
+    Lines are dealt out evenly before the write, so that a large month takes no more memory than others."""
     out_dir = out_dir or work_dir(spark, "split_by_month")
     valid = fl.classify_lines(raw_lines(spark, data_dir)).where(F.col("status") == fl.VALID)
     rows = fl.first_delivery(valid.select(strict_int(F.get("fields", 1)).alias("month"), *FLIGHT_ID,
                                           F.col("text").alias("line"), "ingested_at")).drop("ingested_at")
-    rows.select("month", "line").hint("rebalance", "month") \
+    _dealt(rows, spark, data_dir).select("month", "line") \
         .write.mode("overwrite").partitionBy("month").text(out_dir)
     return rows
 
@@ -264,7 +269,7 @@ def split_by_punctuality(spark: SparkSession, data_dir: str, out_dir: str | None
         "category", aggregates.punctuality_category(F.col("dep_delay"), F.col("arr_delay")))
     observation = Observation("delay_counters")
     observed = records.observe(observation, *aggregates.counter_metrics())
-    observed.hint("rebalance", "category").write.mode("overwrite").partitionBy("category").parquet(f"{out_dir}/records")
+    _dealt(observed, spark, data_dir).write.mode("overwrite").partitionBy("category").parquet(f"{out_dir}/records")
     counters = [(name, int(value)) for name, value in observation.get.items() if value]
     spark.createDataFrame(counters, "counter string, value bigint").coalesce(1) \
         .write.mode("overwrite").parquet(f"{out_dir}/counters")

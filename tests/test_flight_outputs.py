@@ -64,6 +64,13 @@ def test_split_by_month_outputs_hold_each_line_once(spark, odd_dir, scratch):
     assert normalise([tuple(r) for r in back.collect()]) == expected
 
 
+def test_rows_of_one_output_are_written_by_several_tasks(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr(fo.sets, "ROWS_PER_WRITER", 200)
+    fo.split_rows(spark, small_dir, out_dir=scratch)
+    per_file = spark.read.parquet(scratch).groupBy("output", F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert per_file < 400
+
+
 def test_split_by_punctuality_stores_counters_of_the_same_pass(spark, odd_dir, scratch):
     fo.split_by_punctuality(spark, odd_dir, out_dir=scratch)
     stored = {r.counter: r.value for r in spark.read.parquet(f"{scratch}/counters").collect()}
