@@ -5,36 +5,28 @@ join.  Some rows pass by chance, the more the fuller the bitmap, so a join decid
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 #: Bits of the bitmap: 8 MB, which tell some ten million ids well from others.
 BITS = 1 << 26
-#: Bits in one row of Spark's bitmaps.
-ROW_BITS = 1 << 15
 
 
 def place(node: Column) -> Column:
     return F.pmod(F.xxhash64(node), F.lit(BITS)) + 1
 
 
-def may_be_in(ids: DataFrame, node: str) -> Column:
-    """Whether the value of column ``node`` may be among the values of the one column of ``ids``; never false for one
-    that is."""
+def marked(rows: DataFrame, ids: DataFrame, node: str) -> DataFrame:
+    """``rows`` with ``may_be_in``: whether the value of column ``node`` may be among the values of the one column of
+    ``ids``; never false for one that is.
+
+    Spark's own functions read the bitmap, so texts beside the id wait for no Python worker."""
     at = place(F.col(ids.columns[0]))
-    rows = (ids.groupBy(F.bitmap_bucket_number(at).alias("row"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")).collect())  # at most BITS / ROW_BITS
-    bitmap = np.zeros((BITS // ROW_BITS, ROW_BITS // 8), np.uint8)
-    for row in rows:
-        bitmap[row["row"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    bitmap = bitmap.ravel()
-
-    @F.arrow_udf(T.BooleanType())
-    def is_set(places: pa.Array) -> pa.Array:
-        bit = places.to_numpy() - 1
-        return pa.array((bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool))
-
-    return is_set(place(F.col(node)))
+    bitmap = (ids.groupBy(F.bitmap_bucket_number(at).alias("bitmap_row"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")))
+    own = place(F.col(node))
+    bit = F.bitmap_bit_position(own).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.coalesce(F.getbit(byte, bit % 8) == 1, F.lit(False))
+    return (rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(own) == F.col("bitmap_row"), "left")
+            .select(*rows.columns, is_set.alias("may_be_in")))

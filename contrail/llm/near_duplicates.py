@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from contrail.llm.batches import limit_batches
 from contrail.llm.components import connected
-from contrail.llm.membership import may_be_in
+from contrail.llm.membership import marked
 from contrail.llm.shingles import mix, shingle_hashes, text_runs
 from contrail.session import checkpoint_root, work_dir
 from contrail.sources.tables import read_table
@@ -200,7 +200,7 @@ def rare_shingle_pairs(texts: DataFrame, min_similarity: float) -> DataFrame:
 
 def similar_pairs(pairs: DataFrame, nodes: DataFrame, min_similarity: float) -> DataFrame:
     """The rows of ``pairs`` whose texts are similar.  Texts of no pair are left out before any text is moved."""
-    texts = nodes.where(may_be_in(pairs.select(F.explode(F.array("a", "b")).alias("wanted")), "node"))
+    texts = marked(nodes, pairs.select(F.explode(F.array("a", "b")).alias("wanted")), "node").where("may_be_in")
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     return (pairs.join(left, "a").join(right, "b").where(similarity("text_a", "text_b") >= min_similarity)
@@ -247,7 +247,8 @@ def near_duplicate_groups(docs: DataFrame, min_similarity: float = SIMILARITY) -
     path = work_dir(spark, "open_texts")
     mixed_buckets(members).select("first", "group").distinct().write.parquet(path)
     still_open = spark.read.parquet(path)
-    texts = (nodes.where(may_be_in(still_open.select("first"), "node")).join(still_open, F.col("node") == F.col("first"))
+    texts = (marked(nodes, still_open.select("first"), "node").where("may_be_in")
+             .join(still_open, F.col("node") == F.col("first"))
              .select("first", "group", "text").dropDuplicates(["first"]))
     return merged(groups, linked(rare_shingle_pairs(texts, min_similarity)))
 

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.membership import may_be_in
+from contrail.llm.membership import marked
 from contrail.llm.near_duplicates import near_duplicate_groups
 from contrail.session import work_dir
 from contrail.sources.tables import read_table
@@ -114,9 +114,9 @@ def with_clusters(docs: DataFrame, groups: DataFrame) -> DataFrame:
     groups.join(several, "group").select("node", F.col("group").alias("cluster")).write.parquet(path)
     clusters = docs.sparkSession.read.parquet(path)
     rows = docs.withColumn("own_node", F.coalesce("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))))
-    rows = rows.withColumn("may_have_copies", may_be_in(clusters.select("node"), "own_node"))
-    alone = rows.where("not may_have_copies").withColumn("cluster", F.lit(None).cast("long"))
-    joined = rows.where("may_have_copies").join(clusters, F.col("own_node") == F.col("node"), "left")
+    rows = marked(rows, clusters.select("node"), "own_node")
+    alone = rows.where("not may_be_in").withColumn("cluster", F.lit(None).cast("long"))
+    joined = rows.where("may_be_in").join(clusters, F.col("own_node") == F.col("node"), "left")
     return joined.select(*docs.columns, "cluster").unionByName(alone.select(*docs.columns, "cluster"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.batches import limit_batches
-from contrail.llm.membership import may_be_in
+from contrail.llm.membership import marked
 from contrail.llm.shingles import span_hashes, text_runs, word_spans
 from contrail.session import checkpoint_root
 from contrail.sources.tables import read_table
@@ -189,16 +189,17 @@ def without_known_passages(docs: DataFrame) -> DataFrame:
     keepers = (found.groupBy("unit").agg(F.min("node").alias("keeper"), F.max("node").alias("other"))
                .where("keeper < other").select("unit", "keeper").checkpoint())
     wanted = keepers.groupBy("keeper").agg(F.collect_list("unit").alias("wanted"))
-    around = (texts.where(may_be_in(keepers.select("keeper"), "node")).join(wanted, F.col("node") == F.col("keeper"))
+    around = (marked(texts, keepers.select("keeper"), "node").where("may_be_in")
+              .join(wanted, F.col("node") == F.col("keeper"))
               .select("text", "wanted").mapInArrow(_surroundings, "unit long, before long, after long")
               .groupBy("unit").agg(F.min(F.struct("before", "after")).alias("around")))
     known = (found.join(keepers.join(around, "unit"), "unit").where("node > keeper")
              .groupBy(F.col("node").alias("known_node"))
              .agg(F.collect_list(F.struct("unit", "around.before", "around.after")).alias("known")).checkpoint())
-    touched = may_be_in(known.select("known_node"), "node")
-    return (texts.where(touched).join(known, F.col("node") == F.col("known_node"), "left").select("doc_id", "text", "known")
+    texts = marked(texts, known.select("known_node"), "node")
+    return (texts.where("may_be_in").join(known, F.col("node") == F.col("known_node"), "left").select("doc_id", "text", "known")
             .mapInArrow(_cut_all, RESULT)
-            .union(texts.where(~touched).select("doc_id", "text", F.array().cast(RESULT.split("removed ")[1]))))
+            .union(texts.where("not may_be_in").select("doc_id", "text", F.array().cast(RESULT.split("removed ")[1]))))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
