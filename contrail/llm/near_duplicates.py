@@ -32,6 +32,8 @@ from contrail.sources.tables import read_table
 SIMILARITY = 0.8
 #: 25 bands of 5 coordinates find a pair of similarity 0.8 with probability 0.99995.
 BANDS, ROWS = 25, 5
+#: When few strips are left, each throws several darts at once, up to this many in all.
+TOGETHER = 4096
 
 
 def earliest_darts(text: np.ndarray, element: np.ndarray, weight: np.ndarray, n_texts: int, size: int) -> np.ndarray:
@@ -39,7 +41,9 @@ def earliest_darts(text: np.ndarray, element: np.ndarray, weight: np.ndarray, n_
 
     Within a unit of width the darts arrive as a Poisson process of rate one.  A strip is cut into units, and a dart
     that falls beyond the strip's weight in its last unit misses.  A text whose darts leave a coordinate empty is
-    thrown again to twice the height.  A text without elements keeps the largest value everywhere."""
+    thrown again to twice the height.  A text without elements keeps the largest value everywhere.
+
+    The few strips of a short text take hundreds of darts each, which are thrown many at a time."""
     signature = np.full(n_texts * size, np.iinfo(np.uint64).max, np.uint64)
     total = np.bincount(text, weight, n_texts)
     height = size * (math.log(size) + 3) / np.maximum(total, 1e-300)
@@ -47,21 +51,31 @@ def earliest_darts(text: np.ndarray, element: np.ndarray, weight: np.ndarray, n_
     owner = np.repeat(np.arange(len(text)), units)
     unit = np.arange(len(owner)) - np.repeat(np.cumsum(units) - units, units)
     room = np.minimum(weight[owner] - unit, 1.0)
+    can_miss = (room < 1).any()
     text, seed = text[owner], mix(element[owner] + np.uint64(0xD1B54A32D192ED03) * unit.astype(np.uint64))
     todo = np.arange(len(text))
     while len(todo):
-        at, dart, who = np.zeros(len(todo)), seed[todo], todo
+        at, dart, who, top = np.zeros(len(todo)), seed[todo], todo, height[text[todo]]
         while len(who):
-            dart = mix(dart + np.uint64(0x9E3779B97F4A7C15))
-            at = at - np.log((dart >> np.uint64(11)).astype(np.float64) * 2.0 ** -53 + 2.0 ** -54)
-            low = at <= height[text[who]]
-            at, dart, who = at[low], dart[low], who[low]
-            place = mix(dart ^ np.uint64(0xA0761D6478BD642F))
-            hit = (place >> np.uint64(40)).astype(np.float64) * 2.0 ** -24 < room[who]
-            value = (at[hit].astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)) \
-                | (dart[hit] & np.uint64(0xFFFFFFFF))
-            coordinate = (place[hit] & np.uint64(0xFFFFFF)).astype(np.int64) % size
-            np.minimum.at(signature, text[who[hit]] * size + coordinate, value)
+            n = len(who)
+            darts = np.empty((max(1, min(TOGETHER // n, int((top - at).mean()))), n), np.uint64)
+            for row in darts:
+                row[:] = dart = mix(dart + np.uint64(0x9E3779B97F4A7C15))
+            times = np.log((darts >> np.uint64(11)).astype(np.float64) * 2.0 ** -53 + 2.0 ** -54)
+            for row in times:
+                at = np.subtract(at, row, out=row)
+            low = np.flatnonzero(times <= top)
+            value, thrown, thrower = times.ravel()[low], darts.ravel()[low], who[low % n]
+            place = mix(thrown ^ np.uint64(0xA0761D6478BD642F))
+            if can_miss:
+                hit = (place >> np.uint64(40)).astype(np.float64) * 2.0 ** -24 < room[thrower]
+                value, thrown, thrower, place = value[hit], thrown[hit], thrower[hit], place[hit]
+            value = (value.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)) \
+                | (thrown & np.uint64(0xFFFFFFFF))
+            coordinate = (place & np.uint64(0xFFFFFF)).astype(np.int64) % size
+            np.minimum.at(signature, text[thrower] * size + coordinate, value)
+            left = np.flatnonzero(at <= top)
+            at, dart, who, top = at[left], dart[left], who[left], top[left]
         empty = (signature.reshape(n_texts, size) == np.iinfo(np.uint64).max).any(axis=1)
         height = np.where(empty, 2 * height, height)
         todo = todo[empty[text[todo]]]
@@ -166,7 +180,9 @@ def rare_shingle_pairs(texts: DataFrame, min_similarity: float) -> DataFrame:
     part s of the larger one, they also share a shingle among the first (1 - s) of each.  Here shingles of one group
     alone come first, as they pair nobody, then the others from rare to common.  So pages that have a template in
     common, but enough words of their own, are ruled out without being compared."""
-    rows = texts.mapInArrow(_shingled, "first long, group long, shingle long, size long").checkpoint()
+    path = work_dir(texts.sparkSession, "open_shingles")
+    texts.mapInArrow(_shingled, "first long, group long, shingle long, size long").write.parquet(path)
+    rows = texts.sparkSession.read.parquet(path)
     shared = (rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("low"),
                                           F.max("group").alias("high")).where("low < high").select("shingle", "n"))
     needed = min_similarity / (1 + min_similarity)  # common shingles of a similar pair, as a part of both sizes' sum

@@ -8,6 +8,7 @@ and no conflict."""
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, insort
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,34 +31,35 @@ SEQUENCE = ("sequence_id string, n_chars long, doc_ids array<long>, starts array
 class Bins:
     """Open sequences ordered by the room they have left.
 
-    ``rooms`` has bit r set while some sequence has r characters left, so the next larger room is found by looking
-    for the lowest set bit.  Each sequence carries bitmaps of its sources and clusters."""
+    ``rooms`` lists in order how many characters some sequence has left, so the next larger room is found by bisection.
+    Each sequence carries bitmaps of its sources and clusters."""
 
     def __init__(self, capacity: int):
-        self.capacity, self.rooms = capacity, 0
+        self.capacity = capacity
+        self.rooms: list[int] = []
         self.by_room: dict[int, list[int]] = {}
         self.sources: list[int] = []
         self.clusters: list[int] = []
 
     def _open(self, bin_no: int, room: int) -> None:
-        self.by_room.setdefault(room, []).append(bin_no)
-        self.rooms |= 1 << room
+        held = self.by_room.setdefault(room, [])
+        if not held:
+            insort(self.rooms, room)
+        held.append(bin_no)
 
     def place(self, length: int, source: int, cluster: int) -> int:
         """The sequence that a piece goes to; ``source`` and ``cluster`` have one bit set each, or none."""
-        later = self.rooms >> length << length
-        while later:
-            room = (later & -later).bit_length() - 1
+        for i in range(bisect_left(self.rooms, length), len(self.rooms)):
+            room = self.rooms[i]
             for at, bin_no in enumerate(self.by_room[room]):
                 if not (self.sources[bin_no] & source or self.clusters[bin_no] & cluster):
                     self.by_room[room].pop(at)
                     if not self.by_room[room]:
-                        self.rooms ^= 1 << room
+                        del self.rooms[i]
                     self.sources[bin_no] |= source
                     self.clusters[bin_no] |= cluster
                     self._open(bin_no, room - length)
                     return bin_no
-            later &= later - 1
         self.sources.append(source)
         self.clusters.append(cluster)
         self._open(len(self.sources) - 1, self.capacity - length)
@@ -79,22 +81,31 @@ def pack_group(pieces: pd.DataFrame, capacity: int) -> pd.DataFrame:
                          for n, ps in held.items()], columns=[c.split()[0] for c in SEQUENCE.split(", ")])
 
 
-def pack(docs: DataFrame, capacity: int = CAPACITY, group_chars: int = GROUP_CHARS) -> DataFrame:
+def group_count(docs: DataFrame, group_chars: int = GROUP_CHARS) -> int:
+    """How many groups of about ``group_chars`` characters the texts of ``docs`` make."""
+    total = docs.agg(F.sum(F.length("text")), F.count(F.lit(1))).first()
+    return max(1, math.ceil(max(total[0] or 0, total[1] * 200) / group_chars))
+
+
+def pack(docs: DataFrame, capacity: int = CAPACITY, group_chars: int = GROUP_CHARS,
+         groups: int | None = None) -> DataFrame:
     """Sequences of at most ``capacity`` characters that hold every character of ``docs`` once.
 
     ``docs`` has ``doc_id``, ``text``, ``source`` and ``cluster`` (documents of one cluster are copies of each other).
     ``starts`` and ``lengths`` say where each piece lies in its document, and pieces follow each other in ``text``
     without a separator.  Null sources and clusters conflict with nothing.  A null or empty text gives one piece of
-    length 0.  Repeated rows are packed as often as they occur.  An empty table gives no sequences."""
+    length 0.  Repeated rows are packed as often as they occur.  An empty table gives no sequences.
+
+    ``groups`` is the ``group_count`` of the texts, for callers that can count them at less cost than from ``docs``."""
+    groups = groups or group_count(docs, group_chars)
     text = F.coalesce("text", F.lit(""))
-    n = F.length(text)
-    total = docs.agg(F.sum(n), F.count(F.lit(1))).first()
-    groups = max(1, math.ceil(max(total[0] or 0, total[1] * 200) / group_chars))
-    starts = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)), F.lit(capacity))
-    pieces = (docs.select("doc_id", text.alias("whole"), "source", "cluster", F.explode(starts).alias("start"))
-              .select("doc_id", "source", "cluster", F.col("start").cast("long").alias("start"),
-                      F.col("whole").substr(F.col("start") + 1, F.lit(capacity)).alias("text"))
-              .withColumn("length", F.length("text").cast("long"))
+    starts = F.sequence(F.lit(0), F.greatest(F.col("n") - 1, F.lit(0)), F.lit(capacity))
+    piece = F.when(F.col("n") <= capacity, F.col("whole")).otherwise(
+        F.col("whole").substr(F.col("start") + 1, F.lit(capacity)))
+    pieces = (docs.select("doc_id", text.alias("whole"), F.length(text).alias("n"), "source", "cluster")
+              .select("*", F.explode(starts).alias("start"))
+              .select("doc_id", "source", "cluster", F.col("start").cast("long").alias("start"), piece.alias("text"),
+                      F.least(F.col("n") - F.col("start"), F.lit(capacity)).cast("long").alias("length"))
               .withColumn("part", F.pmod(F.xxhash64("doc_id", "start", "text"), F.lit(groups))))
     return pieces.groupBy("part").applyInPandas(lambda pdf: pack_group(pdf, capacity), SEQUENCE)
 
@@ -123,4 +134,5 @@ def with_clusters(docs: DataFrame, groups: DataFrame) -> DataFrame:
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training sequences of all stored documents; near copies never share one."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    return pack(with_clusters(docs, near_duplicate_groups(docs)))
+    groups = group_count(docs)  # from the stored texts, as counting after the join would join them twice
+    return pack(with_clusters(docs, near_duplicate_groups(docs)), groups=groups)

@@ -125,6 +125,17 @@ def test_darts_estimate_weighted_similarity(weights):
     assert abs((signature[0] == signature[1]).mean() - expected) < 0.05
 
 
+def test_a_short_text_throws_its_darts_together(monkeypatch):
+    """One strip takes about a thousand darts, but few passes over the arrays, and the same darts in any company."""
+    passes, log = [], np.log
+    monkeypatch.setattr(np, "log", lambda x: passes.append(x) or log(x))
+    rng = np.random.default_rng(6)
+    text, element = np.repeat([0, 1], [1, 5000]), rng.integers(0, 1 << 62, 5001).astype(np.uint64)
+    alone = earliest_darts(text[:1], element[:1], np.ones(1), 1, 125)
+    assert len(passes) < 50
+    assert (earliest_darts(text, element, np.ones(5001), 2, 125)[0] == alone[0]).all()
+
+
 def test_groups_equal_brute_force(spark):
     rng = random.Random(4)
     texts = {}

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.llm import byte_pairs, chat, fingerprints, packing, pseudonyms
 
@@ -84,6 +85,16 @@ def test_near_copies_never_share_a_sequence(spark, tmp_path):
     assert all(len({i // 2 for i in ids}) == len(ids) for ids in held)
 
 
+def test_texts_are_not_joined_to_be_measured(spark, tmp_path, monkeypatch):
+    """Setting up the packing reads no joined text; here every such text would raise an error."""
+    rows = [(1, "a b", "s"), (2, None, "s")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(packing, "near_duplicate_groups", lambda docs: None)
+    monkeypatch.setattr(packing, "with_clusters", lambda docs, groups: docs.withColumn(
+        "text", F.raise_error(F.lit("read")).cast("string")).withColumn("cluster", F.lit(1)))
+    assert packing.best_fit_packing(spark, str(tmp_path)).columns[0] == "sequence_id"
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     bins = packing.Bins(10)
     assert [bins.place(7, 1, 0), bins.place(6, 2, 0), bins.place(3, 1, 0), bins.place(3, 4, 0)] == [0, 1, 1, 0]
